@@ -13,8 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import marts
-from cartwheel.sources.raw import read_raw
+from cartwheel.operators import marts, orders, reports, sessions, staging, users
+from cartwheel.sources import ids
+from cartwheel.sources.raw import read_raw, read_raw_tables
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 1)
 DEFAULT_RUN_DATE = dt.date(2025, 11, 15)
@@ -32,3 +33,244 @@ def dim_user(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_
         read_raw(spark, tables_dir, "shop_orders"),
         as_of,
     )
+
+
+def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_raw(spark, tables_dir, name)
+
+
+# Staging views ---------------------------------------------------------------
+
+
+def _staging(model: str):
+    table, projection = staging.STAGING_MODELS[model]
+
+    def run(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+        return projection(_raw(spark, tables_dir, table), as_of)
+
+    run.__name__ = model
+    run.__doc__ = f"Staging view ``{model}`` of raw table ``{table}`` at ``as_of``."
+    return run
+
+
+stg_login_events = _staging("stg_login_events")
+stg_signup_events = _staging("stg_signup_events")
+stg_session_events = _staging("stg_session_events")
+stg_orders = _staging("stg_orders")
+stg_order_items = _staging("stg_order_items")
+stg_products = _staging("stg_products")
+stg_order_status_events = _staging("stg_order_status_events")
+stg_refund_return_events = _staging("stg_refund_return_events")
+
+
+# Marts -----------------------------------------------------------------------
+
+
+def dim_product(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Product snapshot of ``run_date``."""
+    return marts.dim_product(
+        _raw(spark, tables_dir, "products"),
+        _raw(spark, tables_dir, "order_items"),
+        _raw(spark, tables_dir, "shop_orders"),
+        run_date,
+    )
+
+
+def user_login_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user login dates, attempts and distinct login days."""
+    return marts.user_login_stats(_raw(spark, tables_dir, "login_events"))
+
+
+def user_purchase_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user first and last purchase date and order count."""
+    return marts.user_purchase_stats(_raw(spark, tables_dir, "shop_orders"))
+
+
+def observed_prices(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Distinct (product, unit price) pairs sold on ``run_date``."""
+    return marts.observed_prices(
+        _raw(spark, tables_dir, "order_items"), _raw(spark, tables_dir, "shop_orders"), run_date
+    )
+
+
+def key_violations(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Repeated or NULL (product_id, date_key) keys in the snapshot batch of ``run_date``."""
+    return ids.key_violations(dim_product(spark, tables_dir, run_date), ["product_id", "date_key"])
+
+
+# Users and logins ------------------------------------------------------------
+
+
+def users_without_signup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users with logins but no signup, with their first login time."""
+    return users.users_without_signup(_raw(spark, tables_dir, "login_events"), _raw(spark, tables_dir, "signup_events"))
+
+
+def known_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct user ids of login attempts."""
+    return users.known_users(_raw(spark, tables_dir, "login_events"))
+
+
+def login_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All nine login payload keys as columns."""
+    return users.login_details(_raw(spark, tables_dir, "login_events"))
+
+
+def sessions_to_load(
+    spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_DAY, skip_loaded: bool = False
+) -> DataFrame:
+    """Successful logins a clickstream load must cover on ``day``."""
+    return users.sessions_to_load(
+        _raw(spark, tables_dir, "login_events"), _raw(spark, tables_dir, "session_events"), day, skip_loaded
+    )
+
+
+# Reports ---------------------------------------------------------------------
+
+
+def login_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-table login summary with exact distinct users."""
+    return reports.login_summary(_raw(spark, tables_dir, "login_events"))
+
+
+def daily_login_summary(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_DAY) -> DataFrame:
+    """Login attempts and exact distinct users on ``day``."""
+    return reports.daily_login_summary(_raw(spark, tables_dir, "login_events"), day)
+
+
+def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day attempts and sketched distinct users."""
+    return reports.approx_daily_active_users(_raw(spark, tables_dir, "login_events"))
+
+
+def approx_login_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-table login summary with sketched distinct users."""
+    return reports.approx_login_summary(_raw(spark, tables_dir, "login_events"))
+
+
+def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each raw table."""
+    return reports.table_counts(read_raw_tables(spark, tables_dir))
+
+
+def event_type_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clickstream events per event type, largest first."""
+    return reports.event_type_distribution(_raw(spark, tables_dir, "session_events"))
+
+
+def status_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status events per status, largest first."""
+    return reports.status_distribution(_raw(spark, tables_dir, "order_status_events"))
+
+
+def refund_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refund and return rows per event type."""
+    return reports.refund_type_counts(_raw(spark, tables_dir, "refund_return_events"))
+
+
+def status_change_counts(spark: SparkSession, tables_dir: str, day: dt.date = DEFAULT_BATCH_DAY) -> DataFrame:
+    """Status changes per status on ``day``, zeros included, plus a total."""
+    return reports.status_change_counts(_raw(spark, tables_dir, "order_status_events"), day)
+
+
+def resume_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day on which a stopped status job resumes."""
+    return reports.resume_date(_raw(spark, tables_dir, "order_status_events"), _raw(spark, tables_dir, "shop_orders"))
+
+
+def product_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five catalog rows by product id."""
+    return reports.product_preview(_raw(spark, tables_dir, "products"))
+
+
+# Orders ----------------------------------------------------------------------
+
+
+def latest_status(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each order's newest status event at ``as_of``."""
+    return orders.latest_status(_raw(spark, tables_dir, "order_status_events"), as_of)
+
+
+def open_orders(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, point_in_time: bool = False
+) -> DataFrame:
+    """Unfinished orders with their status at ``as_of``."""
+    return orders.open_orders(
+        _raw(spark, tables_dir, "shop_orders"), _raw(spark, tables_dir, "order_status_events"), as_of, point_in_time
+    )
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each status change checked against the lifecycle rules."""
+    return orders.status_transitions(
+        _raw(spark, tables_dir, "order_status_events"), _raw(spark, tables_dir, "shop_orders")
+    )
+
+
+def order_ageing(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Days each open order has spent in its status, and whether a step is due."""
+    return orders.order_ageing(open_orders(spark, tables_dir, as_of), as_of)
+
+
+def delivery_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered events with their shipped event's tracking number and carrier."""
+    return orders.delivery_tracking(_raw(spark, tables_dir, "order_status_events"))
+
+
+def cancellation_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refund rows owed for cancelled orders."""
+    return orders.cancellation_refunds(
+        _raw(spark, tables_dir, "order_status_events"), _raw(spark, tables_dir, "shop_orders")
+    )
+
+
+def refund_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunded events against refund rows and cancellation amounts, per order."""
+    return orders.refund_check(
+        _raw(spark, tables_dir, "order_status_events"),
+        _raw(spark, tables_dir, "refund_return_events"),
+        _raw(spark, tables_dir, "shop_orders"),
+    )
+
+
+def order_amount_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored orders against their lines and their own arithmetic."""
+    return orders.order_amount_check(_raw(spark, tables_dir, "shop_orders"), _raw(spark, tables_dir, "order_items"))
+
+
+# Clickstream -----------------------------------------------------------------
+
+
+def session_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clickstream events with typed payload columns."""
+    return sessions.session_details(_raw(spark, tables_dir, "session_events"))
+
+
+def search_result_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog names matching each search, ignoring case."""
+    return sessions.search_result_counts(_raw(spark, tables_dir, "session_events"), _raw(spark, tables_dir, "products"))
+
+
+def cart_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final cart of every session."""
+    return sessions.cart_state(_raw(spark, tables_dir, "session_events"))
+
+
+def checkout_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value and line count of every non-empty cart."""
+    return sessions.checkout_summary(cart_state(spark, tables_dir))
+
+
+def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-empty carts of sessions that never purchased."""
+    return sessions.abandoned_carts(_raw(spark, tables_dir, "session_events"))
+
+
+def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines announced by purchase events."""
+    return sessions.order_lines(_raw(spark, tables_dir, "session_events"))
+
+
+def purchase_line_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Announced purchase lines against stored order lines, per order."""
+    return sessions.purchase_line_check(_raw(spark, tables_dir, "session_events"), _raw(spark, tables_dir, "order_items"))
