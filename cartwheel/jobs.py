@@ -10,11 +10,15 @@ after it, 2025-12-01 00:00, is the default ``as_of``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import marts, orders, reports, sessions, staging, users
-from cartwheel.sources import ids
+from cartwheel.plans import nightly, refresh, signups, snapshot, status_job
+from cartwheel.plans.layout import Warehouse
+from cartwheel.runtime import new_run_dir
+from cartwheel.sources import ids, ingest, jdbc
 from cartwheel.sources.raw import read_raw, read_raw_tables
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 1)
@@ -23,6 +27,7 @@ DEFAULT_DAY = dt.date(2025, 11, 30)
 DEFAULT_BATCH_DAY = dt.date(2025, 11, 20)
 DEFAULT_BACKFILL_START = dt.date(2025, 9, 29)
 DEFAULT_BACKFILL_END = dt.date(2025, 12, 1)
+DEFAULT_CATCHUP_END = dt.date(2025, 12, 31)
 
 
 def dim_user(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -274,3 +279,107 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchase_line_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Announced purchase lines against stored order lines, per order."""
     return sessions.purchase_line_check(_raw(spark, tables_dir, "session_events"), _raw(spark, tables_dir, "order_items"))
+
+
+# Pipelines that write ----------------------------------------------------------
+#
+# These write under ``warehouse_dir`` (or ``snapshot_dir``); by default a fresh
+# folder in the cluster's shared folder (``spark.checkpoint.dir``) is used.
+
+
+def warehouse_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    run_date: dt.date | None = None,
+) -> DataFrame:
+    """Publish staging views, rebuild dim_user and dim_date, upsert dim_product."""
+    warehouse = Warehouse(warehouse_dir or new_run_dir(spark, "warehouse"))
+    return refresh.warehouse_refresh(spark, tables_dir, warehouse, as_of, run_date)
+
+
+def dim_product_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    snapshot_dir: str | None = None,
+    start: dt.date = DEFAULT_BACKFILL_START,
+    end: dt.date = DEFAULT_BACKFILL_END,
+) -> DataFrame:
+    """Backfill the product snapshot for ``start`` to ``end`` in one job and one write."""
+    path = snapshot_dir or new_run_dir(spark, "dim_product")
+    return snapshot.backfill_snapshot(
+        spark,
+        _raw(spark, tables_dir, "products"),
+        _raw(spark, tables_dir, "order_items"),
+        _raw(spark, tables_dir, "shop_orders"),
+        path,
+        start,
+        end,
+    )
+
+
+def raw_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the raw files into typed tables, quarantining rows with bad keys or JSON."""
+    warehouse = Warehouse(warehouse_dir or new_run_dir(spark, "warehouse"))
+    return ingest.raw_ingest(spark, tables_dir, warehouse)
+
+
+DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+
+
+def jdbc_roundtrip(spark: SparkSession, tables_dir: str, url: str | None = None, partitions: int = 8) -> DataFrame:
+    """Write the status log over JDBC and read it back in parallel id ranges.
+
+    Without a ``url`` an in-memory embedded Derby database private to this
+    process is used, which suits a single-machine check only: on a cluster,
+    pass the URL of a database every executor can reach.
+    """
+    if url is None:
+        url = f"jdbc:derby:memory:cartwheel_{uuid.uuid4().hex};create=true"
+        driver = DERBY_DRIVER
+    else:
+        driver = None
+    status = _raw(spark, tables_dir, "order_status_events")
+    return jdbc.jdbc_roundtrip(spark, status, url, "ORDER_STATUS_EVENTS", "status_event_id", partitions, driver)
+
+
+def advance_orders(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Ingest the status log into a warehouse, then run the daily status step at ``as_of``."""
+    warehouse = Warehouse(warehouse_dir or new_run_dir(spark, "warehouse"))
+    ingest.raw_ingest(spark, tables_dir, warehouse, ("order_status_events",)).collect()
+    return status_job.advance_status_log(
+        spark, _raw(spark, tables_dir, "shop_orders"), warehouse.raw("order_status_events"), as_of
+    )
+
+
+def order_status_catchup(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, end_day: dt.date = DEFAULT_CATCHUP_END
+) -> DataFrame:
+    """Ingest the status log, then run the status step for each midnight from the resume day."""
+    warehouse = Warehouse(warehouse_dir or new_run_dir(spark, "warehouse"))
+    ingest.raw_ingest(spark, tables_dir, warehouse, ("order_status_events",)).collect()
+    return status_job.order_status_catchup(
+        spark, _raw(spark, tables_dir, "shop_orders"), warehouse.raw("order_status_events"), end_day
+    )
+
+
+def infer_signups(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, lead_minutes: int = 30
+) -> DataFrame:
+    """Ingest the signup table, then append inferred signups for users without one."""
+    warehouse = Warehouse(warehouse_dir or new_run_dir(spark, "warehouse"))
+    ingest.raw_ingest(spark, tables_dir, warehouse, ("signup_events",)).collect()
+    return signups.infer_signups(
+        spark, _raw(spark, tables_dir, "login_events"), warehouse.raw("signup_events"), lead_minutes
+    )
+
+
+def nightly_run(
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The whole nightly schedule over the raw files landed in ``tables_dir``."""
+    warehouse = Warehouse(warehouse_dir or new_run_dir(spark, "warehouse"))
+    return nightly.nightly_run(spark, tables_dir, warehouse, as_of, run_date=DEFAULT_DAY)

@@ -96,11 +96,10 @@ def upsert_partitioned(
     )
 
 
-def publish_view(spark: SparkSession, df: DataFrame, layer: str, name: str) -> str:
-    """Register a model as a view named ``<layer>_<name>`` and return that name."""
-    view = f"{layer}_{name}"
-    df.createOrReplaceTempView(view)
-    return view
+def publish_view(df: DataFrame, name: str) -> str:
+    """Register a lazy model as a session view named ``name``; nothing is materialised."""
+    df.createOrReplaceTempView(name)
+    return name
 
 
 def try_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
