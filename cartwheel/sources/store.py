@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -74,7 +74,8 @@ def upsert_partitioned(
     """Replace target rows whose key is in ``batch`` and keep every other row.
 
     Only partitions that the batch touches are read and rewritten. Within them
-    the old rows whose key appears in the batch are dropped (``left_anti``) and
+    the old rows whose key appears in the batch are dropped (``left_anti``,
+    NULL key parts matching NULL) and
     all batch rows are added, repeated keys included. The new content is cut
     from its lineage before the overwrite, so the write never reads the files
     it is replacing. An empty batch touches no partition and changes nothing.
@@ -84,9 +85,12 @@ def upsert_partitioned(
         ensure_table(spark, path, schema, partition_col)
     target = read_table(spark, path, schema)
     touched = batch.select(partition_col).distinct()
-    kept = target.join(touched, partition_col, "left_semi").join(
-        batch.select(keys).distinct(), keys, "left_anti"
-    )
+    replaced = batch.select([F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
+    same_key = None
+    for k in keys:
+        match = F.col(k).eqNullSafe(F.col(f"_new_{k}"))
+        same_key = match if same_key is None else same_key & match
+    kept = target.join(touched, partition_col, "left_semi").join(replaced, same_key, "left_anti")
     merged = kept.unionByName(batch).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
@@ -110,3 +114,28 @@ def try_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame |
         return read_table(spark, path, schema)
     except AnalysisException:
         return None
+
+
+def upsert_bucketed(
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    keys: list[str],
+    schema: StructType,
+    buckets: int = 64,
+) -> None:
+    """Keyed upsert into a table spread over ``buckets`` hash partitions of its key.
+
+    For tables without a natural partition (current status per order, cart
+    per session) the hash bucket plays that role, so an upsert rewrites only
+    the buckets its batch touches.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    bucketed_schema = StructType(schema.fields + [StructField("bucket", IntegerType())])
+    upsert_partitioned(spark, conform(batch, schema).withColumn("bucket", bucket), path, keys, "bucket", bucketed_schema)
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table written by ``upsert_bucketed`` without its bucket column."""
+    bucketed_schema = StructType(schema.fields + [StructField("bucket", IntegerType())])
+    return read_table(spark, path, bucketed_schema).select(*schema.fieldNames())

@@ -1,0 +1,65 @@
+"""Per-session cart replay for the streaming cart job.
+
+Kept free of package imports: it runs inside Python workers, which receive it
+by value together with the task.
+"""
+
+from __future__ import annotations
+
+import json
+from decimal import Decimal
+
+import pandas as pd
+
+
+def replay_cart(events: list[dict]) -> list[dict]:
+    """Apply a session's adds and removes in (time, id) order; NULL times sort last.
+
+    An add appends a line; a remove deletes the first line with the same
+    product and quantity, and does nothing when there is none.
+    """
+    ordered = sorted(events, key=lambda e: (e["ts"] is None, e["ts"] or "", e["event_id"]))
+    cart: list[dict] = []
+    for e in ordered:
+        if e["add"]:
+            cart.append(
+                {
+                    "product_id": e["product_id"],
+                    "product_name": e["product_name"],
+                    "quantity": e["quantity"],
+                    "price": e["price"],
+                }
+            )
+            continue
+        for i, line in enumerate(cart):
+            if line["product_id"] == e["product_id"] and line["quantity"] == e["quantity"]:
+                del cart[i]
+                break
+    return cart
+
+
+def _text(value):
+    return None if value is None or (not isinstance(value, str) and pd.isna(value)) else value
+
+
+def update_cart(key, batches, state):
+    """Add a micro-batch's cart events to the session's state and emit its cart."""
+    known = json.loads(state.get[0]) if state.exists else []
+    for pdf in batches:
+        for row in pdf.itertuples(index=False):
+            if not row.is_cart:
+                continue
+            known.append(
+                {
+                    "event_id": int(row.event_id),
+                    "ts": None if pd.isna(row.timestamp) else pd.Timestamp(row.timestamp).isoformat(),
+                    "add": bool(row.is_add),
+                    "product_id": row.product_id,
+                    "product_name": _text(row.product_name),
+                    "quantity": int(row.quantity),
+                    "price": None if _text(row.price) is None else str(row.price),
+                }
+            )
+    state.update((json.dumps(known),))
+    cart = [{**line, "price": None if line["price"] is None else Decimal(line["price"])} for line in replay_cart(known)]
+    yield pd.DataFrame({"session_id": [key[0]], "cart": [cart], "line_count": [len(cart)]})
