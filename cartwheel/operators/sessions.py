@@ -68,13 +68,14 @@ def search_result_counts(session_events: DataFrame, products: DataFrame) -> Data
     """For each search event, how many catalog names contain its query, ignoring case.
 
     Matching is an exact substring test, made scalable with a gram index
-    instead of comparing every query with every name. A query of up to
-    ``GRAM`` characters matches exactly the names that have it among their
-    substrings of its length, so an equi-join on the index answers it. A longer
-    query can only match names containing each of its grams, so it is joined
-    on its rarest gram and the few candidates are checked with ``contains``.
-    Each distinct lower-cased query is counted once and joined back to its
-    events. An empty query matches every named product; a NULL one gives NULL.
+    instead of comparing every query with every name. Names are indexed by
+    their distinct grams of 1 to ``GRAM`` characters. A name can contain a
+    query only if it contains every gram of size ``k = min(len, GRAM)`` of the
+    query, so each query is joined to the index on its rarest such gram and
+    the few candidates are checked with ``contains`` (for short queries the
+    gram is the query itself and every candidate matches). Each distinct
+    lower-cased query is counted once and joined back to its events. An
+    empty query matches every named product; a NULL one gives NULL.
     """
     searches = session_events.where(F.col("event_type") == "search").select(
         "event_id",
@@ -84,38 +85,35 @@ def search_result_counts(session_events: DataFrame, products: DataFrame) -> Data
     names = products.where(F.col("product_name").isNotNull()).select(
         F.monotonically_increasing_id().alias("_pid"), F.lower("product_name").alias("_name")
     )
-    queries = searches.select("_q").where(F.col("_q").isNotNull()).distinct().withColumn("_len", F.char_length("_q"))
-
-    # Index: (gram size, gram) -> product, one row per distinct gram of a name.
     sized = F.array(
         *[F.struct(F.lit(k).alias("_size"), _grams(F.col("_name"), k).alias("_grams")) for k in range(1, GRAM + 1)]
     )
-    index = names.select("_pid", "_name", F.explode(sized).alias("_g")).select(
-        "_pid", "_name", F.col("_g._size").alias("_size"), F.explode("_g._grams").alias("_gram")
+    index = (
+        names.select("_pid", "_name", F.explode(sized).alias("_g"))
+        .select("_pid", "_name", F.col("_g._size").alias("_size"), F.explode("_g._grams").alias("_gram"))
+        .where(F.char_length("_gram") == F.col("_size"))
     )
-    index = index.where(F.char_length("_gram") == F.col("_size"))
-
-    short = queries.where((F.col("_len") >= 1) & (F.col("_len") <= GRAM))
-    short_counts = short.join(
-        index.select(F.col("_size").alias("_len"), F.col("_gram").alias("_q"), "_pid"), ["_len", "_q"]
-    ).groupBy("_q").agg(F.count(F.lit(1)).alias("_n"))
+    postings = index.groupBy("_size", "_gram").agg(F.count(F.lit(1)).alias("_df"))
 
-    long_q = queries.where(F.col("_len") > GRAM)
-    gram_df = index.where(F.col("_size") == GRAM).groupBy("_gram").agg(F.count(F.lit(1)).alias("_df"))
-    q_grams = long_q.select("_q", F.explode(_grams(F.col("_q"), GRAM)).alias("_gram"))
+    queries = searches.select("_q").where(F.char_length("_q") > 0).distinct()
+    size = F.least(F.char_length("_q"), F.lit(GRAM))
+    q_grams = queries.select("_q", size.alias("_size"), F.explode(_grams(F.col("_q"), GRAM)).alias("_gram")).select(
+        "_q", "_size", F.when(F.col("_size") < GRAM, F.col("_q")).otherwise(F.col("_gram")).alias("_gram")
+    )
     rarest = (
-        q_grams.join(gram_df, "_gram", "left")
+        q_grams.join(postings, ["_size", "_gram"], "left")
         .groupBy("_q")
-        .agg(F.min_by("_gram", F.coalesce(F.col("_df"), F.lit(0))).alias("_gram"))
+        .agg(F.min_by(F.struct("_size", "_gram"), F.coalesce(F.col("_df"), F.lit(0))).alias("_key"))
+        .select("_q", F.col("_key._size").alias("_size"), F.col("_key._gram").alias("_gram"))
     )
-    long_counts = (
-        rarest.join(index.where(F.col("_size") == GRAM).select("_gram", "_pid", "_name"), "_gram")
+    matched = (
+        rarest.join(index, ["_size", "_gram"])
         .where(F.col("_name").contains(F.col("_q")))
         .groupBy("_q")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    empty_counts = names.agg(F.lit("").alias("_q"), F.count(F.lit(1)).alias("_n"))
-    counts = short_counts.unionByName(long_counts).unionByName(empty_counts)
+    everything = names.agg(F.lit("").alias("_q"), F.count(F.lit(1)).alias("_n"))
+    counts = matched.unionByName(everything)
     return searches.join(counts, "_q", "left").select(
         "event_id",
         "session_id",

@@ -63,6 +63,17 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None) ->
     writer.parquet(path)
 
 
+def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace exactly the partitions present in ``df``, one file per partition."""
+    (
+        df.repartition(partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
 def upsert_partitioned(
     spark: SparkSession,
     batch: DataFrame,
@@ -76,13 +87,18 @@ def upsert_partitioned(
     Only partitions that the batch touches are read and rewritten. Within them
     the old rows whose key appears in the batch are dropped (``left_anti``,
     NULL key parts matching NULL) and
-    all batch rows are added, repeated keys included. The new content is cut
-    from its lineage before the overwrite, so the write never reads the files
-    it is replacing. An empty batch touches no partition and changes nothing.
+    all batch rows are added, repeated keys included. Dynamic partition
+    overwrite writes the new files to a staging folder and swaps the touched
+    partitions in only when the whole job commits, so the old files it reads
+    stay in place while any task, or a retry after a lost executor, still
+    needs them. Rows are clustered by partition first, so each partition is
+    written as one file rather than one per task. An empty batch touches no
+    partition and changes nothing.
     """
     batch = conform(batch, schema)
     if not table_exists(spark, path):
-        ensure_table(spark, path, schema, partition_col)
+        _overwrite_partitions(batch, path, partition_col)
+        return
     target = read_table(spark, path, schema)
     touched = batch.select(partition_col).distinct()
     replaced = batch.select([F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
@@ -91,13 +107,7 @@ def upsert_partitioned(
         match = F.col(k).eqNullSafe(F.col(f"_new_{k}"))
         same_key = match if same_key is None else same_key & match
     kept = target.join(touched, partition_col, "left_semi").join(replaced, same_key, "left_anti")
-    merged = kept.unionByName(batch).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    _overwrite_partitions(kept.unionByName(batch), path, partition_col)
 
 
 def publish_view(df: DataFrame, name: str) -> str:
