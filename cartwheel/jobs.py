@@ -263,7 +263,7 @@ def cart_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checkout_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value and line count of every non-empty cart."""
-    return sessions.checkout_summary(cart_state(spark, tables_dir))
+    return sessions.checkout_summary(sessions.non_empty_carts(_raw(spark, tables_dir, "session_events")))
 
 
 def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -176,10 +176,9 @@ def surviving_cart_lines(events: DataFrame) -> DataFrame:
     )
 
 
-def cart_state(session_events: DataFrame) -> DataFrame:
-    """Final cart of every session: its surviving lines in the order they were added."""
-    lines = surviving_cart_lines(cart_events(session_events))
-    carts = lines.groupBy("session_id").agg(
+def _carts_from_lines(lines: DataFrame) -> DataFrame:
+    """Group surviving lines into one cart per session, in the order they were added."""
+    ordered = lines.groupBy("session_id").agg(
         F.sort_array(
             F.collect_list(
                 F.struct(
@@ -194,9 +193,8 @@ def cart_state(session_events: DataFrame) -> DataFrame:
             )
         ).alias("_lines")
     )
-    sessions = session_events.where(F.col("session_id").isNotNull()).select("session_id").distinct()
     cart = F.transform(
-        F.coalesce(F.col("_lines"), F.array().cast(carts.schema["_lines"].dataType)),
+        "_lines",
         lambda x: F.struct(
             x["product_id"].alias("product_id"),
             x["product_name"].alias("product_name"),
@@ -204,8 +202,27 @@ def cart_state(session_events: DataFrame) -> DataFrame:
             x["price"].alias("price"),
         ),
     )
+    return ordered.select("session_id", cart.alias("cart"), F.size(cart).cast("int").alias("line_count"))
+
+
+def non_empty_carts(session_events: DataFrame) -> DataFrame:
+    """Final carts of the sessions whose cart is not empty (no scan for the others)."""
+    return _carts_from_lines(surviving_cart_lines(cart_events(session_events)))
+
+
+def cart_state(session_events: DataFrame) -> DataFrame:
+    """Final cart of every session: its surviving lines in the order they were added.
+
+    Sessions without surviving lines get an empty cart; their ids come from a
+    column-pruned distinct scan joined to the carts by session id.
+    """
+    carts = non_empty_carts(session_events)
+    sessions = session_events.where(F.col("session_id").isNotNull()).select("session_id").distinct()
+    empty = F.array().cast(carts.schema["cart"].dataType)
     return sessions.join(carts, "session_id", "left").select(
-        "session_id", cart.alias("cart"), F.size(cart).cast("int").alias("line_count")
+        "session_id",
+        F.coalesce(F.col("cart"), empty).alias("cart"),
+        F.coalesce(F.col("line_count"), F.lit(0)).cast("int").alias("line_count"),
     )
 
 
@@ -223,7 +240,7 @@ def checkout_summary(carts: DataFrame) -> DataFrame:
 
 def abandoned_carts(session_events: DataFrame) -> DataFrame:
     """Sessions ending with a non-empty cart and no purchase, with size and value."""
-    summary = checkout_summary(cart_state(session_events))
+    summary = checkout_summary(non_empty_carts(session_events))
     per_session = (
         session_events.where(F.col("session_id").isNotNull())
         .groupBy("session_id")

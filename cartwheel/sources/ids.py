@@ -54,18 +54,23 @@ def append_with_ids(
     path: str,
     schema: StructType,
     order_by: list[Column] | None = None,
+    start: int | None = None,
 ) -> DataFrame:
     """Append ``batch`` to the table at ``path``, continuing its integer key.
 
     The key is the first column of ``schema``. New keys run from the largest
     existing key + 1 with no gaps; every other batch column is cast to the
     declared type, and missing optional columns are NULL. The target is created
-    if absent. Returns the appended rows with their new keys. One writer at a
-    time is assumed, as with any table without a transaction log.
+    if absent. Returns the appended rows, read back from the table by key, so
+    the result is exactly what was stored and carries no lineage. A caller that
+    already knows the largest key passes it as ``start`` to skip reading it.
+    One writer at a time is assumed, as with any table without a transaction
+    log.
     """
     key = schema.fieldNames()[0]
     ensure_table(spark, path, schema)
-    start = max_key(spark, read_table(spark, path, schema).select(key), key)
+    if start is None:
+        start = max_key(spark, read_table(spark, path, schema).select(key), key)
     payload = [f.name for f in schema.fields[1:]]
     present = set(batch.columns)
     typed = batch.select(
@@ -76,9 +81,13 @@ def append_with_ids(
     )
     if order_by is None:
         order_by = [F.col(c).asc_nulls_first() for c in payload]
+    stored = read_table(spark, path, schema)
+    if typed.isEmpty():
+        return stored.where(F.lit(False))
     numbered = assign_ids(typed, order_by, start=start, id_col=key)
+    added = numbered.count()
     append_table(numbered, path, schema)
-    return numbered
+    return read_table(spark, path, schema).where(F.col(key).between(start + 1, start + added))
 
 
 def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:

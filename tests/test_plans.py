@@ -112,3 +112,29 @@ def test_infer_signups_rerun_adds_nothing(spark, scratch, sf001):
     added = table.where(F.col("signup_id") > old_max)
     assert added.count() == len(first)
     assert added.where(F.col("email").isNotNull() | F.col("signup_method").isNotNull()).count() == 0
+
+
+def test_catchup_equals_a_full_step_each_day(spark, scratch, sf001):
+    from cartwheel.plans.status_job import order_status_catchup
+
+    orders = read_raw(spark, sf001, "shop_orders")
+    status = read_raw(spark, sf001, "order_status_events")
+    fast, slow = os.path.join(scratch, "fast"), os.path.join(scratch, "slow")
+    append_table(status, fast, ORDER_STATUS_EVENTS)
+    append_table(status, slow, ORDER_STATUS_EVENTS)
+    end = dt.date(2025, 12, 31)
+    got = sorted(order_status_catchup(spark, orders, fast, end).collect())
+
+    start = read_raw(spark, sf001, "order_status_events").agg(F.max("timestamp")).first()[0].date() + dt.timedelta(days=1)
+    expected = []
+    day = start
+    while day <= end:
+        step = advance_status_log(spark, orders, slow, dt.datetime.combine(day, dt.time())).collect()
+        expected += [(r.order_id, r.status, r.timestamp, day) for r in step]
+        day += dt.timedelta(days=1)
+    assert [tuple(r) for r in got] == sorted(expected)
+    assert got, "the catch-up should emit events on this data"
+    fast_log = sorted(spark.read.schema(ORDER_STATUS_EVENTS).parquet(fast).drop("status_event_id").collect())
+    slow_log = sorted(spark.read.schema(ORDER_STATUS_EVENTS).parquet(slow).drop("status_event_id").collect())
+    assert fast_log == slow_log
+    assert order_status_catchup(spark, orders, fast, end).count() == 0
