@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.payloads import parse_payload
 from cartwheel.functions.timefn import as_timestamp
 from cartwheel.schemas import LOGIN_PAYLOAD
+from cartwheel.sources.store import load_mode
 
 LOGIN_DETAIL_FIELDS = [
     "device_type",
@@ -69,7 +70,7 @@ def sessions_to_load(
     have events. The mode is decided with one ``isEmpty`` probe, which reads at
     most one row.
     """
-    initial = session_events.select("event_id").isEmpty()
+    initial = load_mode(session_events.select("event_id")) == "initial"
     chosen = logins.where(F.col("status") == F.lit("success"))
     if not initial:
         lo, hi = as_timestamp(day), as_timestamp(day + dt.timedelta(days=1))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from cartwheel.schemas import MONEY
+from cartwheel.schemas import MONEY, RAW_TABLES
+from cartwheel.sources.store import ensure_table
 
 DIM_PRODUCT_SCHEMA = StructType(
     [
@@ -46,3 +48,9 @@ class Warehouse:
 
     def mart(self, model: str) -> str:
         return f"{self.root.rstrip('/')}/marts/{model}"
+
+
+def ensure_raw_tables(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Create every raw table, empty and typed, where it does not exist yet."""
+    for table, schema in RAW_TABLES.items():
+        ensure_table(spark, warehouse.raw(table), schema)

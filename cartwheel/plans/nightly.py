@@ -4,8 +4,9 @@
 2. Infer signups for users who log in without one.
 3. Select the successful logins the clickstream load must cover.
 4. Advance order statuses at ``as_of``.
-5. Backfill the product snapshot from ``backfill_start`` to ``run_date``.
-6. Refresh staging views and marts from the warehouse's raw tables.
+5. Append the refunds owed for cancelled orders that the refund log lacks.
+6. Backfill the product snapshot from ``backfill_start`` to ``run_date``.
+7. Refresh staging views and marts from the warehouse's raw tables.
 
 Each step reads what the previous ones wrote, so the steps run one after
 another; within a step all work is distributed. Returns one row per step with
@@ -24,7 +25,7 @@ from cartwheel.plans.layout import Warehouse
 from cartwheel.plans.refresh import warehouse_refresh
 from cartwheel.plans.signups import infer_signups
 from cartwheel.plans.snapshot import backfill_snapshot
-from cartwheel.plans.status_job import advance_status_log
+from cartwheel.plans.status_job import advance_status_log, settle_cancellations
 from cartwheel.sources.ingest import raw_ingest
 from cartwheel.sources.raw import read_raw
 
@@ -62,6 +63,15 @@ def nightly_run(
         "advance_orders",
         advance_status_log(spark, read_raw(spark, raw_dir, "shop_orders"), warehouse.raw("order_status_events"), as_of),
     )
+    record(
+        "settle_cancellations",
+        settle_cancellations(
+            spark,
+            read_raw(spark, raw_dir, "shop_orders"),
+            warehouse.raw("order_status_events"),
+            warehouse.raw("refund_return_events"),
+        ),
+    )
     record(
         "dim_product_backfill",
         backfill_snapshot(

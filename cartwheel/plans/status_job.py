@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import orders as order_ops
 from cartwheel.operators import reports
 from cartwheel.operators.lifecycle import FINAL_AFTER_DAYS
-from cartwheel.schemas import ORDER_STATUS_EVENTS
+from cartwheel.schemas import ORDER_STATUS_EVENTS, REFUND_RETURN_EVENTS
 from cartwheel.sources.ids import append_with_ids, max_key
 from cartwheel.sources.store import ensure_table, read_table
 
@@ -99,3 +99,43 @@ def order_status_catchup(
         next_id += step.count()
         emitted = emitted.unionByName(step.select("order_id", "status", "timestamp", F.lit(day).alias("run_day")))
     return emitted
+
+
+def append_refunds(spark: SparkSession, refunds: DataFrame, refund_log: str) -> DataFrame:
+    """Append computed refund rows to the refund log and return the stored rows.
+
+    Accepts the rows of ``cancellation_refunds`` or ``return_refunds``; a
+    list of returned lines is serialised to JSON text, as the log stores it.
+    Ids continue after the log's largest ``event_id``.
+    """
+    items = refunds.schema["returned_items"].dataType
+    as_text = F.col("returned_items") if items.typeName() == "string" else F.to_json("returned_items")
+    rows = refunds.select(
+        "order_id", "event_type", "event_date", "refund_amount", as_text.alias("returned_items"), "reason", "status"
+    )
+    return append_with_ids(
+        spark,
+        rows,
+        refund_log,
+        REFUND_RETURN_EVENTS,
+        order_by=[F.col("event_date").asc_nulls_first(), F.col("order_id"), F.col("event_type")],
+    )
+
+
+def settle_cancellations(spark: SparkSession, orders: DataFrame, status_log: str, refund_log: str) -> DataFrame:
+    """Append the refunds owed for cancelled orders that the refund log lacks.
+
+    An owed refund is a ``refunded`` event that follows ``cancelled``; orders
+    that already have a ``refund`` row are skipped, so a rerun appends nothing.
+    """
+    ensure_table(spark, refund_log, REFUND_RETURN_EVENTS)
+    paid = (
+        read_table(spark, refund_log, REFUND_RETURN_EVENTS)
+        .where(F.col("event_type") == "refund")
+        .select("order_id")
+        .distinct()
+    )
+    owed = order_ops.cancellation_refunds(read_table(spark, status_log, ORDER_STATUS_EVENTS), orders).join(
+        paid, "order_id", "left_anti"
+    )
+    return append_refunds(spark, owed, refund_log)

@@ -55,13 +55,16 @@ def append_with_ids(
     schema: StructType,
     order_by: list[Column] | None = None,
     start: int | None = None,
+    defaults: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Append ``batch`` to the table at ``path``, continuing its integer key.
 
     The key is the first column of ``schema``. New keys run from the largest
     existing key + 1 with no gaps; every other batch column is cast to the
     declared type, and missing optional columns are NULL. The target is created
-    if absent. Returns the appended rows, read back from the table by key, so
+    if absent. ``defaults`` fills absent or NULL columns (for example a
+    creation time set to the run's ``as_of``). Returns the appended rows, read
+    back from the table by key, so
     the result is exactly what was stored and carries no lineage. A caller that
     already knows the largest key passes it as ``start`` to skip reading it.
     One writer at a time is assumed, as with any table without a transaction
@@ -73,12 +76,13 @@ def append_with_ids(
         start = max_key(spark, read_table(spark, path, schema).select(key), key)
     payload = [f.name for f in schema.fields[1:]]
     present = set(batch.columns)
-    typed = batch.select(
-        [
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields[1:]
-        ]
-    )
+    defaults = defaults or {}
+
+    def value(name: str) -> Column:
+        given = F.col(name) if name in present else F.lit(None)
+        return F.coalesce(given, defaults[name]) if name in defaults else given
+
+    typed = batch.select([value(f.name).cast(f.dataType).alias(f.name) for f in schema.fields[1:]])
     if order_by is None:
         order_by = [F.col(c).asc_nulls_first() for c in payload]
     stored = read_table(spark, path, schema)

@@ -47,6 +47,11 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_b
     writer.parquet(path)
 
 
+def load_mode(target: DataFrame) -> str:
+    """``initial`` when the target holds no rows yet, else ``incremental`` (reads at most one row)."""
+    return "initial" if target.isEmpty() else "incremental"
+
+
 def append_table(df: DataFrame, path: str, schema: StructType, partition_by: str | None = None) -> None:
     """Append a batch cast to ``schema``; existing rows are never rewritten."""
     writer = conform(df, schema).write.mode("append")

@@ -6,14 +6,18 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import LongType, StructField, StructType
+
 from cartwheel import jobs
 from cartwheel.operators import marts
+from cartwheel.operators import orders as order_ops
 from cartwheel.plans.layout import Warehouse
 from cartwheel.plans.refresh import warehouse_refresh
 from cartwheel.plans.signups import infer_signups
 from cartwheel.plans.snapshot import backfill_snapshot, upsert_snapshot
-from cartwheel.plans.status_job import advance_status_log
-from cartwheel.schemas import ORDER_STATUS_EVENTS, RAW_TABLES
+from cartwheel.plans.status_job import advance_status_log, append_refunds, order_status_catchup, settle_cancellations
+from cartwheel.schemas import ORDER_STATUS_EVENTS, PRODUCTS, RAW_TABLES, REFUND_RETURN_EVENTS
+from cartwheel.sources.ids import append_with_ids
 from cartwheel.sources.raw import read_raw
 from cartwheel.sources.store import append_table
 
@@ -115,8 +119,6 @@ def test_infer_signups_rerun_adds_nothing(spark, scratch, sf001):
 
 
 def test_catchup_equals_a_full_step_each_day(spark, scratch, sf001):
-    from cartwheel.plans.status_job import order_status_catchup
-
     orders = read_raw(spark, sf001, "shop_orders")
     status = read_raw(spark, sf001, "order_status_events")
     fast, slow = os.path.join(scratch, "fast"), os.path.join(scratch, "slow")
@@ -138,3 +140,46 @@ def test_catchup_equals_a_full_step_each_day(spark, scratch, sf001):
     slow_log = sorted(spark.read.schema(ORDER_STATUS_EVENTS).parquet(slow).drop("status_event_id").collect())
     assert fast_log == slow_log
     assert order_status_catchup(spark, orders, fast, end).count() == 0
+
+
+def test_refund_log_append_and_settlement(spark, scratch):
+    placed = spark.createDataFrame([("o", dt.datetime(2025, 10, 1), Decimal("56.48"))], "order_id string, order_date timestamp_ntz, total decimal(10,2)")
+    log = os.path.join(scratch, "status")
+    refunds = os.path.join(scratch, "refunds")
+    append_table(
+        spark.createDataFrame(
+            [(1, "o", "cancelled", dt.datetime(2025, 10, 3), None, None, None), (2, "o", "refunded", dt.datetime(2025, 10, 4, 12), None, None, None)],
+            ORDER_STATUS_EVENTS,
+        ),
+        log,
+        ORDER_STATUS_EVENTS,
+    )
+    first = settle_cancellations(spark, placed, log, refunds).collect()
+    assert [(r.event_id, r.refund_amount, r.returned_items, r.reason) for r in first] == [(1, Decimal("56.48"), None, "customer_cancelled")]
+    assert settle_cancellations(spark, placed, log, refunds).count() == 0
+
+    items = spark.createDataFrame(
+        [(1, "o", "A", "a", "c", 2, Decimal("19.99"))],
+        "order_item_id long, order_id string, product_id string, product_name string, product_category string, quantity int, unit_price decimal(10,2)",
+    )
+    returns = spark.createDataFrame(
+        [(9, "o", dt.datetime(2025, 10, 20), "defective", ["A"])],
+        "event_id long, order_id string, event_date timestamp_ntz, reason string, product_ids array<string>",
+    )
+    stored = append_refunds(spark, order_ops.return_refunds(returns, items), refunds).collect()
+    assert stored[0].event_id == 2 and stored[0].refund_amount == Decimal("39.98")
+    assert '"refund_amount":39.98' in stored[0].returned_items
+    assert spark.read.schema(REFUND_RETURN_EVENTS).parquet(refunds).count() == 2
+
+
+def test_append_defaults_fill_missing_values(spark, scratch):
+    path = os.path.join(scratch, "products")
+    batch = spark.createDataFrame([("a", None), ("b", dt.datetime(2025, 1, 1))], "product_name string, created_at timestamp_ntz")
+    numbered_schema = StructType([StructField("n", LongType())] + PRODUCTS.fields[1:])
+    rows = append_with_ids(
+        spark, batch, path, numbered_schema, defaults={"created_at": F.lit(dt.datetime(2025, 12, 1)).cast("timestamp_ntz")}
+    ).collect()
+    assert sorted((r.product_name, r.created_at) for r in rows) == [
+        ("a", dt.datetime(2025, 12, 1)),
+        ("b", dt.datetime(2025, 1, 1)),
+    ]
