@@ -383,3 +383,16 @@ def nightly_run(
     """The whole nightly schedule over the raw files landed in ``tables_dir``."""
     warehouse = Warehouse(warehouse_dir or new_run_dir(spark, "warehouse"))
     return nightly.nightly_run(spark, tables_dir, warehouse, as_of, run_date=DEFAULT_DAY)
+
+
+# Shop reporting ----------------------------------------------------------------
+
+
+def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day order amounts, refunds and net revenue."""
+    return reports.daily_revenue(_raw(spark, tables_dir, "shop_orders"), _raw(spark, tables_dir, "refund_return_events"))
+
+
+def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-day sessions and how many reached view, cart, checkout and purchase."""
+    return reports.session_funnel(_raw(spark, tables_dir, "session_events"))

@@ -142,3 +142,66 @@ def resume_date(status: DataFrame, orders: DataFrame) -> DataFrame:
 def product_preview(products: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` catalog rows with the smallest product ids (a top-k, not a full sort)."""
     return products.orderBy(F.col("product_id").asc_nulls_last()).limit(n)
+
+
+def daily_revenue(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per day: orders and their amounts by order day, refunds by refund day, and net revenue.
+
+    Orders and refund rows are tagged and unioned so one aggregation by day
+    does the work; rows without a date are left out and NULL amounts are
+    ignored by the sums.
+    """
+    zero = F.lit(None).cast("decimal(10,2)")
+    placed = orders.select(
+        F.to_date("order_date").alias("day"),
+        F.lit(1).alias("_order"),
+        "subtotal",
+        "discount_amount",
+        "tax",
+        "shipping",
+        "total",
+        zero.alias("refund_amount"),
+    )
+    refunded = refunds.select(
+        F.to_date("event_date").alias("day"),
+        F.lit(0).alias("_order"),
+        zero.alias("subtotal"),
+        zero.alias("discount_amount"),
+        zero.alias("tax"),
+        zero.alias("shipping"),
+        zero.alias("total"),
+        "refund_amount",
+    )
+    money = "decimal(20,2)"
+    per_day = placed.unionByName(refunded).where(F.col("day").isNotNull()).groupBy("day").agg(
+        F.sum("_order").cast("long").alias("orders"),
+        F.coalesce(F.sum("subtotal"), F.lit(0)).cast(money).alias("gross"),
+        F.coalesce(F.sum("discount_amount"), F.lit(0)).cast(money).alias("discounts"),
+        F.coalesce(F.sum("tax"), F.lit(0)).cast(money).alias("tax"),
+        F.coalesce(F.sum("shipping"), F.lit(0)).cast(money).alias("shipping"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast(money).alias("revenue"),
+        F.coalesce(F.sum("refund_amount"), F.lit(0)).cast(money).alias("refunds"),
+    )
+    return per_day.withColumn("net_revenue", (F.col("revenue") - F.col("refunds")).cast(money))
+
+
+FUNNEL_STEPS = ["product_view", "add_to_cart", "checkout_start", "purchase"]
+
+
+def session_funnel(session_events: DataFrame) -> DataFrame:
+    """Per day a session started: sessions, and how many reached each funnel step.
+
+    Events are first reduced to one row per session (start time and a flag
+    per step, partial aggregation before the shuffle), then counted per day.
+    """
+    flags = [F.max((F.col("event_type") == step).cast("int")).alias(step) for step in FUNNEL_STEPS]
+    per_session = (
+        session_events.where(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(F.min("timestamp").alias("_start"), *flags)
+        .where(F.col("_start").isNotNull())
+    )
+    return per_session.groupBy(F.to_date("_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.sum(step).cast("long").alias(f"{step}_sessions") for step in FUNNEL_STEPS],
+    )
