@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.money import cents, line_amount
 from cartwheel.functions.payloads import parse_payload
 from cartwheel.schemas import SESSION_PAYLOAD
+from cartwheel.sources.raw import spread
 
 CART_EVENTS = ("add_to_cart", "remove_from_cart")
 GRAM = 3
@@ -34,7 +35,7 @@ def session_details(session_events: DataFrame) -> DataFrame:
     """
     p = parse_payload(F.col("parameters"), SESSION_PAYLOAD)
     text = ["page_name", "page_url", "referrer_url", "search_query"]
-    return session_events.select(
+    return spread(session_events).select(
         "event_id",
         "timestamp",
         "user_id",
@@ -77,7 +78,7 @@ def search_result_counts(session_events: DataFrame, products: DataFrame) -> Data
     lower-cased query is counted once and joined back to its events. An
     empty query matches every named product; a NULL one gives NULL.
     """
-    searches = session_events.where(F.col("event_type") == "search").select(
+    searches = spread(session_events.where(F.col("event_type") == "search")).select(
         "event_id",
         "session_id",
         parse_payload(F.col("parameters"), SESSION_PAYLOAD).getField("search_query").alias("search_query"),
@@ -129,7 +130,7 @@ def cart_events(session_events: DataFrame) -> DataFrame:
     """Adds and removes that can change a cart: a session, a product and a quantity."""
     p = parse_payload(F.col("parameters"), SESSION_PAYLOAD)
     return (
-        session_events.where(F.col("event_type").isin(*CART_EVENTS) & F.col("session_id").isNotNull())
+        spread(session_events.where(F.col("event_type").isin(*CART_EVENTS) & F.col("session_id").isNotNull()))
         .select(
             "session_id",
             "event_id",
@@ -265,7 +266,7 @@ def abandoned_carts(session_events: DataFrame) -> DataFrame:
 def order_lines(session_events: DataFrame) -> DataFrame:
     """Order lines announced by purchase events, one per element of their contents."""
     p = parse_payload(F.col("parameters"), SESSION_PAYLOAD)
-    purchases = session_events.where(F.col("event_type") == "purchase").select(
+    purchases = spread(session_events.where(F.col("event_type") == "purchase")).select(
         "event_id", p.getField("order_id").alias("order_id"), p.getField("order_contents").alias("_contents")
     )
     exploded = purchases.select("event_id", "order_id", F.posexplode("_contents").alias("_pos", "_line"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.payloads import parse_payload
 from cartwheel.functions.timefn import as_timestamp
 from cartwheel.schemas import LOGIN_PAYLOAD
+from cartwheel.sources.raw import spread
 from cartwheel.sources.store import load_mode
 
 LOGIN_DETAIL_FIELDS = [
@@ -48,7 +49,7 @@ def users_without_signup(logins: DataFrame, signups: DataFrame) -> DataFrame:
 def login_details(logins: DataFrame) -> DataFrame:
     """All nine login payload keys as text columns, values kept as written."""
     payload = parse_payload(F.col("parameters"), LOGIN_PAYLOAD)
-    return logins.select(
+    return spread(logins).select(
         "event_id",
         "user_id",
         "status",
