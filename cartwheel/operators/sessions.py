@@ -83,15 +83,13 @@ def search_result_counts(session_events: DataFrame, products: DataFrame) -> Data
         "session_id",
         parse_payload(F.col("parameters"), SESSION_PAYLOAD).getField("search_query").alias("search_query"),
     ).withColumn("_q", F.lower("search_query"))
-    names = products.where(F.col("product_name").isNotNull()).select(
-        F.monotonically_increasing_id().alias("_pid"), F.lower("product_name").alias("_name")
-    )
+    names = products.where(F.col("product_name").isNotNull()).select(F.lower("product_name").alias("_name"))
     sized = F.array(
         *[F.struct(F.lit(k).alias("_size"), _grams(F.col("_name"), k).alias("_grams")) for k in range(1, GRAM + 1)]
     )
     index = (
-        names.select("_pid", "_name", F.explode(sized).alias("_g"))
-        .select("_pid", "_name", F.col("_g._size").alias("_size"), F.explode("_g._grams").alias("_gram"))
+        names.select("_name", F.explode(sized).alias("_g"))
+        .select("_name", F.col("_g._size").alias("_size"), F.explode("_g._grams").alias("_gram"))
         .where(F.char_length("_gram") == F.col("_size"))
     )
     postings = index.groupBy("_size", "_gram").agg(F.count(F.lit(1)).alias("_df"))
@@ -127,21 +125,26 @@ def search_result_counts(session_events: DataFrame, products: DataFrame) -> Data
 
 
 def cart_events(session_events: DataFrame) -> DataFrame:
-    """Adds and removes that can change a cart: a session, a product and a quantity."""
+    """Adds and removes of each session, with ``_valid`` marking those that can
+    change a cart (a product and a quantity are present).
+
+    Invalid events are kept as inert rows rather than filtered out: a filter
+    on parsed fields would be pushed below the parse and make Spark parse every
+    payload twice.
+    """
     p = parse_payload(F.col("parameters"), SESSION_PAYLOAD)
-    return (
-        spread(session_events.where(F.col("event_type").isin(*CART_EVENTS) & F.col("session_id").isNotNull()))
-        .select(
-            "session_id",
-            "event_id",
-            "timestamp",
-            (F.col("event_type") == "add_to_cart").alias("_add"),
-            p.getField("product_id").alias("product_id"),
-            p.getField("product_name").alias("product_name"),
-            p.getField("quantity").alias("quantity"),
-            cents(p.getField("product_price")).alias("price"),
-        )
-        .where(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
+    return spread(
+        session_events.where(F.col("event_type").isin(*CART_EVENTS) & F.col("session_id").isNotNull())
+    ).select(
+        "session_id",
+        "event_id",
+        "timestamp",
+        (F.col("event_type") == "add_to_cart").alias("_add"),
+        (p.getField("product_id").isNotNull() & p.getField("quantity").isNotNull()).alias("_valid"),
+        p.getField("product_id").alias("product_id"),
+        p.getField("product_name").alias("product_name"),
+        p.getField("quantity").alias("quantity"),
+        cents(p.getField("product_price")).alias("price"),
     )
 
 
@@ -161,18 +164,18 @@ def surviving_cart_lines(events: DataFrame) -> DataFrame:
         F.col("timestamp").asc_nulls_last(), F.col("event_id").asc()
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*group)
-    step = F.when(F.col("_add"), F.lit(1)).otherwise(F.lit(-1))
-    is_add = F.col("_add").cast("int")
+    is_add = F.col("_add") & F.col("_valid")
+    step = F.when(~F.col("_valid"), F.lit(0)).when(F.col("_add"), F.lit(1)).otherwise(F.lit(-1))
     with_balance = events.withColumn("_balance", F.sum(step).over(ordered)).withColumn(
-        "_adds_so_far", F.sum(is_add).over(ordered)
+        "_adds_so_far", F.sum(is_add.cast("int")).over(ordered)
     )
     totals = (
         with_balance.withColumn("_final", F.sum(step).over(whole))
         .withColumn("_low", F.min("_balance").over(whole))
-        .withColumn("_adds", F.sum(is_add).over(whole))
+        .withColumn("_adds", F.sum(is_add.cast("int")).over(whole))
     )
     kept = F.col("_final") - F.least(F.lit(0), F.col("_low"))
-    return totals.where(F.col("_add") & (F.col("_adds") - F.col("_adds_so_far") < kept)).select(
+    return totals.where(is_add & (F.col("_adds") - F.col("_adds_so_far") < kept)).select(
         "session_id", "event_id", "timestamp", "product_id", "product_name", "quantity", "price"
     )
 
