@@ -272,7 +272,11 @@ def order_lines(session_events: DataFrame) -> DataFrame:
     purchases = spread(session_events.where(F.col("event_type") == "purchase")).select(
         "event_id", p.getField("order_id").alias("order_id"), p.getField("order_contents").alias("_contents")
     )
-    exploded = purchases.select("event_id", "order_id", F.posexplode("_contents").alias("_pos", "_line"))
+    # The outer form keeps Spark from inferring a non-empty-list filter, which it
+    # would push below the parse and so parse every purchase payload twice.
+    exploded = purchases.select(
+        "event_id", "order_id", F.posexplode_outer("_contents").alias("_pos", "_line")
+    ).where(F.col("_pos").isNotNull())
     unit_price = cents(F.col("_line.price"))
     return exploded.select(
         "event_id",
