@@ -12,12 +12,16 @@ _MICROS_PER_DAY = 86_400_000_000
 
 
 def as_timestamp(value: str | dt.datetime | dt.date) -> Column:
-    """A typed ``timestamp_ntz`` literal, so Catalyst folds it and pushes it down."""
+    """A typed ``timestamp_ntz`` literal, so Catalyst folds it and pushes it down.
+
+    The literal is built from its ISO text: a Python ``datetime`` literal would
+    pass through a zone-aware timestamp and shift with the session time zone.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     elif isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def round_to_second(ts: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cartwheel import jobs
+from cartwheel.functions.timefn import as_timestamp
 from cartwheel.operators import marts
 from cartwheel.operators import orders as order_ops
 from cartwheel.plans.layout import Warehouse
@@ -177,7 +178,7 @@ def test_append_defaults_fill_missing_values(spark, scratch):
     batch = spark.createDataFrame([("a", None), ("b", dt.datetime(2025, 1, 1))], "product_name string, created_at timestamp_ntz")
     numbered_schema = StructType([StructField("n", LongType())] + PRODUCTS.fields[1:])
     rows = append_with_ids(
-        spark, batch, path, numbered_schema, defaults={"created_at": F.lit(dt.datetime(2025, 12, 1)).cast("timestamp_ntz")}
+        spark, batch, path, numbered_schema, defaults={"created_at": as_timestamp(dt.datetime(2025, 12, 1))}
     ).collect()
     assert sorted((r.product_name, r.created_at) for r in rows) == [
         ("a", dt.datetime(2025, 12, 1)),
