@@ -1,4 +1,5 @@
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -60,3 +61,12 @@ def test_calendar(spark):
     assert (friday.day_of_week, friday.week_of_year, friday.day_name, friday.is_weekend) == (5, 53, "Friday   ", False)
     assert cal.agg(F.max("date")).first()[0] == dt.date(2030, 12, 30)
     assert marts.dim_date(spark, "2025-02-01", "2025-01-01").count() == 0
+
+
+def test_cents_tolerates_bad_text(spark):
+    from cartwheel.functions.money import cents
+
+    df = spark.createDataFrame([("2.675",), ("abc",), ("1e2",), ("123456789012",), (None,)], "t string")
+    assert [r[0] for r in df.select(cents(F.col("t"))).collect()] == [
+        Decimal("2.68"), None, Decimal("100.00"), None, None
+    ]
