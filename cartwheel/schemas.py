@@ -131,6 +131,17 @@ JSON_COLUMNS: dict[str, str] = {
 }
 
 
+# Time column of each event table; other tables are ordered by their key.
+TIME_COLUMNS: dict[str, str] = {
+    "login_events": "timestamp",
+    "signup_events": "timestamp",
+    "session_events": "timestamp",
+    "shop_orders": "order_date",
+    "order_status_events": "timestamp",
+    "refund_return_events": "event_date",
+}
+
+
 def key_column(table: str) -> str:
     """The key column of a raw table: its first declared column."""
     return RAW_TABLES[table].fieldNames()[0]

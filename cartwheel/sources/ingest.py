@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.schemas import JSON_COLUMNS, RAW_TABLES, key_column
+from cartwheel.schemas import JSON_COLUMNS, RAW_TABLES, TIME_COLUMNS, key_column
 from cartwheel.sources.raw import read_raw
 from cartwheel.sources.store import replace_table
 
@@ -54,13 +54,22 @@ def raw_ingest(spark: SparkSession, source_dir: str, warehouse, tables: tuple[st
     Each table is validated once and cut from its lineage, then split into
     the typed target and the quarantine; the counts are read back from what
     was written, so ``rows_read = rows_loaded + rows_quarantined`` holds for
-    the stored tables.
+    the stored tables. Event tables are written range-partitioned and sorted
+    by their time column (other tables by key), so each file and row group
+    covers a narrow time range and the day filters of later jobs, pushed down
+    to Parquet, skip most of them.
     """
     reports = []
     for table in tables or tuple(RAW_TABLES):
         schema = RAW_TABLES[table]
         checked = validate(read_raw(spark, source_dir, table), table).checkpoint(eager=True)
-        good = checked.where(F.col("reject_reason").isNull()).select(*schema.fieldNames())
+        order = TIME_COLUMNS.get(table, key_column(table))
+        good = (
+            checked.where(F.col("reject_reason").isNull())
+            .select(*schema.fieldNames())
+            .repartitionByRange(F.col(order).asc_nulls_first())
+            .sortWithinPartitions(F.col(order).asc_nulls_first())
+        )
         bad = checked.where(F.col("reject_reason").isNotNull()).withColumn("table_name", F.lit(table))
         replace_table(good, warehouse.raw(table))
         replace_table(bad, warehouse.quarantine(table))

@@ -2,6 +2,8 @@ import datetime as dt
 import json
 import os
 
+import pyarrow.parquet as pq
+
 from pyspark.sql import functions as F
 
 from cartwheel.plans.layout import Warehouse
@@ -89,3 +91,20 @@ def test_jdbc_roundtrip_keeps_every_value(spark):
         back = jdbc_roundtrip(spark, df, url, "STATUS_TEST", "status_event_id", 2, driver)
         assert sorted(back.collect()) == sorted(df.collect())
     assert json.dumps(back.schema.jsonValue()) == json.dumps(df.schema.jsonValue())
+
+
+def test_ingest_clusters_event_tables_by_time(spark, scratch, sf001):
+    warehouse = Warehouse(os.path.join(scratch, "warehouse"))
+    raw_ingest(spark, sf001, warehouse, ("login_events",)).collect()
+    folder = warehouse.raw("login_events")
+    files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    assert files
+    previous_max = None
+    for name in files:
+        times = pq.read_table(os.path.join(folder, name), columns=["timestamp"]).column(0).to_pylist()
+        present = [t for t in times if t is not None]
+        assert times[: len(times) - len(present)] == [None] * (len(times) - len(present))
+        assert present == sorted(present)
+        if present and previous_max is not None:
+            assert previous_max <= present[0]
+        previous_max = present[-1] if present else previous_max
