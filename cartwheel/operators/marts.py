@@ -15,16 +15,6 @@ from cartwheel.functions.timefn import (
     padded_month_name,
 )
 
-DIM_PRODUCT_COLUMNS = [
-    "product_id",
-    "product_category",
-    "product_brand",
-    "product_name",
-    "product_price",
-    "date_key",
-]
-
-
 def _as_date(value: dt.date | str) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()

@@ -190,12 +190,3 @@ SESSION_PAYLOAD = _struct(
     ("review_length", IntegerType()),
     ("order_contents", ArrayType(PURCHASE_LINE_TEXT)),
 )
-
-RETURNED_ITEM_TEXT = _struct(
-    ("product_id", StringType()),
-    ("product_name", StringType()),
-    ("product_category", StringType()),
-    ("quantity", IntegerType()),
-    ("unit_price", StringType()),
-    ("refund_amount", StringType()),
-)

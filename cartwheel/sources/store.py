@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -121,16 +120,6 @@ def publish_view(df: DataFrame, name: str) -> str:
     return name
 
 
-def try_read(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """Read a stored table, or ``None`` if it was never written."""
-    try:
-        if not table_exists(spark, path):
-            return None
-        return read_table(spark, path, schema)
-    except AnalysisException:
-        return None
-
-
 def upsert_bucketed(
     spark: SparkSession,
     batch: DataFrame,

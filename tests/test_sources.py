@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
 
-from cartwheel.plans.layout import Warehouse
-from cartwheel.schemas import LOGIN_EVENTS, ORDER_STATUS_EVENTS
+from cartwheel.plans.layout import Warehouse, ensure_raw_tables
+from cartwheel.schemas import LOGIN_EVENTS, ORDER_STATUS_EVENTS, RAW_TABLES
 from cartwheel.sources.ids import append_with_ids, assign_ids, key_violations
 from cartwheel.sources.ingest import raw_ingest
 from cartwheel.sources.jdbc import jdbc_roundtrip
+from cartwheel.sources.raw import read_raw
 from cartwheel.sources.store import append_table, read_table
 
 
@@ -108,3 +109,15 @@ def test_ingest_clusters_event_tables_by_time(spark, scratch, sf001):
         if present and previous_max is not None:
             assert previous_max <= present[0]
         previous_max = present[-1] if present else previous_max
+
+
+def test_ensure_raw_tables_creates_empty_typed_tables_once(spark, scratch):
+    warehouse = Warehouse(os.path.join(scratch, "warehouse"))
+    ensure_raw_tables(spark, warehouse)
+    append_table(spark.createDataFrame([(1, None, "u", None, "success", None, None)], LOGIN_EVENTS),
+                 warehouse.raw("login_events"), LOGIN_EVENTS)
+    ensure_raw_tables(spark, warehouse)
+    for name, schema in RAW_TABLES.items():
+        table = read_raw(spark, warehouse.raw_dir(), name)
+        assert table.schema == schema
+        assert table.count() == (1 if name == "login_events" else 0)
