@@ -3,7 +3,6 @@ import json
 import os
 
 import pyarrow.parquet as pq
-
 from pyspark.sql import functions as F
 
 from cartwheel.plans.layout import Warehouse, ensure_raw_tables
