@@ -78,7 +78,87 @@ def open_orders(
     )
 
 
-def status_transitions(status: DataFrame, orders: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+# Orders with more status events than this take the split path of
+# ``previous_events``; any other order is handled by one window task.
+HOT_ORDER_EVENTS = 5_000_000
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def _lag_in_order(events: DataFrame, keys: list[str]) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy("timestamp", "status_event_id")
+    return events.withColumn("_prev_status", F.lag("status").over(ordered)).withColumn(
+        "_prev_ts", F.lag("timestamp").over(ordered)
+    )
+
+
+def _split_lag(events: DataFrame) -> DataFrame:
+    """Previous event per order for orders too large for one task.
+
+    Events are cut into minute buckets per order; the lag runs within each
+    (order, bucket), and the first event of a bucket takes the last event of
+    the order's previous non-empty bucket from a table with one row per
+    bucket. Buckets follow time, so this is the same order as one window over
+    the whole order.
+    """
+    bucket = F.timestamp_diff("MINUTE", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("timestamp"))
+    within = _lag_in_order(events.withColumn("_bucket", bucket), ["order_id", "_bucket"]).withColumn(
+        "_next_ts",
+        F.lead("timestamp").over(
+            Window.partitionBy("order_id", "_bucket").orderBy("timestamp", "status_event_id")
+        ),
+    )
+    by_bucket = Window.partitionBy("order_id").orderBy("_bucket")
+    previous_bucket = (
+        within.where(F.col("_next_ts").isNull())
+        .select("order_id", "_bucket", "status", "timestamp")
+        .select(
+            "order_id",
+            "_bucket",
+            F.lag("status").over(by_bucket).alias("_bucket_prev_status"),
+            F.lag("timestamp").over(by_bucket).alias("_bucket_prev_ts"),
+        )
+    )
+    columns = events.columns + ["_prev_status", "_prev_ts"]
+    firsts = (
+        within.where(F.col("_prev_ts").isNull())
+        .join(previous_bucket, ["order_id", "_bucket"], "left")
+        .withColumn("_prev_status", F.col("_bucket_prev_status"))
+        .withColumn("_prev_ts", F.col("_bucket_prev_ts"))
+        .select(*columns)
+    )
+    return within.where(F.col("_prev_ts").isNotNull()).select(*columns).unionByName(firsts)
+
+
+def previous_events(events: DataFrame, hot_threshold: int = HOT_ORDER_EVENTS) -> DataFrame:
+    """Add each event's previous status and time within its order (time, then id).
+
+    A window needs all of an order's events in one task, so orders with more
+    than ``hot_threshold`` events are routed to ``_split_lag`` instead. One
+    probe over the order ids (partially aggregated counts, stopping at the
+    first hot order) decides the plan: without hot orders it is a single
+    window, with them the hot set is joined adaptively (broadcast only when
+    its runtime size is small) to split the events between the two paths.
+    """
+    hot = (
+        events.groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("_events"))
+        .where(F.col("_events") > hot_threshold)
+        .select("order_id")
+    )
+    if hot.isEmpty():
+        return _lag_in_order(events, ["order_id"])
+    ordinary = _lag_in_order(events.join(hot, "order_id", "left_anti"), ["order_id"])
+    heavy = _split_lag(events.join(hot, "order_id", "left_semi"))
+    return ordinary.unionByName(heavy)
+
+
+def status_transitions(
+    status: DataFrame,
+    orders: DataFrame,
+    rules: DataFrame | None = None,
+    hot_threshold: int = HOT_ORDER_EVENTS,
+) -> DataFrame:
     """Each status change with its previous status and hours taken, checked against the rules.
 
     Events are ordered per order by time, then id. The first event's previous
@@ -88,13 +168,10 @@ def status_transitions(status: DataFrame, orders: DataFrame, rules: DataFrame |
     The rules table has a handful of rows and is broadcast.
     """
     rules = rules if rules is not None else lifecycle_rules(status.sparkSession)
-    order = Window.partitionBy("order_id").orderBy("timestamp", "status_event_id")
     events = status.where(F.col("order_id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "status_event_id", "order_id", "status", "timestamp"
     )
-    with_prev = events.withColumn("_prev_status", F.lag("status").over(order)).withColumn(
-        "_prev_ts", F.lag("timestamp").over(order)
-    )
+    with_prev = previous_events(events, hot_threshold)
     placed_at = orders.select("order_id", F.col("order_date").alias("_order_date"))
     steps = with_prev.join(placed_at, "order_id", "left").select(
         "status_event_id",

@@ -110,3 +110,31 @@ def test_return_refunds_list_lines_by_item_id(spark):
     assert len(got) == 1
     assert got[0].refund_amount == Decimal("57.98")
     assert [(x.quantity, x.refund_amount) for x in got[0].returned_items] == [(1, Decimal("18.00")), (2, Decimal("39.98"))]
+
+
+def test_split_lag_matches_one_window(spark, sf001, odd_dir):
+    from cartwheel.sources.raw import read_raw
+
+    for tables in (sf001, odd_dir):
+        status = read_raw(spark, tables, "order_status_events")
+        placed = read_raw(spark, tables, "shop_orders")
+        plain = orders.status_transitions(status, placed)
+        split = orders.status_transitions(status, placed, hot_threshold=0)
+        assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))
+
+
+def test_split_lag_crosses_bucket_boundaries(spark):
+    placed = spark.createDataFrame([("o", dt.datetime(2025, 10, 1), Decimal("1.00"))], ORDERS)
+    base = dt.datetime(2025, 10, 1, 0, 0, 30)
+    status = _status(
+        spark,
+        [
+            ("o", "placed", base),
+            ("o", "processing", base),
+            ("o", "shipped", base + dt.timedelta(seconds=20)),
+            ("o", "delivered", base + dt.timedelta(minutes=5)),
+            ("o", "final", base + dt.timedelta(days=14)),
+        ],
+    )
+    got = [(r.previous_status, r.status) for r in orders.status_transitions(status, placed, hot_threshold=0).orderBy("status_event_id").collect()]
+    assert got == [("new", "placed"), ("placed", "processing"), ("processing", "shipped"), ("shipped", "delivered"), ("delivered", "final")]
