@@ -148,7 +148,81 @@ def cart_events(session_events: DataFrame) -> DataFrame:
     )
 
 
-def surviving_cart_lines(events: DataFrame) -> DataFrame:
+# Cart groups (session, product, quantity) with more events than this take the
+# split path of ``surviving_cart_lines``; any other group runs in one task.
+HOT_CART_EVENTS = 5_000_000
+
+_GROUP = ["session_id", "product_id", "quantity"]
+_LINE_COLUMNS = ["session_id", "event_id", "timestamp", "product_id", "product_name", "quantity", "price"]
+
+
+def _steps(events: DataFrame) -> DataFrame:
+    is_add = F.col("_add") & F.col("_valid")
+    step = F.when(~F.col("_valid"), F.lit(0)).when(F.col("_add"), F.lit(1)).otherwise(F.lit(-1))
+    return events.withColumn("_step", step).withColumn("_is_add", is_add.cast("int"))
+
+
+def _survivors_one_window(events: DataFrame) -> DataFrame:
+    ordered = Window.partitionBy(*_GROUP).orderBy(
+        F.col("timestamp").asc_nulls_last(), F.col("event_id").asc()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*_GROUP)
+    with_balance = (
+        _steps(events)
+        .withColumn("_balance", F.sum("_step").over(ordered))
+        .withColumn("_adds_so_far", F.sum("_is_add").over(ordered))
+    )
+    totals = (
+        with_balance.withColumn("_final", F.sum("_step").over(whole))
+        .withColumn("_low", F.min("_balance").over(whole))
+        .withColumn("_adds", F.sum("_is_add").over(whole))
+    )
+    kept = F.col("_final") - F.least(F.lit(0), F.col("_low"))
+    return totals.where((F.col("_is_add") == 1) & (F.col("_adds") - F.col("_adds_so_far") < kept)).select(
+        *_LINE_COLUMNS
+    )
+
+
+def _survivors_split(events: DataFrame) -> DataFrame:
+    """The same closed form for groups too large for one task.
+
+    Running sums are taken within minute buckets of a group; a table with one
+    row per bucket then gives each bucket the sums of the buckets before it,
+    the group's totals and its lowest running balance (bucket offset plus the
+    bucket's own lowest running sum). Events without a time sort after all
+    others, as in the one-window form.
+    """
+    minute = F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("timestamp"))
+    bucket = F.coalesce(minute, F.lit(2**62))
+    keys = _GROUP + ["_bucket"]
+    in_bucket = Window.partitionBy(*keys).orderBy(
+        F.col("timestamp").asc_nulls_last(), F.col("event_id").asc()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = (
+        _steps(events)
+        .withColumn("_bucket", bucket)
+        .withColumn("_s_in", F.sum("_step").over(in_bucket))
+        .withColumn("_a_in", F.sum("_is_add").over(in_bucket))
+    )
+    before = Window.partitionBy(*_GROUP).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*_GROUP)
+    buckets = (
+        within.groupBy(*keys)
+        .agg(F.sum("_step").alias("_b_sum"), F.sum("_is_add").alias("_b_adds"), F.min("_s_in").alias("_b_low"))
+        .withColumn("_off", F.coalesce(F.sum("_b_sum").over(before), F.lit(0)))
+        .withColumn("_a_off", F.coalesce(F.sum("_b_adds").over(before), F.lit(0)))
+        .withColumn("_final", F.sum("_b_sum").over(whole))
+        .withColumn("_adds", F.sum("_b_adds").over(whole))
+        .withColumn("_low", F.min(F.col("_off") + F.col("_b_low")).over(whole))
+        .select(*keys, "_off", "_a_off", "_final", "_adds", "_low")
+    )
+    joined = within.join(buckets, keys)
+    kept = F.col("_final") - F.least(F.lit(0), F.col("_low"))
+    adds_so_far = F.col("_a_off") + F.col("_a_in")
+    return joined.where((F.col("_is_add") == 1) & (F.col("_adds") - adds_so_far < kept)).select(*_LINE_COLUMNS)
+
+
+def surviving_cart_lines(events: DataFrame, hot_threshold: int = HOT_CART_EVENTS) -> DataFrame:
     """Lines left in each cart after replaying its adds and removes in order.
 
     A remove deletes the earliest remaining line with the same product and
@@ -158,26 +232,31 @@ def surviving_cart_lines(events: DataFrame) -> DataFrame:
     the floor at zero, ``S_n - min(0, min_i S_i)``, and the survivors are the
     last that many adds. Both come from windows over the group, so no session
     is ever gathered into memory and no sequential fold is needed.
+
+    A group never holds more events than its session, so one probe counts
+    cart events per session from raw columns (no payload parsing). Only if a
+    session exceeds ``hot_threshold`` are its groups counted, and groups above
+    the threshold go through ``_survivors_split``; all others use one window.
     """
-    group = ["session_id", "product_id", "quantity"]
-    ordered = Window.partitionBy(*group).orderBy(
-        F.col("timestamp").asc_nulls_last(), F.col("event_id").asc()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group)
-    is_add = F.col("_add") & F.col("_valid")
-    step = F.when(~F.col("_valid"), F.lit(0)).when(F.col("_add"), F.lit(1)).otherwise(F.lit(-1))
-    with_balance = events.withColumn("_balance", F.sum(step).over(ordered)).withColumn(
-        "_adds_so_far", F.sum(is_add.cast("int")).over(ordered)
+    hot_sessions = (
+        events.groupBy("session_id")
+        .agg(F.count(F.lit(1)).alias("_events"))
+        .where(F.col("_events") > hot_threshold)
+        .select("session_id")
     )
-    totals = (
-        with_balance.withColumn("_final", F.sum(step).over(whole))
-        .withColumn("_low", F.min("_balance").over(whole))
-        .withColumn("_adds", F.sum(is_add.cast("int")).over(whole))
-    )
-    kept = F.col("_final") - F.least(F.lit(0), F.col("_low"))
-    return totals.where(is_add & (F.col("_adds") - F.col("_adds_so_far") < kept)).select(
-        "session_id", "event_id", "timestamp", "product_id", "product_name", "quantity", "price"
+    if hot_sessions.isEmpty():
+        return _survivors_one_window(events)
+    hot = (
+        events.join(hot_sessions, "session_id", "left_semi")
+        .where(F.col("_valid"))
+        .groupBy(*_GROUP)
+        .agg(F.count(F.lit(1)).alias("_events"))
+        .where(F.col("_events") > hot_threshold)
+        .select(*_GROUP)
     )
+    ordinary = _survivors_one_window(events.join(hot, _GROUP, "left_anti"))
+    heavy = _survivors_split(events.join(hot, _GROUP, "left_semi"))
+    return ordinary.unionByName(heavy)
 
 
 def _carts_from_lines(lines: DataFrame) -> DataFrame:
@@ -209,18 +288,18 @@ def _carts_from_lines(lines: DataFrame) -> DataFrame:
     return ordered.select("session_id", cart.alias("cart"), F.size(cart).cast("int").alias("line_count"))
 
 
-def non_empty_carts(session_events: DataFrame) -> DataFrame:
+def non_empty_carts(session_events: DataFrame, hot_threshold: int = HOT_CART_EVENTS) -> DataFrame:
     """Final carts of the sessions whose cart is not empty (no scan for the others)."""
-    return _carts_from_lines(surviving_cart_lines(cart_events(session_events)))
+    return _carts_from_lines(surviving_cart_lines(cart_events(session_events), hot_threshold))
 
 
-def cart_state(session_events: DataFrame) -> DataFrame:
+def cart_state(session_events: DataFrame, hot_threshold: int = HOT_CART_EVENTS) -> DataFrame:
     """Final cart of every session: its surviving lines in the order they were added.
 
     Sessions without surviving lines get an empty cart; their ids come from a
     column-pruned distinct scan joined to the carts by session id.
     """
-    carts = non_empty_carts(session_events)
+    carts = non_empty_carts(session_events, hot_threshold)
     sessions = session_events.where(F.col("session_id").isNotNull()).select("session_id").distinct()
     empty = F.array().cast(carts.schema["cart"].dataType)
     return sessions.join(carts, "session_id", "left").select(

@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from cartwheel.operators import sessions
+from cartwheel.sources.raw import read_raw
 
 EVENTS = "event_id long, timestamp timestamp_ntz, user_id string, session_id string, event_type string, parameters string"
 T0 = dt.datetime(2025, 10, 1, 12)
@@ -70,17 +71,25 @@ cart_event = st.tuples(
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(cart_event, min_size=1, max_size=30))
-def test_cart_matches_list_replay(spark, drawn):
+@given(st.lists(cart_event, min_size=1, max_size=30), st.sampled_from([sessions.HOT_CART_EVENTS, 0]))
+def test_cart_matches_list_replay(spark, drawn, threshold):
     rows = [_event(i, minute, s, kind, p, q, 1.0) for i, (s, kind, p, q, minute) in enumerate(drawn)]
     got = {
         r.session_id: [(line.product_id, line.quantity) for line in r.cart]
-        for r in sessions.cart_state(spark.createDataFrame(rows, EVENTS).repartition(3)).collect()
+        for r in sessions.cart_state(spark.createDataFrame(rows, EVENTS).repartition(3), threshold).collect()
     }
     for session in {r[3] for r in rows}:
         assert got[session] == _replay([r for r in rows if r[3] == session]), session
 
 
+def test_split_cart_path_matches_one_window(spark, sf001, odd_dir):
+    for tables in (sf001, odd_dir):
+        events = read_raw(spark, tables, "session_events")
+        plain = sorted(map(repr, sessions.cart_state(events).collect()))
+        split = sorted(map(repr, sessions.cart_state(events, hot_threshold=0).collect()))
+        assert split == plain
+
+
 def test_search_counts_match_brute_force(spark):
     # Made-up catalog names and searches covering case, spaces, accents and short queries.
     names = ["Red Backpack ", "  backpack  deluxe", "Café Keypad", None, "ÜBER bolt", "bolt", "Bolt Cutter", "ab"]
