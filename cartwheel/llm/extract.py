@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from math import log
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MARKUP = re.compile(
@@ -172,20 +172,20 @@ def fit_weights(pages: DataFrame, most: int = 2000) -> Weights:
     return weights
 
 
+def main_text_of(page: Column, weights: Weights) -> Column:
+    """Main text of a column of HTML; empty for NULL, empty pages and pages without one."""
+
+    def run(values: pa.Array) -> pa.Array:
+        return pa.array([main_text(x or "", weights) for x in values.to_pylist()], type=pa.string())
+
+    return F.arrow_udf(run, "string").asNondeterministic()(page.cast("string"))
+
+
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every page, from its whole HTML.
 
-    A NULL or empty page, or one without main text, has an empty text. Repeated
-    rows are read each; an empty table gives no rows.
+    Repeated rows are read each; an empty table gives no rows.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [main_text(page or "", weights) for page in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(texts, type=pa.string())], names=["page_id", "url", "text"]
-            )
-
     return pages.select(
-        F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html")
-    ).mapInArrow(run, "page_id long, url string, text string")
+        F.col("page_id").cast("long").alias("page_id"), "url", main_text_of(F.col("html"), weights).alias("text")
+    )

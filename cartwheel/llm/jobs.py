@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.extract import extract_main_text, fit_weights
+from cartwheel.llm.extract import extract_main_text, fit_weights, main_text_of
 from cartwheel.llm.fertility import apply_fertility_rules
+from cartwheel.llm.hmm import score_texts
+from cartwheel.llm.language import fit_words, identify_languages
 from cartwheel.llm.packing import pack_documents, piece_digests
+from cartwheel.llm.search import search
 from cartwheel.llm.simhash import near_duplicates
+from cartwheel.llm.subwords import decode_ids, encode_documents
 from cartwheel.llm.text import tokenizer_path
 from cartwheel.llm.toxicity import fit_severity, grade_toxicity, labelled_sample
-from cartwheel.llm.urls import judge_urls
+from cartwheel.llm.urls import host_of, judge_urls
 from cartwheel.runtime import new_run_dir
 
 
@@ -88,3 +92,44 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_main_text(pages, fit_weights(pages)).withColumn(
         "n_chars", F.length("text").cast("long")
     )
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 likelihood under a hidden Markov model of the others."""
+    return score_texts(_table(spark, tables_dir, "documents"), new_run_dir(spark, "likelihood"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document and every page.
+
+    A document's source stands for its host, and its ``lang`` column is what it
+    declares. A page declares the ``lang`` of its markup, and its main text is
+    read. Rows of documents have a ``doc_id``, rows of pages a ``page_id``.
+    """
+    docs, pages = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "pages")
+    none = F.lit(None).cast("long")
+    texts = docs.select(
+        "doc_id", none.alias("page_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")
+    )
+    markup = F.regexp_extract("html", r"(?is)<html[^>]*\slang\s*=\s*[\"']?([a-z]+)", 1)
+    text = main_text_of(F.col("html"), fit_weights(pages))
+    texts = texts.union(pages.select(none, "page_id", text, markup, host_of(F.col("url"))))
+    return identify_languages(texts, fit_words(docs), ["doc_id", "page_id"])
+
+
+def subword_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and CRC-32 of every document's subword ids, and whether they decode to its text."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    encoded = encode_documents(_table(spark, tables_dir, "documents"), model)
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+        (decode_ids(F.col("token_ids"), model) == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches by BM25 for every hundredth document, among all documents."""
+    docs = _table(spark, tables_dir, "documents")
+    return search(docs, docs.where("doc_id % 100 = 0"))
