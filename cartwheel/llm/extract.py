@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.text import hash_sample
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|svg|iframe|title|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -153,7 +155,9 @@ def fit_weights(pages: DataFrame, most: int = 2000) -> Weights:
             rows, schema=pa.schema([("tag", pa.bool_()), ("name", pa.string()), ("main", pa.bool_()), ("n", pa.int64())])
         )
 
-    labelled = pages.select("html").where(F.col("html").contains("<article")).orderBy(F.xxhash64("html")).limit(most)
+    labelled = hash_sample(
+        pages.select("html").where(F.col("html").contains("<article")), F.col("html"), most
+    )
     counts = (
         labelled.mapInArrow(count, "tag boolean, name string, main boolean, n long")
         .groupBy("tag", "name")

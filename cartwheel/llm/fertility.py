@@ -143,18 +143,19 @@ def base_failed(min_words: int = 20, max_repeat_percent: int = 30) -> Column:
     )
 
 
-def fertility_bands(measured: DataFrame, least: int = 50) -> DataFrame:
+def fertility_bands(measured: DataFrame, least: int = 50, share: float = 1e-4) -> DataFrame:
     """Median and interquartile distance of each measure per ``band`` key, from all texts
     that pass the base rules.
 
-    Keys with fewer than ``least`` texts get no row: nothing can be said of them.
+    Keys with fewer than ``least`` texts, or less than ``share`` of all, get no
+    row: little can be said of them. So there are at most 1 / ``share`` rows.
     """
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 2000).alias(m) for m in SHARES]
     found = (
         measured.where(~base_failed())
         .groupBy("band")
         .agg(F.count("*").alias("n"), *quartiles)
-        .where(F.col("n") >= least)
+        .where(F.col("n") >= max(least, share * measured.count()))
     )
     return found.select(
         "band",
@@ -212,7 +213,7 @@ def apply_fertility_rules(
         | (outside_band("entropy", width, 0.02, noise) < -1)
     )
     return (
-        measured.join(bands, "band", "left")
+        measured.join(F.broadcast(bands), "band", "left")
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False)))
         .drop(*[c for c in bands.columns if c != "band"])

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.text import lower_words, utf8
+from cartwheel.llm.text import hash_sample, lower_words, utf8
 
 #: Words that states emit by name, classes of all other words, and their ending in bytes.
 NAMED, CLASSES, ENDING = 32_000, 1024, 2
@@ -161,7 +161,7 @@ def train(encoded: DataFrame, states: int = 8, turns: int = 3, sample: int = 100
 
     The first model comes from ``sample`` texts drawn by a hash.
     """
-    drawn = encoded.select("row", "symbols").orderBy(F.xxhash64("row")).limit(sample).collect()
+    drawn = hash_sample(encoded.select("row", "symbols"), F.col("row"), sample).collect()
     if not drawn:
         return _model(np.ones(states), np.ones((states, states)), np.zeros((SYMBOLS, states)))
     model = first_model([np.frombuffer(r.symbols, dtype="<u2") for r in drawn], states)
@@ -220,10 +220,13 @@ def score_texts(docs: DataFrame, save: str, states: int = 8, turns: int = 3) ->
     counts = spark.read.parquet(f"{save}/counts")
 
     ending = F.crc32(F.expr(f"substring(word, -{ENDING})")) % CLASSES
-    top = counts.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(NAMED - 1).collect()
-    named = {bytes(r.word): (i + 1, r.n) for i, r in enumerate(top)}
-    whole = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v"), F.max(F.when(F.length("word") == 0, F.col("n"))).alias("ends")).first()
+    ends = F.max(F.when(F.length("word") == 0, F.col("n")))
+    whole = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v"), ends.alias("ends")).first()
     train_tokens, distinct = whole.n or 0, whole.v
+    # A word with this share of all tokens is one of half a million at most.
+    frequent = counts.where((F.length("word") > 0) & (F.col("n") >= 2e-6 * train_tokens))
+    top = frequent.orderBy(F.desc("n"), "word").limit(NAMED - 1).collect()
+    named = {bytes(r.word): (i + 1, r.n) for i, r in enumerate(top)}
     named[END] = (0, whole.ends or 0)
     size, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
     for r in counts.groupBy(ending.alias("k")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():

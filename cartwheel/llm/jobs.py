@@ -17,7 +17,7 @@ from cartwheel.llm.language import fit_words, identify_languages
 from cartwheel.llm.packing import pack_documents, piece_digests
 from cartwheel.llm.search import search
 from cartwheel.llm.simhash import near_duplicates
-from cartwheel.llm.subwords import decode_ids, encode_documents
+from cartwheel.llm.subwords import encode_documents
 from cartwheel.llm.text import tokenizer_path
 from cartwheel.llm.toxicity import fit_severity, grade_toxicity, labelled_sample
 from cartwheel.llm.urls import host_of, judge_urls
@@ -119,13 +119,13 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subword_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and CRC-32 of every document's subword ids, and whether they decode to its text."""
-    model = tokenizer_path("piece_bpe_32k.model")
-    encoded = encode_documents(_table(spark, tables_dir, "documents"), model)
+    docs = _table(spark, tables_dir, "documents")
+    encoded = encode_documents(docs, tokenizer_path("piece_bpe_32k.model"))
     return encoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"),
-        (decode_ids(F.col("token_ids"), model) == F.coalesce("text", F.lit(""))).alias("round_trip"),
+        F.col("exact").alias("round_trip"),
     )
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.text import lower_words, utf8
+from cartwheel.llm.text import hash_sample, lower_words, utf8
 
 #: How many texts' worth the shares one level up count for.
 LEAN = 20.0
@@ -47,12 +47,8 @@ class WordModel:
 
 def fit_words(labelled: DataFrame, most: int = 8000, words: int = 20_000, languages: int = 200) -> WordModel:
     """Count words per language in at most ``most`` rows of ``text`` and ``lang``, drawn by a hash."""
-    drawn = (
-        labelled.where("text IS NOT NULL AND trim(lang) != ''")
-        .select(F.lower(F.trim("lang")).alias("lang"), "text")
-        .orderBy(F.xxhash64("text"))
-        .limit(most)
-    )
+    named = labelled.where("text IS NOT NULL AND trim(lang) != ''")
+    drawn = hash_sample(named.select(F.lower(F.trim("lang")).alias("lang"), "text"), F.col("text"), most)
 
     def count(batches):
         seen: Counter = Counter()

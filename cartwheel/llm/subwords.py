@@ -24,7 +24,7 @@ from cartwheel.llm.text import CACHE_CHARS, CACHE_WORDS
 SPACE = "▁"
 _UNITS = re.compile(" *[^ ]+| +")
 #: Characters of new words that are matched together.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 400_000
 _MEMO = 1 << 21
 #: Stands for a NUL within a word; no character has this number.
 _NUL = 0x110000
@@ -69,6 +69,11 @@ class Pieces:
         self.pair_order = np.array([pairs[k] for k in self.pairs.tolist()])
         self.names = {n: i for n, i in names.items() if len(n) == 1 or self._made(n, i, names)}
         self.longest = max(map(len, self.names))
+        self._ids = np.array(list(self.names.values()), dtype=np.int32)
+        self._sizes = np.array([len(n) for n in self.names], dtype=np.int32)
+        self._letters = np.zeros((len(self.names), self.longest), dtype=np.uint32)
+        for i, n in enumerate(self.names):
+            self._letters[i, : len(n)] = [ord(c) for c in n]
         self._memo = np.full(_MEMO, -1, dtype=np.int64)
         self._known: dict[str, bytes] = {}
 
@@ -92,7 +97,7 @@ class Pieces:
         meet at the border have a merge of their own that comes earlier, merging
         would have taken it.
         """
-        key = before * (self.other + 1) + after
+        key = before.astype(np.int64) * (self.other + 1) + after
         slot = (key * 0x9E3779B1) % _MEMO
         seen = self._memo[slot]
         result = (seen & 1).astype(bool)
@@ -145,16 +150,12 @@ class Pieces:
 
     def _edges(self, codes: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and id of every occurrence of every piece."""
-        names, ids = list(self.names), np.array(list(self.names.values()))
-        sizes = np.array([len(n) for n in names])
-        wanted = np.zeros((len(names), self.longest), dtype=np.uint32)
-        for i, n in enumerate(names):
-            wanted[i, : len(n)] = [ord(c) for c in n]
-        low, high = np.zeros(len(names), dtype=np.int64), np.full(len(names), len(codes))
+        sizes = self._sizes
+        low, high = np.zeros(len(sizes), dtype=np.int64), np.full(len(sizes), len(codes))
         padded = np.concatenate([codes, np.zeros(self.longest, dtype=np.uint32)])
         for depth in range(self.longest):
             live = np.flatnonzero((sizes > depth) & (low < high))
-            letter = wanted[live, depth]
+            letter = self._letters[live, depth]
             ends = []
             for after in (False, True):
                 a, b = low[live], high[live]
@@ -166,10 +167,10 @@ class Pieces:
                 ends.append(a)
             low[live], high[live] = ends
         number = high - low
-        which = np.repeat(np.arange(len(names)), number)
-        offset = np.arange(len(which)) - np.repeat(np.cumsum(number) - number, number)
-        start = suffixes[low[which] + offset]
-        return start, start + sizes[which], ids[which]
+        which = np.repeat(np.arange(len(sizes), dtype=np.int32), number)
+        found = np.arange(len(which)) + np.repeat(low - np.cumsum(number) + number, number)
+        start = suffixes[found].astype(np.int32)
+        return start, start + sizes[which], self._ids[which]
 
     def _paths(self, text: str, codes: np.ndarray, last: np.ndarray, back: np.ndarray) -> list[bytes]:
         """Follow the path of each word from its end; characters without a piece become bytes."""
@@ -257,6 +258,7 @@ def relax(
     order = np.argsort(last_depth, kind="stable")
     bounds = np.searchsorted(last_depth[order], np.arange(1, int(last_depth.max(initial=0)) + 2)).tolist()
     first = depth[start] == 0
+    del last_depth
     for a, b in zip(bounds, bounds[1:]):
         some = order[a:b]
         good = first[some].copy()
@@ -275,19 +277,22 @@ def pieces_of(path: str) -> Pieces:
 
 
 def encode_text(text: Column, model: str) -> Column:
-    """Piece ids of a text column, as little-endian unsigned 32-bit integers.
+    """Piece ids of a text column as a struct.
 
-    NULL and the empty text have no ids.
+    ``token_ids`` are little-endian unsigned 32-bit integers, and ``exact`` says
+    whether they decode to the same text. NULL and the empty text have no ids.
     """
+    kind = pa.struct([("token_ids", pa.binary()), ("exact", pa.bool_())])
 
     def run(texts: pa.Array) -> pa.Array:
-        values = [x or "" for x in texts.to_pylist()]
-        out: list[bytes] = []
-        for lo in range(0, len(values), 2000):
-            out.extend(pieces_of(model).encode(values[lo : lo + 2000]))
-        return pa.array(out, type=pa.binary())
+        pieces = pieces_of(model)
+        out: list[dict] = []
+        for lo in range(0, len(texts), 500):
+            block = [x or "" for x in texts.slice(lo, 500).to_pylist()]
+            out.extend({"token_ids": i, "exact": pieces.decode(i) == x} for i, x in zip(pieces.encode(block), block))
+        return pa.array(out, type=kind)
 
-    return F.arrow_udf(run, "binary").asNondeterministic()(text.cast("string"))
+    return F.arrow_udf(run, "struct<token_ids: binary, exact: boolean>").asNondeterministic()(text.cast("string"))
 
 
 def decode_ids(ids: Column, model: str) -> Column:
@@ -300,8 +305,9 @@ def decode_ids(ids: Column, model: str) -> Column:
 
 
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
-    """``docs`` with the piece ids of ``text`` as ``token_ids``, in place of a column of that name.
+    """``docs`` with ``token_ids`` of ``text`` and ``exact``, in place of columns of these names.
 
     Repeated rows are encoded each; an empty table gives no rows.
     """
-    return docs.withColumn("token_ids", encode_text(F.col("text"), model))
+    others = [c for c in docs.columns if c not in ("token_ids", "exact")]
+    return docs.select("*", encode_text(F.col("text"), model).alias("_e")).select(*others, "_e.token_ids", "_e.exact")

@@ -14,6 +14,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: How byte-level BPE splits a text before merging.
 BYTE_BPE_PATTERN = (
@@ -21,7 +23,7 @@ BYTE_BPE_PATTERN = (
 )
 _TWO_SPACES = re.compile(r"\s\s")
 #: Words remembered by an encoder before it starts afresh, and the longest one kept.
-CACHE_WORDS, CACHE_CHARS = 400_000, 64
+CACHE_WORDS, CACHE_CHARS = 250_000, 64
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -93,3 +95,15 @@ def _letters_to_bytes() -> dict[str, int]:
 def byte_bpe(path: str) -> ByteBpe:
     """The encoder of a vocabulary file, loaded once per Python process."""
     return ByteBpe(path)
+
+
+def hash_sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
+    """At most ``most`` rows, drawn by a hash of ``key``.
+
+    All but about four times as many are left out before the rest are put in
+    order, so each task hands on few rows however many tasks there are.
+    """
+    lot = F.xxhash64(key, F.lit(0))
+    limit = 2**63 * min(1.0, 4 * most / max(rows.count(), 1))
+    near = F.abs(lot.cast("double")) <= limit
+    return rows.where(near).orderBy(lot).limit(most)

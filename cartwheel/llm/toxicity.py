@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.text import utf8
+from cartwheel.llm.text import hash_sample, utf8
 
 GRADES = 3
 #: ASCII characters other than letters part words here, so marks around a word don't hide it.
@@ -44,13 +44,11 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(np.array(self.thresholds) - place, -500, 500)))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 8_000, seed: int = 0) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = 8_000) -> DataFrame:
     """``text`` and ``toxic`` of at most ``most`` labelled documents, drawn by a hash of the id."""
-    drawn = (
-        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-        .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)))
-        .limit(most)
+    named = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    drawn = hash_sample(
+        named.select("doc_id", F.col("toxic").cast("int").alias("toxic")), F.col("doc_id"), most
     )
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
 

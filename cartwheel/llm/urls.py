@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.text import hash_sample
+
 #: Sorts after every key that continues the one before it.
 _AFTER = "\U0010ffff"
 
@@ -72,7 +74,7 @@ class OpenRules:
 
 def _bounds(keys: DataFrame, parts: int, each: int = 40) -> list[str]:
     """``parts`` - 1 keys that split the table evenly, from ``each`` sampled keys a part."""
-    drawn = keys.orderBy(F.xxhash64("id", "key", "path")).limit(parts * each).select("key").collect()
+    drawn = hash_sample(keys.select("id", "key"), F.struct("id", "key"), parts * each).collect()
     ordered = sorted(r.key for r in drawn)
     return [ordered[len(ordered) * i // parts] for i in range(1, parts)] if ordered else []
 
