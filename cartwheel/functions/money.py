@@ -19,5 +19,5 @@ def cents(value: Column, precision: int = 10) -> Column:
 
 
 def line_amount(unit_price: Column, quantity: Column, precision: int = 12) -> Column:
-    """Exact ``unit_price * quantity``; NULL if either side is NULL."""
-    return (unit_price * quantity.cast("decimal(10,0)")).cast(f"decimal({precision},2)")
+    """Exact ``unit_price * quantity``; NULL if either side is NULL or too large."""
+    return (unit_price * quantity.try_cast("decimal(10,0)")).try_cast(f"decimal({precision},2)")

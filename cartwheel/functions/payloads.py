@@ -10,12 +10,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegerType, StringType, StructType
+
+
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _enclosed(text: Column, value: DataType) -> Column:
+    """Parse ``{"v":<text>,"end":1}``: the end is only reached if all of the text is one JSON value."""
+    whole = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
+    return F.from_json(whole, StructType().add("v", value).add("end", IntegerType()), _STRICT)
 
 
 def parse_payload(text: Column, schema: StructType) -> Column:
-    """Parse JSON text into a struct of ``schema``."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    """Parse JSON text into a struct of ``schema``; text that is not wholly valid JSON gives NULL."""
+    parsed = _enclosed(text, schema)
+    return F.when(parsed["end"] == 1, parsed["v"])
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is one valid JSON value; repeated keys are allowed. NULL for NULL."""
+    parsed = _enclosed(text, StringType())
+    whole = (parsed["end"] == 1) & (parsed["v"].isNotNull() | (F.trim(text) == "null"))
+    return F.when(text.isNotNull(), F.coalesce(whole, F.lit(False)))
 
 
 def payload_field(text: Column, schema: StructType, name: str) -> Column:

@@ -18,8 +18,10 @@ from cartwheel.operators import marts, orders, reports, sessions, staging, users
 from cartwheel.plans import nightly, refresh, signups, snapshot, status_job
 from cartwheel.plans.layout import Warehouse
 from cartwheel.runtime import new_run_dir
+from cartwheel.schemas import RAW_TABLES
 from cartwheel.sources import ids, ingest, jdbc
 from cartwheel.sources.raw import read_raw, read_raw_tables
+from cartwheel.sources.store import append_table, table_exists
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 1)
 DEFAULT_RUN_DATE = dt.date(2025, 11, 15)
@@ -263,7 +265,9 @@ def cart_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checkout_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value and line count of every non-empty cart."""
-    return sessions.checkout_summary(sessions.non_empty_carts(_raw(spark, tables_dir, "session_events")))
+    return sessions.checkout_summary(
+        sessions.surviving_cart_lines(sessions.cart_events(_raw(spark, tables_dir, "session_events")))
+    )
 
 
 def abandoned_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,12 +348,19 @@ def jdbc_roundtrip(spark: SparkSession, tables_dir: str, url: str | None = None,
     return jdbc.jdbc_roundtrip(spark, status, url, "ORDER_STATUS_EVENTS", "status_event_id", partitions, driver)
 
 
+def _land_once(spark: SparkSession, tables_dir: str, warehouse: Warehouse, table: str) -> None:
+    """Copy a raw table, all its rows, into a warehouse that lacks it; a later run keeps what jobs appended."""
+    path = warehouse.raw(table)
+    if not table_exists(spark, path):
+        append_table(_raw(spark, tables_dir, table), path, RAW_TABLES[table])
+
+
 def advance_orders(
     spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Ingest the status log into a warehouse, then run the daily status step at ``as_of``."""
+    """Land the status log in a warehouse that has none yet, then run the daily status step at ``as_of``."""
     warehouse = Warehouse(warehouse_dir or new_run_dir(spark, "warehouse"))
-    ingest.raw_ingest(spark, tables_dir, warehouse, ("order_status_events",)).collect()
+    _land_once(spark, tables_dir, warehouse, "order_status_events")
     return status_job.advance_status_log(
         spark, _raw(spark, tables_dir, "shop_orders"), warehouse.raw("order_status_events"), as_of
     )
@@ -358,9 +369,9 @@ def advance_orders(
 def order_status_catchup(
     spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, end_day: dt.date = DEFAULT_CATCHUP_END
 ) -> DataFrame:
-    """Ingest the status log, then run the status step for each midnight from the resume day."""
+    """Land the status log in a warehouse that has none yet, then run the status step for each midnight from the resume day."""
     warehouse = Warehouse(warehouse_dir or new_run_dir(spark, "warehouse"))
-    ingest.raw_ingest(spark, tables_dir, warehouse, ("order_status_events",)).collect()
+    _land_once(spark, tables_dir, warehouse, "order_status_events")
     return status_job.order_status_catchup(
         spark, _raw(spark, tables_dir, "shop_orders"), warehouse.raw("order_status_events"), end_day
     )
@@ -369,9 +380,9 @@ def order_status_catchup(
 def infer_signups(
     spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, lead_minutes: int = 30
 ) -> DataFrame:
-    """Ingest the signup table, then append inferred signups for users without one."""
+    """Land the signup table in a warehouse that has none yet, then append inferred signups for users without one."""
     warehouse = Warehouse(warehouse_dir or new_run_dir(spark, "warehouse"))
-    ingest.raw_ingest(spark, tables_dir, warehouse, ("signup_events",)).collect()
+    _land_once(spark, tables_dir, warehouse, "signup_events")
     return signups.infer_signups(
         spark, _raw(spark, tables_dir, "login_events"), warehouse.raw("signup_events"), lead_minutes
     )

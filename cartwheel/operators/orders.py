@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.money import line_amount
 from cartwheel.functions.timefn import as_timestamp, hours_between, whole_days_between
+from cartwheel.operators.ordered import PART, deal_in_order
 from cartwheel.operators.lifecycle import (
     FINAL_AFTER_DAYS,
     TERMINAL_STATUSES,
@@ -78,86 +79,40 @@ def open_orders(
     )
 
 
-# Orders with more status events than this take the split path of
-# ``previous_events``; any other order is handled by one window task.
-HOT_ORDER_EVENTS = 5_000_000
-
-_EPOCH = "1970-01-01 00:00:00"
-
-
-def _lag_in_order(events: DataFrame, keys: list[str]) -> DataFrame:
-    ordered = Window.partitionBy(*keys).orderBy("timestamp", "status_event_id")
-    return events.withColumn("_prev_status", F.lag("status").over(ordered)).withColumn(
-        "_prev_ts", F.lag("timestamp").over(ordered)
-    )
-
-
-def _split_lag(events: DataFrame) -> DataFrame:
-    """Previous event per order for orders too large for one task.
+def previous_events(events: DataFrame) -> DataFrame:
+    """Add each event's previous status and time within its order (time, then id).
 
-    Events are cut into minute buckets per order; the lag runs within each
-    (order, bucket), and the first event of a bucket takes the last event of
-    the order's previous non-empty bucket from a table with one row per
-    bucket. Buckets follow time, so this is the same order as one window over
-    the whole order.
+    The lag runs within each range of an order's events; the first event of a
+    range takes the last one of the order's range before it. So an order of any
+    size, or any number of events at one time, is spread over tasks.
     """
-    bucket = F.timestamp_diff("MINUTE", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("timestamp"))
-    within = _lag_in_order(events.withColumn("_bucket", bucket), ["order_id", "_bucket"]).withColumn(
-        "_next_ts",
-        F.lead("timestamp").over(
-            Window.partitionBy("order_id", "_bucket").orderBy("timestamp", "status_event_id")
-        ),
-    )
-    by_bucket = Window.partitionBy("order_id").orderBy("_bucket")
-    previous_bucket = (
-        within.where(F.col("_next_ts").isNull())
-        .select("order_id", "_bucket", "status", "timestamp")
-        .select(
-            "order_id",
-            "_bucket",
-            F.lag("status").over(by_bucket).alias("_bucket_prev_status"),
-            F.lag("timestamp").over(by_bucket).alias("_bucket_prev_ts"),
-        )
+    dealt = deal_in_order(events, ["order_id"], [F.col("timestamp"), F.col("status_event_id")])
+    ordered = Window.partitionBy("order_id", PART).orderBy("timestamp", "status_event_id")
+    within = dealt.select(
+        "*",
+        F.lag("status").over(ordered).alias("_prev_status"),
+        F.lag("timestamp").over(ordered).alias("_prev_ts"),
+        F.lead("timestamp").over(ordered).alias("_next_ts"),
     )
-    columns = events.columns + ["_prev_status", "_prev_ts"]
-    firsts = (
-        within.where(F.col("_prev_ts").isNull())
-        .join(previous_bucket, ["order_id", "_bucket"], "left")
-        .withColumn("_prev_status", F.col("_bucket_prev_status"))
-        .withColumn("_prev_ts", F.col("_bucket_prev_ts"))
-        .select(*columns)
+    by_part = Window.partitionBy("order_id").orderBy(PART)
+    before = within.where(F.col("_next_ts").isNull()).select(
+        "order_id",
+        PART,
+        F.lag("status").over(by_part).alias("_part_prev_status"),
+        F.lag("timestamp").over(by_part).alias("_part_prev_ts"),
     )
-    return within.where(F.col("_prev_ts").isNotNull()).select(*columns).unionByName(firsts)
-
-
-def previous_events(events: DataFrame, hot_threshold: int = HOT_ORDER_EVENTS) -> DataFrame:
-    """Add each event's previous status and time within its order (time, then id).
-
-    A window needs all of an order's events in one task, so orders with more
-    than ``hot_threshold`` events are routed to ``_split_lag`` instead. One
-    probe over the order ids (partially aggregated counts, stopping at the
-    first hot order) decides the plan: without hot orders it is a single
-    window, with them the hot set is joined adaptively (broadcast only when
-    its runtime size is small) to split the events between the two paths.
-    """
-    hot = (
-        events.groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("_events"))
-        .where(F.col("_events") > hot_threshold)
-        .select("order_id")
+    first = F.col("_prev_ts").isNull()
+    return within.join(before, ["order_id", PART]).select(
+        *events.columns,
+        F.when(first, F.col("_part_prev_status")).otherwise(F.col("_prev_status")).alias("_prev_status"),
+        F.coalesce("_prev_ts", "_part_prev_ts").alias("_prev_ts"),
     )
-    if hot.isEmpty():
-        return _lag_in_order(events, ["order_id"])
-    ordinary = _lag_in_order(events.join(hot, "order_id", "left_anti"), ["order_id"])
-    heavy = _split_lag(events.join(hot, "order_id", "left_semi"))
-    return ordinary.unionByName(heavy)
 
 
 def status_transitions(
     status: DataFrame,
     orders: DataFrame,
     rules: DataFrame | None = None,
-    hot_threshold: int = HOT_ORDER_EVENTS,
 ) -> DataFrame:
     """Each status change with its previous status and hours taken, checked against the rules.
 
@@ -171,7 +126,7 @@ def status_transitions(
     events = status.where(F.col("order_id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "status_event_id", "order_id", "status", "timestamp"
     )
-    with_prev = previous_events(events, hot_threshold)
+    with_prev = previous_events(events)
     placed_at = orders.select("order_id", F.col("order_date").alias("_order_date"))
     steps = with_prev.join(placed_at, "order_id", "left").select(
         "status_event_id",
@@ -255,8 +210,9 @@ def delivery_tracking(status: DataFrame) -> DataFrame:
 def cancellation_refunds(status: DataFrame, orders: DataFrame) -> DataFrame:
     """Refund rows owed for cancelled orders: the full stored order total,
     stamped at the ``refunded`` event that follows a ``cancelled`` one."""
-    steps = status_transitions(status, orders).where(
-        (F.col("status") == "refunded") & (F.col("previous_status") == "cancelled")
+    events = status.where(F.col("order_id").isNotNull() & F.col("timestamp").isNotNull())
+    steps = previous_events(events.select("status_event_id", "order_id", "status", "timestamp")).where(
+        (F.col("status") == "refunded") & (F.col("_prev_status") == "cancelled")
     )
     totals = orders.select("order_id", F.col("total").alias("refund_amount"))
     return steps.join(totals, "order_id", "left").select(

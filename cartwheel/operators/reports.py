@@ -50,7 +50,7 @@ def approx_daily_active_users(logins: DataFrame, lg_k: int = 14) -> DataFrame:
 
     The HLL sketch keeps exact coupons while a day has few users, so small days
     are counted exactly; at ``lg_k`` 14 the relative standard error on large
-    days is about 0.8%. Sketches are mergeable, so partial aggregation shrinks
+    days is about 0.8%. Sketches skip empty text, so ids are prefixed. Sketches are mergeable, so partial aggregation shrinks
     each day to one sketch per map task, whatever the day's size.
     """
     return (
@@ -59,7 +59,7 @@ def approx_daily_active_users(logins: DataFrame, lg_k: int = 14) -> DataFrame:
         .groupBy("event_date")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("approx_users"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_k)).alias("approx_users"),
         )
     )
 
@@ -68,7 +68,7 @@ def approx_login_summary(logins: DataFrame, lg_k: int = 16) -> DataFrame:
     """Whole-table summary with an HLL estimate of distinct users (about 0.4% error)."""
     return logins.agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_k)).alias("approx_users"),
         F.min(F.to_date("timestamp")).alias("first_date"),
         F.max(F.to_date("timestamp")).alias("last_date"),
     )

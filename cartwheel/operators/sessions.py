@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.money import cents, line_amount
 from cartwheel.functions.payloads import parse_payload
+from cartwheel.operators.ordered import PART, deal_in_order
 from cartwheel.schemas import SESSION_PAYLOAD
-from cartwheel.sources.raw import spread
 
 CART_EVENTS = ("add_to_cart", "remove_from_cart")
 GRAM = 3
@@ -35,7 +35,7 @@ def session_details(session_events: DataFrame) -> DataFrame:
     """
     p = parse_payload(F.col("parameters"), SESSION_PAYLOAD)
     text = ["page_name", "page_url", "referrer_url", "search_query"]
-    return spread(session_events).select(
+    return session_events.select(
         "event_id",
         "timestamp",
         "user_id",
@@ -78,7 +78,7 @@ def search_result_counts(session_events: DataFrame, products: DataFrame) -> Data
     lower-cased query is counted once and joined back to its events. An
     empty query matches every named product; a NULL one gives NULL.
     """
-    searches = spread(session_events.where(F.col("event_type") == "search")).select(
+    searches = session_events.where(F.col("event_type") == "search").select(
         "event_id",
         "session_id",
         parse_payload(F.col("parameters"), SESSION_PAYLOAD).getField("search_query").alias("search_query"),
@@ -133,9 +133,7 @@ def cart_events(session_events: DataFrame) -> DataFrame:
     payload twice.
     """
     p = parse_payload(F.col("parameters"), SESSION_PAYLOAD)
-    return spread(
-        session_events.where(F.col("event_type").isin(*CART_EVENTS) & F.col("session_id").isNotNull())
-    ).select(
+    return session_events.where(F.col("event_type").isin(*CART_EVENTS) & F.col("session_id").isNotNull()).select(
         "session_id",
         "event_id",
         "timestamp",
@@ -148,10 +146,6 @@ def cart_events(session_events: DataFrame) -> DataFrame:
     )
 
 
-# Cart groups (session, product, quantity) with more events than this take the
-# split path of ``surviving_cart_lines``; any other group runs in one task.
-HOT_CART_EVENTS = 5_000_000
-
 _GROUP = ["session_id", "product_id", "quantity"]
 _LINE_COLUMNS = ["session_id", "event_id", "timestamp", "product_id", "product_name", "quantity", "price"]
 
@@ -162,51 +156,31 @@ def _steps(events: DataFrame) -> DataFrame:
     return events.withColumn("_step", step).withColumn("_is_add", is_add.cast("int"))
 
 
-def _survivors_one_window(events: DataFrame) -> DataFrame:
-    ordered = Window.partitionBy(*_GROUP).orderBy(
-        F.col("timestamp").asc_nulls_last(), F.col("event_id").asc()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*_GROUP)
-    with_balance = (
-        _steps(events)
-        .withColumn("_balance", F.sum("_step").over(ordered))
-        .withColumn("_adds_so_far", F.sum("_is_add").over(ordered))
-    )
-    totals = (
-        with_balance.withColumn("_final", F.sum("_step").over(whole))
-        .withColumn("_low", F.min("_balance").over(whole))
-        .withColumn("_adds", F.sum("_is_add").over(whole))
-    )
-    kept = F.col("_final") - F.least(F.lit(0), F.col("_low"))
-    return totals.where((F.col("_is_add") == 1) & (F.col("_adds") - F.col("_adds_so_far") < kept)).select(
-        *_LINE_COLUMNS
-    )
-
+def surviving_cart_lines(events: DataFrame) -> DataFrame:
+    """Lines left in each cart after replaying its adds and removes in order.
 
-def _survivors_split(events: DataFrame) -> DataFrame:
-    """The same closed form for groups too large for one task.
+    A remove deletes the earliest remaining line with the same product and
+    quantity, so lines of different (product, quantity) never interact. Within
+    one such group the cart behaves as a queue: removes pop the oldest add and
+    do nothing when it is empty. Its final length is the running balance with
+    the floor at zero, ``S_n - min(0, min_i S_i)``, and the survivors are the
+    last that many adds.
 
-    Running sums are taken within minute buckets of a group; a table with one
-    row per bucket then gives each bucket the sums of the buckets before it,
-    the group's totals and its lowest running balance (bucket offset plus the
-    bucket's own lowest running sum). Events without a time sort after all
-    others, as in the one-window form.
+    Running sums are taken within ranges of a group's events; a table with one
+    row per range then gives each range the sums of those before it, the group's
+    totals and its lowest running balance. So no group has to fit into one task.
     """
-    minute = F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("timestamp"))
-    bucket = F.coalesce(minute, F.lit(2**62))
-    keys = _GROUP + ["_bucket"]
-    in_bucket = Window.partitionBy(*keys).orderBy(
-        F.col("timestamp").asc_nulls_last(), F.col("event_id").asc()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = [F.col("timestamp").asc_nulls_last(), F.col("event_id").asc()]
+    keys = [*_GROUP, PART]
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = (
-        _steps(events)
-        .withColumn("_bucket", bucket)
-        .withColumn("_s_in", F.sum("_step").over(in_bucket))
-        .withColumn("_a_in", F.sum("_is_add").over(in_bucket))
+        deal_in_order(_steps(events), _GROUP, order)
+        .withColumn("_s_in", F.sum("_step").over(so_far))
+        .withColumn("_a_in", F.sum("_is_add").over(so_far))
     )
-    before = Window.partitionBy(*_GROUP).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*_GROUP).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*_GROUP)
-    buckets = (
+    ranges = (
         within.groupBy(*keys)
         .agg(F.sum("_step").alias("_b_sum"), F.sum("_is_add").alias("_b_adds"), F.min("_s_in").alias("_b_low"))
         .withColumn("_off", F.coalesce(F.sum("_b_sum").over(before), F.lit(0)))
@@ -216,47 +190,9 @@ def _survivors_split(events: DataFrame) -> DataFrame:
         .withColumn("_low", F.min(F.col("_off") + F.col("_b_low")).over(whole))
         .select(*keys, "_off", "_a_off", "_final", "_adds", "_low")
     )
-    joined = within.join(buckets, keys)
     kept = F.col("_final") - F.least(F.lit(0), F.col("_low"))
-    adds_so_far = F.col("_a_off") + F.col("_a_in")
-    return joined.where((F.col("_is_add") == 1) & (F.col("_adds") - adds_so_far < kept)).select(*_LINE_COLUMNS)
-
-
-def surviving_cart_lines(events: DataFrame, hot_threshold: int = HOT_CART_EVENTS) -> DataFrame:
-    """Lines left in each cart after replaying its adds and removes in order.
-
-    A remove deletes the earliest remaining line with the same product and
-    quantity, so lines of different (product, quantity) never interact. Within
-    one such group the cart behaves as a queue: removes pop the oldest add and
-    do nothing when it is empty. Its final length is the running balance with
-    the floor at zero, ``S_n - min(0, min_i S_i)``, and the survivors are the
-    last that many adds. Both come from windows over the group, so no session
-    is ever gathered into memory and no sequential fold is needed.
-
-    A group never holds more events than its session, so one probe counts
-    cart events per session from raw columns (no payload parsing). Only if a
-    session exceeds ``hot_threshold`` are its groups counted, and groups above
-    the threshold go through ``_survivors_split``; all others use one window.
-    """
-    hot_sessions = (
-        events.groupBy("session_id")
-        .agg(F.count(F.lit(1)).alias("_events"))
-        .where(F.col("_events") > hot_threshold)
-        .select("session_id")
-    )
-    if hot_sessions.isEmpty():
-        return _survivors_one_window(events)
-    hot = (
-        events.join(hot_sessions, "session_id", "left_semi")
-        .where(F.col("_valid"))
-        .groupBy(*_GROUP)
-        .agg(F.count(F.lit(1)).alias("_events"))
-        .where(F.col("_events") > hot_threshold)
-        .select(*_GROUP)
-    )
-    ordinary = _survivors_one_window(events.join(hot, _GROUP, "left_anti"))
-    heavy = _survivors_split(events.join(hot, _GROUP, "left_semi"))
-    return ordinary.unionByName(heavy)
+    later = F.col("_adds") - F.col("_a_off") - F.col("_a_in")
+    return within.join(ranges, keys).where((F.col("_is_add") == 1) & (later < kept)).select(*_LINE_COLUMNS)
 
 
 def _carts_from_lines(lines: DataFrame) -> DataFrame:
@@ -288,18 +224,18 @@ def _carts_from_lines(lines: DataFrame) -> DataFrame:
     return ordered.select("session_id", cart.alias("cart"), F.size(cart).cast("int").alias("line_count"))
 
 
-def non_empty_carts(session_events: DataFrame, hot_threshold: int = HOT_CART_EVENTS) -> DataFrame:
+def non_empty_carts(session_events: DataFrame) -> DataFrame:
     """Final carts of the sessions whose cart is not empty (no scan for the others)."""
-    return _carts_from_lines(surviving_cart_lines(cart_events(session_events), hot_threshold))
+    return _carts_from_lines(surviving_cart_lines(cart_events(session_events)))
 
 
-def cart_state(session_events: DataFrame, hot_threshold: int = HOT_CART_EVENTS) -> DataFrame:
+def cart_state(session_events: DataFrame) -> DataFrame:
     """Final cart of every session: its surviving lines in the order they were added.
 
     Sessions without surviving lines get an empty cart; their ids come from a
     column-pruned distinct scan joined to the carts by session id.
     """
-    carts = non_empty_carts(session_events, hot_threshold)
+    carts = non_empty_carts(session_events)
     sessions = session_events.where(F.col("session_id").isNotNull()).select("session_id").distinct()
     empty = F.array().cast(carts.schema["cart"].dataType)
     return sessions.join(carts, "session_id", "left").select(
@@ -309,21 +245,21 @@ def cart_state(session_events: DataFrame, hot_threshold: int = HOT_CART_EVENTS)
     )
 
 
-def checkout_summary(carts: DataFrame) -> DataFrame:
-    """Value and line count of every non-empty cart (lines, not units)."""
-    total = F.aggregate(
-        "cart",
-        F.lit(0).cast("decimal(12,2)"),
-        lambda acc, x: (acc + line_amount(x["price"], x["quantity"])).cast("decimal(12,2)"),
-    )
-    return carts.where(F.col("line_count") > 0).select(
-        "session_id", total.alias("cart_total"), F.col("line_count").alias("items_count")
+def checkout_summary(lines: DataFrame) -> DataFrame:
+    """Value and line count (lines, not units) of every cart with surviving ``lines``.
+
+    A cart with a line whose price or quantity is unknown has no value.
+    """
+    amount = line_amount(F.col("price"), F.col("quantity"))
+    total = F.when(F.count(amount) == F.count("*"), F.sum(amount)).cast("decimal(12,2)")
+    return lines.groupBy("session_id").agg(
+        total.alias("cart_total"), F.count("*").cast("int").alias("items_count")
     )
 
 
 def abandoned_carts(session_events: DataFrame) -> DataFrame:
     """Sessions ending with a non-empty cart and no purchase, with size and value."""
-    summary = checkout_summary(non_empty_carts(session_events))
+    summary = checkout_summary(surviving_cart_lines(cart_events(session_events)))
     per_session = (
         session_events.where(F.col("session_id").isNotNull())
         .groupBy("session_id")
@@ -348,7 +284,7 @@ def abandoned_carts(session_events: DataFrame) -> DataFrame:
 def order_lines(session_events: DataFrame) -> DataFrame:
     """Order lines announced by purchase events, one per element of their contents."""
     p = parse_payload(F.col("parameters"), SESSION_PAYLOAD)
-    purchases = spread(session_events.where(F.col("event_type") == "purchase")).select(
+    purchases = session_events.where(F.col("event_type") == "purchase").select(
         "event_id", p.getField("order_id").alias("order_id"), p.getField("order_contents").alias("_contents")
     )
     # The outer form keeps Spark from inferring a non-empty-list filter, which it

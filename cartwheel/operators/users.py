@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cartwheel.functions.payloads import parse_payload
 from cartwheel.functions.timefn import as_timestamp
 from cartwheel.schemas import LOGIN_PAYLOAD
-from cartwheel.sources.raw import spread
 from cartwheel.sources.store import load_mode
 
 LOGIN_DETAIL_FIELDS = [
@@ -49,7 +48,7 @@ def users_without_signup(logins: DataFrame, signups: DataFrame) -> DataFrame:
 def login_details(logins: DataFrame) -> DataFrame:
     """All nine login payload keys as text columns, values kept as written."""
     payload = parse_payload(F.col("parameters"), LOGIN_PAYLOAD)
-    return spread(logins).select(
+    return logins.select(
         "event_id",
         "user_id",
         "status",
@@ -91,8 +90,14 @@ def infer_signup_rows(logins: DataFrame, signups: DataFrame, lead_minutes: int =
     """Signup rows for users who log in without one, dated before their first login.
 
     Every personal field stays NULL; only the user id and the time are known.
+    Users with a NULL id are one user, who has signed up if such a row is there.
     """
+    personal = [c for c in signups.columns if c not in ("signup_id", "user_id", "timestamp")]
+    inferred = signups.where(F.coalesce("user_id", *[F.col(c).cast("string") for c in personal]).isNull())
+    unnamed = inferred.select(F.lit(True).alias("_unnamed")).limit(1)
     lead = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(lead_minutes))
-    return users_without_signup(logins, signups).select(
+    missing = users_without_signup(logins, signups)
+    missing = missing.join(unnamed, F.col("user_id").isNull(), "left_anti")
+    return missing.select(
         "user_id", (F.col("first_login") - lead).alias("signup_timestamp")
     )

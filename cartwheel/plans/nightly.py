@@ -26,8 +26,28 @@ from cartwheel.plans.refresh import warehouse_refresh
 from cartwheel.plans.signups import infer_signups
 from cartwheel.plans.snapshot import backfill_snapshot
 from cartwheel.plans.status_job import advance_status_log, settle_cancellations
+from cartwheel.schemas import RAW_TABLES, TIME_COLUMNS, key_column
+from cartwheel.sources.ids import append_with_ids
 from cartwheel.sources.ingest import raw_ingest
 from cartwheel.sources.raw import read_raw
+from cartwheel.sources.store import read_table, table_exists
+
+
+#: Raw tables to which the nightly steps add rows of their own.
+APPENDED = ("signup_events", "order_status_events", "refund_return_events")
+
+
+def _appended(spark: SparkSession, landing_dir: str, warehouse: Warehouse, table: str) -> DataFrame:
+    """Rows of a warehouse table that were never landed: those that earlier nights appended.
+
+    They are added again after the landed files are ingested anew, with ids that
+    follow the landed ones.
+    """
+    path, schema = warehouse.raw(table), RAW_TABLES[table]
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    landed = read_raw(spark, landing_dir, table)
+    return read_table(spark, path, schema).exceptAll(landed).checkpoint()
 
 
 def nightly_run(
@@ -50,7 +70,12 @@ def nightly_run(
         value = produced.agg(F.sum(column) if column else F.count(F.lit(1))).first()[0]
         steps.append((name, int(value or 0)))
 
+    earlier = {table: _appended(spark, landing_dir, warehouse, table) for table in APPENDED}
     record("raw_ingest", raw_ingest(spark, landing_dir, warehouse), "rows_loaded")
+    for table, rows in earlier.items():
+        schema = RAW_TABLES[table]
+        key = key_column(table)
+        append_with_ids(spark, rows.drop(key), warehouse.raw(table), schema, order_by=[F.col(TIME_COLUMNS[table])])
     record(
         "infer_signups",
         infer_signups(spark, read_raw(spark, raw_dir, "login_events"), warehouse.raw("signup_events"), lead_minutes),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.payloads import is_json
 from cartwheel.schemas import JSON_COLUMNS, RAW_TABLES, TIME_COLUMNS, key_column
 from cartwheel.sources.raw import read_raw
 from cartwheel.sources.store import replace_table
@@ -39,7 +40,7 @@ def validate(df: DataFrame, table: str) -> DataFrame:
     if json_col:
         reasons.append(
             F.when(
-                F.col(json_col).isNotNull() & F.try_parse_json(F.col(json_col)).isNull(),
+                ~is_json(F.col(json_col)),
                 F.lit(f"invalid json in {json_col}"),
             )
         )

@@ -29,17 +29,3 @@ def read_raw_tables(
 ) -> dict[str, DataFrame]:
     """Scan several raw tables at once; a missing file raises immediately."""
     return {name: read_raw(spark, tables_dir, name) for name in names}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it has fewer partitions than cores.
-
-    A small table stored as one or two row groups is read by one or two
-    tasks; before heavy per-row work such as JSON parsing it is cheaper to
-    shuffle it once across all cores. Large tables already scan as many
-    partitions and pass through untouched. Batch DataFrames only.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -68,9 +68,9 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None) ->
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace exactly the partitions present in ``df``, one file per partition."""
+    """Replace exactly the partitions present in ``df``; large ones are written by several tasks."""
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -95,11 +95,11 @@ def upsert_partitioned(
     overwrite writes the new files to a staging folder and swaps the touched
     partitions in only when the whole job commits, so the old files it reads
     stay in place while any task, or a retry after a lost executor, still
-    needs them. Rows are clustered by partition first, so each partition is
-    written as one file rather than one per task. An empty batch touches no
-    partition and changes nothing.
+    needs them. Rows are clustered by partition first and large partitions are
+    split, so files are few but no task writes a whole large partition. The batch
+    is computed once. An empty batch touches no partition and changes nothing.
     """
-    batch = conform(batch, schema)
+    batch = conform(batch, schema).checkpoint()
     if not table_exists(spark, path):
         _overwrite_partitions(batch, path, partition_col)
         return

@@ -1,7 +1,10 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from cartwheel.operators import orders
+from cartwheel.operators.ordered import deal_in_order
 from cartwheel.schemas import ORDER_STATUS_EVENTS
 from cartwheel.sources.raw import read_raw
 
@@ -113,16 +116,18 @@ def test_return_refunds_list_lines_by_item_id(spark):
     assert [(x.quantity, x.refund_amount) for x in got[0].returned_items] == [(1, Decimal("18.00")), (2, Decimal("39.98"))]
 
 
-def test_split_lag_matches_one_window(spark, sf001, odd_dir):
-    for tables in (sf001, odd_dir):
-        status = read_raw(spark, tables, "order_status_events")
-        placed = read_raw(spark, tables, "shop_orders")
-        plain = orders.status_transitions(status, placed)
-        split = orders.status_transitions(status, placed, hot_threshold=0)
-        assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))
+def test_one_large_order_is_spread_over_tasks(spark):
+    # A made-up order whose events all have one of two times.
+    base = dt.datetime(2025, 10, 1)
+    names = ["processing", "shipped", "delivered"]
+    status = _status(spark, [("o", names[i % 3], base + dt.timedelta(hours=i // 2000)) for i in range(4000)])
+    dealt = deal_in_order(status, ["order_id"], [F.col("timestamp"), F.col("status_event_id")])
+    assert dealt.select("_part").distinct().count() > 3
+    rows = orders.previous_events(status).orderBy("timestamp", "status_event_id").collect()
+    assert [r._prev_status for r in rows] == [None, *[r.status for r in rows[:-1]]]
 
 
-def test_split_lag_crosses_bucket_boundaries(spark):
+def test_previous_status_at_equal_times(spark):
     placed = spark.createDataFrame([("o", dt.datetime(2025, 10, 1), Decimal("1.00"))], ORDERS)
     base = dt.datetime(2025, 10, 1, 0, 0, 30)
     status = _status(
@@ -135,5 +140,5 @@ def test_split_lag_crosses_bucket_boundaries(spark):
             ("o", "final", base + dt.timedelta(days=14)),
         ],
     )
-    got = [(r.previous_status, r.status) for r in orders.status_transitions(status, placed, hot_threshold=0).orderBy("status_event_id").collect()]
+    got = [(r.previous_status, r.status) for r in orders.status_transitions(status, placed).orderBy("status_event_id").collect()]
     assert got == [("new", "placed"), ("placed", "processing"), ("processing", "shipped"), ("shipped", "delivered"), ("delivered", "final")]

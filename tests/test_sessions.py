@@ -4,8 +4,10 @@ from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cartwheel.operators import sessions
+from cartwheel.operators.ordered import deal_in_order
 from cartwheel.sources.raw import read_raw
 
 EVENTS = "event_id long, timestamp timestamp_ntz, user_id string, session_id string, event_type string, parameters string"
@@ -56,7 +58,9 @@ def test_checkout_summary_counts_lines_not_units(spark):
         _event(2, 1, "s1", "add_to_cart", "B", 1, 12.99),
         _event(3, 2, "s2", "add_to_cart", "C", 1, None),
     ]
-    summary = {r.session_id: r for r in sessions.checkout_summary(sessions.cart_state(spark.createDataFrame(rows, EVENTS))).collect()}
+    summary = {r.session_id: r for r in sessions.checkout_summary(
+            sessions.surviving_cart_lines(sessions.cart_events(spark.createDataFrame(rows, EVENTS)))
+        ).collect()}
     assert summary["s1"].items_count == 2 and summary["s1"].cart_total == Decimal("52.97")
     assert summary["s2"].cart_total is None
 
@@ -71,23 +75,26 @@ cart_event = st.tuples(
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(cart_event, min_size=1, max_size=30), st.sampled_from([sessions.HOT_CART_EVENTS, 0]))
-def test_cart_matches_list_replay(spark, drawn, threshold):
+@given(st.lists(cart_event, min_size=1, max_size=30))
+def test_cart_matches_list_replay(spark, drawn):
     rows = [_event(i, minute, s, kind, p, q, 1.0) for i, (s, kind, p, q, minute) in enumerate(drawn)]
     got = {
         r.session_id: [(line.product_id, line.quantity) for line in r.cart]
-        for r in sessions.cart_state(spark.createDataFrame(rows, EVENTS).repartition(3), threshold).collect()
+        for r in sessions.cart_state(spark.createDataFrame(rows, EVENTS).repartition(3)).collect()
     }
     for session in {r[3] for r in rows}:
         assert got[session] == _replay([r for r in rows if r[3] == session]), session
 
 
-def test_split_cart_path_matches_one_window(spark, sf001, odd_dir):
-    for tables in (sf001, odd_dir):
-        events = read_raw(spark, tables, "session_events")
-        plain = sorted(map(repr, sessions.cart_state(events).collect()))
-        split = sorted(map(repr, sessions.cart_state(events, hot_threshold=0).collect()))
-        assert split == plain
+def test_one_large_cart_is_spread_over_tasks(spark):
+    # A made-up cart of one session, product and quantity.
+    rows = [_event(i, i // 50, "s1", "remove_from_cart" if i % 3 == 2 else "add_to_cart", "A", 1, 1.0) for i in range(3000)]
+    events = spark.createDataFrame(rows, EVENTS)
+    lines = sessions._steps(sessions.cart_events(events))
+    dealt = deal_in_order(lines, sessions._GROUP, [F.col("timestamp"), F.col("event_id")])
+    assert dealt.select("_part").distinct().count() > 3
+    cart = sessions.cart_state(events).first()
+    assert [(x.product_id, x.quantity) for x in cart.cart] == _replay(rows)
 
 
 def test_search_counts_match_brute_force(spark):
