@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 BYTE_BPE_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+#: Byte-level BPE keeps more: its entries are small, and words with their marks are many.
+BYTE_BPE_WORDS = 1_000_000
 _TWO_SPACES = re.compile(r"\s\s")
 #: Words remembered by an encoder before it starts afresh, and the longest one kept.
 CACHE_WORDS, CACHE_CHARS = 250_000, 64
@@ -69,7 +71,7 @@ class ByteBpe:
     def _learn(self, part: str) -> bytes:
         ids = self._raw(" " + part, disallowed_special=()).tobytes()
         if len(part) <= CACHE_CHARS:
-            if len(self._known) >= CACHE_WORDS:
+            if len(self._known) >= BYTE_BPE_WORDS:
                 self._known.clear()
             self._known[part] = ids
         return ids
