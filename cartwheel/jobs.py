@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import marts, orders, reports, sessions, staging, users
+from cartwheel.operators import facts, marts, orders, reports, sessions, staging, users
 from cartwheel.plans import nightly, refresh, signups, snapshot, status_job
 from cartwheel.plans.layout import Warehouse
 from cartwheel.runtime import new_run_dir
@@ -407,3 +407,63 @@ def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day sessions and how many reached view, cart, checkout and purchase."""
     return reports.session_funnel(_raw(spark, tables_dir, "session_events"))
+
+
+# Facts and analyses ------------------------------------------------------------
+
+
+def order_facts(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each order with its lines, status, delivery times, refunds and place in the customer's history."""
+    return facts.order_facts(
+        _raw(spark, tables_dir, "shop_orders"),
+        _raw(spark, tables_dir, "order_items"),
+        _raw(spark, tables_dir, "order_status_events"),
+        _raw(spark, tables_dir, "refund_return_events"),
+        as_of,
+    )
+
+
+def session_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each session's login, device and country with what the visitor did and spent."""
+    return facts.session_facts(
+        _raw(spark, tables_dir, "login_events"),
+        _raw(spark, tables_dir, "session_events"),
+        _raw(spark, tables_dir, "shop_orders"),
+    )
+
+
+def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, carts, orders, sales, returns and rating of each product."""
+    return facts.product_performance(
+        _raw(spark, tables_dir, "products"),
+        _raw(spark, tables_dir, "session_events"),
+        _raw(spark, tables_dir, "order_items"),
+        _raw(spark, tables_dir, "refund_return_events"),
+    )
+
+
+def signup_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each weekly signup cohort that logs in during every following week."""
+    return facts.signup_retention(_raw(spark, tables_dir, "signup_events"), _raw(spark, tables_dir, "login_events"))
+
+
+def product_price_history(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.date = DEFAULT_BACKFILL_START,
+    end: dt.date = DEFAULT_BACKFILL_END,
+) -> DataFrame:
+    """Periods during which each product stood at each price, from ``start`` to ``end``."""
+    daily = marts.dim_product_range(
+        _raw(spark, tables_dir, "products"),
+        _raw(spark, tables_dir, "order_items"),
+        _raw(spark, tables_dir, "shop_orders"),
+        start,
+        end,
+    )
+    return facts.product_price_history(daily)
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of products found in one order, with its count and lift."""
+    return facts.bought_together(_raw(spark, tables_dir, "order_items"))
