@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import facts, marts, orders, reports, sessions, staging, users
-from cartwheel.plans import nightly, refresh, signups, snapshot, status_job
+from cartwheel.plans import cleaning, nightly, refresh, signups, snapshot, status_job
 from cartwheel.plans.layout import Warehouse
 from cartwheel.runtime import new_run_dir
 from cartwheel.schemas import RAW_TABLES
@@ -409,6 +409,26 @@ def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.session_funnel(_raw(spark, tables_dir, "session_events"))
 
 
+# Cleaning ----------------------------------------------------------------------
+
+
+def clean_session_events(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The clickstream without repeated events; the surplus copies go to quarantine."""
+    warehouse = Warehouse(warehouse_dir or new_run_dir(spark, "warehouse"))
+    return cleaning.clean_session_events(
+        spark,
+        _raw(spark, tables_dir, "session_events"),
+        warehouse.mart("clean_session_events"),
+        warehouse.quarantine("session_event_copies"),
+    )
+
+
+def broken_links(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Linked, NULL and orphan rows of each link between the raw tables; orphans go to quarantine."""
+    warehouse = Warehouse(warehouse_dir or new_run_dir(spark, "warehouse"))
+    return cleaning.broken_links(spark, read_raw_tables(spark, tables_dir), warehouse.quarantine("broken_links"))
+
+
 # Facts and analyses ------------------------------------------------------------
 
 
