@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import facts, marts, orders, reports, sessions, staging, users
-from cartwheel.plans import cleaning, nightly, refresh, signups, snapshot, status_job
+from cartwheel.plans import cleaning, nightly, refresh, signups, snapshot, staging_layer as layer, status_job
 from cartwheel.plans.layout import Warehouse
 from cartwheel.runtime import new_run_dir
 from cartwheel.schemas import RAW_TABLES
@@ -303,6 +303,12 @@ def warehouse_refresh(
     return refresh.warehouse_refresh(spark, tables_dir, warehouse, as_of, run_date)
 
 
+def staging_layer(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Publish the staging models as lasting views and list what a new session finds in their schema."""
+    layer.publish_staging_layer(spark, tables_dir, as_of)
+    return layer.describe_layer(spark.newSession())
+
+
 def dim_product_backfill(
     spark: SparkSession,
     tables_dir: str,

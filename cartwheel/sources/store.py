@@ -1,4 +1,4 @@
-"""Table storage: typed appends, full replacement, keyed upserts, views.
+"""Table storage: typed appends, full and versioned replacement, keyed upserts.
 
 Tables are plain Parquet folders. A keyed upsert rewrites only the partitions
 its batch touches, through dynamic partition overwrite, so a day's snapshot can
@@ -7,6 +7,8 @@ be replaced without rewriting the history around it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -114,10 +116,35 @@ def upsert_partitioned(
     _overwrite_partitions(kept.unionByName(batch), path, partition_col)
 
 
-def publish_view(df: DataFrame, name: str) -> str:
-    """Register a lazy model as a session view named ``name``; nothing is materialised."""
-    df.createOrReplaceTempView(name)
-    return name
+def _complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the versions below ``path`` whose write has finished, oldest first."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, "v*/_SUCCESS"))
+    return sorted(status.getPath().getParent().getName() for status in done or [])
+
+
+def publish_version(spark: SparkSession, df: DataFrame, path: str) -> str:
+    """Replace a table by writing a new version of it beside the old ones; returns its folder.
+
+    Spark marks a folder with ``_SUCCESS`` once all of its files are in place, and
+    readers take the newest marked version. So they find a whole version at any
+    time, and one whose write broke off is never read. Old versions stay for
+    readers that still use them; a retention job may delete them.
+    """
+    versions = _complete_versions(spark, path)
+    number = int(versions[-1][1:].split("-")[0]) + 1 if versions else 1
+    folder = f"{path.rstrip('/')}/v{number:010d}-{uuid.uuid4().hex}"
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+    return folder
+
+
+def read_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest whole version of a table written by ``publish_version``."""
+    versions = _complete_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no complete version of a table at {path}")
+    return read_table(spark, f"{path.rstrip('/')}/{versions[-1]}", schema)
 
 
 def upsert_bucketed(
