@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -147,26 +147,38 @@ def read_version(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return read_table(spark, f"{path.rstrip('/')}/{versions[-1]}", schema)
 
 
-def upsert_bucketed(
-    spark: SparkSession,
-    batch: DataFrame,
-    path: str,
-    keys: list[str],
-    schema: StructType,
-    buckets: int = 64,
-) -> None:
-    """Keyed upsert into a table spread over ``buckets`` hash partitions of its key.
+def _change_schema(schema: StructType) -> StructType:
+    return StructType(schema.fields + [StructField("batch", LongType())])
+
 
-    For tables without a natural partition (current status per order, cart
-    per session) the hash bucket plays that role, so an upsert rewrites only
-    the buckets its batch touches.
+def write_changes(batch: DataFrame, batch_id: int, path: str, schema: StructType) -> None:
+    """Keep the changed rows of one micro-batch in a folder of its own.
+
+    Nothing written earlier is touched, so a batch costs what it changes, however
+    large the table is. A replayed batch replaces its own folder.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    bucketed_schema = StructType(schema.fields + [StructField("bucket", IntegerType())])
-    upsert_partitioned(spark, conform(batch, schema).withColumn("bucket", bucket), path, keys, "bucket", bucketed_schema)
+    replace_table(conform(batch, schema), f"{path.rstrip('/')}/changes/batch={batch_id}")
+
+
+def _newest_changes(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
+    """The last written row of each key, with its ``batch``."""
+    base, changes, full = f"{path.rstrip('/')}/base", f"{path.rstrip('/')}/changes", _change_schema(schema)
+    rows = read_table(spark, changes, full) if table_exists(spark, changes) else spark.createDataFrame([], full)
+    if table_exists(spark, base):
+        merged = read_version(spark, base, full)
+        rows = merged.unionByName(rows.where(F.col("batch") > F.coalesce(merged.agg(F.max("batch")).scalar(), F.lit(-1))))
+    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
+    return rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+
 
+def read_changes(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> DataFrame:
+    """The current rows of a table kept by ``write_changes``: the newest of each key."""
+    return _newest_changes(spark, path, keys, schema).select(*schema.fieldNames())
 
-def read_bucketed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table written by ``upsert_bucketed`` without its bucket column."""
-    bucketed_schema = StructType(schema.fields + [StructField("bucket", IntegerType())])
-    return read_table(spark, path, bucketed_schema).select(*schema.fieldNames())
+
+def compact_changes(spark: SparkSession, path: str, keys: list[str], schema: StructType) -> None:
+    """Merge all batches so far into one base, after which readers skip their folders.
+
+    Run it from time to time, so that reads stay fast. It may run beside the stream.
+    """
+    publish_version(spark, _newest_changes(spark, path, keys, schema), f"{path.rstrip('/')}/base")

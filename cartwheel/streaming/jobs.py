@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     ArrayType,
     DateType,
@@ -21,18 +19,11 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from cartwheel.functions.money import cents
-from cartwheel.functions.payloads import parse_payload
+from cartwheel.operators.sessions import CART_EVENTS, cart_state
 from cartwheel.operators.staging import stg_login_events
-from cartwheel.schemas import SESSION_PAYLOAD
-from cartwheel.sources.store import read_bucketed, read_table, upsert_bucketed, upsert_partitioned
-from cartwheel.streaming import cart_replay
+from cartwheel.sources.store import read_changes, write_changes
 from cartwheel.streaming.common import run
 
-# The per-session replay runs in Python workers; shipping its small module by
-# value means executors need nothing but PySpark and pandas installed.
-cloudpickle.register_pickle_by_value(cart_replay)
-
 # Login staging -------------------------------------------------------------------
 
 
@@ -80,9 +71,8 @@ def stream_daily_logins(logins: DataFrame, sink: str, checkpoint: str, continuou
 
     The state store keeps a running count per (day, user) with no watermark,
     so no late row is ever dropped. Each micro-batch upserts the changed
-    (day, user) counts into a table partitioned by day, rewriting only the
-    days it touched; the counts are absolute, so a replayed batch writes the
-    same values again.
+    (day, user) counts; they are absolute, so a replayed batch writes the same
+    values again.
     """
     pairs = (
         logins.select(F.to_date("timestamp").alias("event_date"), "user_id")
@@ -92,7 +82,7 @@ def stream_daily_logins(logins: DataFrame, sink: str, checkpoint: str, continuou
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitioned(batch.sparkSession, batch, sink, ["event_date", "user_id"], "event_date", DAY_USER)
+        write_changes(batch, batch_id, sink, DAY_USER)
 
     return run(pairs.writeStream.outputMode("update").foreachBatch(publish), checkpoint, continuous)
 
@@ -100,7 +90,7 @@ def stream_daily_logins(logins: DataFrame, sink: str, checkpoint: str, continuou
 def read_daily_logins(spark: SparkSession, sink: str) -> DataFrame:
     """The per-day summary from the (day, user) table."""
     return (
-        read_table(spark, sink, DAY_USER)
+        read_changes(spark, sink, ["event_date", "user_id"], DAY_USER)
         .groupBy("event_date")
         .agg(F.sum("attempts").cast("long").alias("events"), F.count("user_id").alias("unique_users"))
     )
@@ -123,8 +113,8 @@ def stream_latest_status(status: DataFrame, sink: str, checkpoint: str, continuo
 
     The state store holds one best event per order (latest time, then highest
     id; a NULL time only if nothing else exists), so an event that arrives
-    after a later-dated one does not replace it. Changed orders are upserted
-    into a current-status table bucketed by order id.
+    after a later-dated one does not replace it. Changed orders are upserted by
+    order id.
     """
     rank = F.struct(F.col("timestamp").isNotNull(), F.col("timestamp"), F.col("status_event_id"))
     best = (
@@ -135,13 +125,13 @@ def stream_latest_status(status: DataFrame, sink: str, checkpoint: str, continuo
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_bucketed(batch.sparkSession, batch, sink, ["order_id"], CURRENT_STATUS)
+        write_changes(batch, batch_id, sink, CURRENT_STATUS)
 
     return run(best.writeStream.outputMode("update").foreachBatch(publish), checkpoint, continuous)
 
 
 def read_latest_status(spark: SparkSession, sink: str) -> DataFrame:
-    return read_bucketed(spark, sink, CURRENT_STATUS)
+    return read_changes(spark, sink, ["order_id"], CURRENT_STATUS)
 
 
 # Users without signup --------------------------------------------------------------
@@ -185,14 +175,14 @@ def stream_users_without_signup(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_bucketed(batch.sparkSession, batch, sink, ["user_id"], USER_SIGNUP_STATE)
+        write_changes(batch, batch_id, sink, USER_SIGNUP_STATE)
 
     return run(per_user.writeStream.outputMode("update").foreachBatch(publish), checkpoint, continuous)
 
 
 def read_users_without_signup(spark: SparkSession, sink: str) -> DataFrame:
     return (
-        read_bucketed(spark, sink, USER_SIGNUP_STATE)
+        read_changes(spark, sink, ["user_id"], USER_SIGNUP_STATE)
         .where((F.col("logins") > 0) & (F.col("signups") == 0))
         .select("user_id", "first_login")
     )
@@ -215,42 +205,31 @@ CART = StructType(
         StructField("line_count", IntegerType()),
     ]
 )
-_CART_STATE = StructType([StructField("events", StringType())])
 
 
 def stream_cart_state(session_events: DataFrame, sink: str, checkpoint: str, continuous: bool = False) -> StreamingQuery:
     """Maintain each session's cart as events stream in, in event-time order.
 
-    Keyed state per session holds only that session's cart events, so a late
-    event is placed into the replay wherever its time puts it and the cart is
-    recomputed from the full, re-sorted event list. Every session gets a row,
+    The state store keeps each session's cart events. Sessions that a micro-batch
+    touches are replayed from all of theirs by the batch operator ``cart_state``,
+    so a late event takes effect where its time puts it. Every session gets a row,
     empty carts included. Changed carts are upserted by session id.
     """
-    p = parse_payload(F.col("parameters"), SESSION_PAYLOAD)
-    events = session_events.where(F.col("session_id").isNotNull()).select(
-        "session_id",
-        "event_id",
-        "timestamp",
-        (F.col("event_type") == "add_to_cart").alias("is_add"),
-        p.getField("product_id").alias("product_id"),
-        p.getField("product_name").alias("product_name"),
-        p.getField("quantity").alias("quantity"),
-        cents(p.getField("product_price")).alias("price"),
-        (
-            F.col("event_type").isin("add_to_cart", "remove_from_cart")
-            & p.getField("product_id").isNotNull()
-            & p.getField("quantity").isNotNull()
-        ).alias("is_cart"),
+    event = F.when(
+        F.col("event_type").isin(*CART_EVENTS), F.struct("event_id", "timestamp", "event_type", "parameters")
     )
-    carts = events.groupBy("session_id").applyInPandasWithState(
-        cart_replay.update_cart, CART, _CART_STATE, "Update", GroupStateTimeout.NoTimeout
+    kept = (
+        session_events.where(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(F.collect_list(event).alias("_events"))
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        upsert_bucketed(batch.sparkSession, batch, sink, ["session_id"], CART)
+        touched = batch.select("session_id", F.explode_outer("_events").alias("_event"))
+        write_changes(cart_state(touched.select("session_id", "_event.*").checkpoint()), batch_id, sink, CART)
 
-    return run(carts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, continuous)
+    return run(kept.writeStream.outputMode("update").foreachBatch(publish), checkpoint, continuous)
 
 
 def read_cart_state(spark: SparkSession, sink: str) -> DataFrame:
-    return read_bucketed(spark, sink, CART)
+    return read_changes(spark, sink, ["session_id"], CART)

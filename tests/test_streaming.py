@@ -5,6 +5,7 @@ import json
 import os
 
 from cartwheel.schemas import LOGIN_EVENTS, ORDER_STATUS_EVENTS, SESSION_EVENTS, SIGNUP_EVENTS
+from cartwheel.sources.store import compact_changes, write_changes
 from cartwheel.streaming import jobs as streams
 from cartwheel.streaming.common import raw_stream
 
@@ -68,3 +69,30 @@ def test_cart_stream_replays_a_late_remove_in_time_order(spark, scratch):
     streams.stream_cart_state(raw_stream(spark, landing, "session_events"), sink, ckpt)
     cart = streams.read_cart_state(spark, sink).first()
     assert [line.product_id for line in cart.cart] == ["A", "B"] and cart.line_count == 2
+
+
+def _files(folder):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(folder) for f in names}
+
+
+def test_a_small_batch_leaves_old_files_in_place_and_a_replay_changes_nothing(spark, scratch):
+    schema = streams.CURRENT_STATUS
+    first = spark.createDataFrame([(f"o{i}", "placed", T0, i) for i in range(50)], schema)
+    second = spark.createDataFrame([("o1", "shipped", T0, 100), (None, "placed", T0, 101)], schema)
+
+    def statuses():
+        return sorted((r.order_id or "", r.status) for r in streams.read_latest_status(spark, scratch).collect())
+
+    assert statuses() == []
+    write_changes(first, 0, scratch, schema)
+    old = _files(scratch)
+    write_changes(second, 1, scratch, schema)
+    assert old.items() <= _files(scratch).items()
+    current = statuses()
+    assert len(current) == 51 and ("o1", "shipped") in current
+    write_changes(second, 1, scratch, schema)
+    assert statuses() == current
+    compact_changes(spark, scratch, ["order_id"], schema)
+    assert statuses() == current
+    write_changes(spark.createDataFrame([("o2", "final", T0, 102)], schema), 2, scratch, schema)
+    assert ("o2", "final") in statuses() and len(statuses()) == 51
