@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cartwheel.operators import orders
 from cartwheel.operators.ordered import deal_in_order
 from cartwheel.schemas import ORDER_STATUS_EVENTS
-from cartwheel.sources.raw import read_raw
 
 AS_OF = dt.datetime(2025, 10, 10, 12)
 ORDERS = "order_id string, order_date timestamp_ntz, total decimal(10,2)"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import sessions
 from cartwheel.operators.ordered import deal_in_order
-from cartwheel.sources.raw import read_raw
 
 EVENTS = "event_id long, timestamp timestamp_ntz, user_id string, session_id string, event_type string, parameters string"
 T0 = dt.datetime(2025, 10, 1, 12)
