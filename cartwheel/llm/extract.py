@@ -29,7 +29,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_PARTS = re.compile(r"[a-z]+")
+_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that hold no main text.
 ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
 #: Words in a class, id or role that mark menus, notices, adverts and reader comments.
@@ -45,9 +45,13 @@ INLINE = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = {"article", "main"}
+#: Elements that pages without those hold their main text in.
+BOXES = {"div", "section", "td"}
 
 #: (is a tag, name) to score. Words are named by what holds them.
 Weights = dict[tuple[bool, str], float]
+#: No tag counts against more words than this: main texts have links and lists too.
+LEAST = -4.0
 #: Without labelled pages: words outside links count for main text.
 DEFAULT: Weights = {(False, "text"): 1.0, (False, "link"): 0.1}
 
@@ -55,50 +59,83 @@ DEFAULT: Weights = {(False, "text"): 1.0, (False, "link"): 0.1}
 class Token:
     """A tag or a run of text, with what holds it."""
 
-    __slots__ = ("aside", "main", "name", "tag", "text", "words")
+    __slots__ = ("aside", "box", "main", "name", "tag", "text", "words")
 
-    def __init__(self, tag: bool, name: str, text: str, aside: bool, main: int) -> None:
-        self.tag, self.name, self.text, self.aside, self.main = tag, name, text, aside, main
+    def __init__(self, tag: bool, name: str, text: str, aside: bool, main: int, box: int) -> None:
+        self.tag, self.name, self.text, self.aside, self.main, self.box = tag, name, text, aside, main, box
         self.words = 1 if tag else len(text.split())
 
 
-def tokens(page: str) -> Iterator[Token]:
+def _is_aside(name: str, attributes: str) -> bool:
+    """Whether an element's class, id or role marks it as no main text.
+
+    Articles carry their topics as classes (``tag-search``), so only whole names count there.
+    """
+    for found in _NAMES.findall(attributes):
+        names = "".join(found)
+        for part in names.split() if name in MAIN else _PARTS.findall(names):
+            if part.lower() in ASIDE_NAMES and part.lower() != name:
+                return True
+    return False
+
+
+def tokens(page: str, around: list[int] | None = None) -> Iterator[Token]:
     """Tags and decoded texts of a page in order; comments, scripts and styles are left out.
 
     An end tag closes everything opened since its start tag, and one without a
-    start tag closes nothing, so unclosed elements do no harm.
+    start tag closes nothing, so unclosed elements do no harm. Boxes are numbered
+    from 1 in page order, and ``around`` takes the number of the box around each.
     """
-    held: list[tuple[str, bool, int]] = []
+    around = [] if around is None else around
+    around.append(0)
+    held: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
     mains = at = 0
 
     def text(part: str) -> Iterator[Token]:
         if part and not part.isspace():
-            aside, main = (held[-1][1], held[-1][2]) if held else (False, 0)
             link = any(h[0] == "a" for h in held[-4:])
-            yield Token(False, "link" if link else "text", html.unescape(part), aside, main)
+            yield Token(False, "link" if link else "text", html.unescape(part), *held[-1][1:])
 
     for found in _MARKUP.finditer(page):
         yield from text(page[at : found.start()])
         at = found.end()
         if not found[3]:
             continue
-        name, (aside, main) = found[3].lower(), (held[-1][1], held[-1][2]) if held else (False, 0)
+        name, (_, aside, main, box) = found[3].lower(), held[-1]
         if found[2]:
-            opened = next((i for i in range(len(held) - 1, -1, -1) if held[i][0] == name), None)
+            opened = next((i for i in range(len(held) - 1, 0, -1) if held[i][0] == name), None)
             if opened is not None:
                 del held[opened:]
         elif name not in VOID and name not in ("p", "b", "i", "li"):
-            names = {w for n in _NAMES.findall(found[4]) for w in _PARTS.findall("".join(n).lower())} if found[4] else set()
-            if name in MAIN and not main and not aside:
+            marked = bool(found[4]) and _is_aside(name, found[4])
+            if name in MAIN and not main and not aside and not marked:
                 mains += 1
                 main = mains
-            aside = aside or name in ASIDE or (name == "header" and not main) or not ASIDE_NAMES.isdisjoint(names - {name})
+            aside = aside or name in ASIDE or (name == "header" and not main) or marked
+            if name in BOXES:
+                around.append(box)
+                box = len(around) - 1
             if name not in ("html", "body"):
-                held.append((name, aside, main))
-        yield Token(True, name, "", aside, main)
+                held.append((name, aside, main, box))
+        yield Token(True, name, "", aside, main, box)
     yield from text(page[at:])
 
 
+def _common_box(boxes: set[int], around: list[int]) -> set[int]:
+    """The smallest box that holds all of ``boxes``, and all boxes in it; none if only the page does."""
+    boxes = set(boxes)
+    while len(boxes) > 1:
+        inner = max(boxes)
+        boxes.remove(inner)
+        boxes.add(around[inner])
+    outer = boxes.pop() if boxes else 0
+    found = {outer} if outer else set()
+    for box in range(outer + 1, len(around) if outer else 0):
+        if around[box] in found:
+            found.add(box)
+    return found
+
+
 def best_stretch(scores: list[float]) -> tuple[int, int]:
     """Start and end of the contiguous stretch with the largest sum; (0, 0) if none is above zero."""
     best, found, total, start = 0.0, (0, 0), 0.0, 0
@@ -115,15 +152,20 @@ def main_text(page: str, weights: Weights) -> str:
     """Blocks of a page's main text, joined by empty lines.
 
     The best stretch decides where the main text is. If it lies in an
-    ``article`` or ``main`` element, the whole element is taken, so its first
-    and last lines are not lost. Menus, notices and comments within are left out.
+    ``article`` or ``main`` element, or else in a box, the whole element is taken,
+    so its first and last lines are not lost. Menus, notices and comments within
+    are left out.
     """
-    parts = list(tokens(page))
+    around: list[int] = []
+    parts = list(tokens(page, around))
     scores = [0.0 if t.aside else weights.get((t.tag, t.name), -0.5 if t.tag else 0.1) * t.words for t in parts]
     start, end = best_stretch(scores)
-    mains = {t.main for t in parts[start:end] if not t.tag and not t.aside}
+    best = [t for t in parts[start:end] if not t.tag and not t.aside]
+    mains = {t.main for t in best}
     if len(mains) == 1 and (main := mains.pop()):
         inside = [t for t in parts if t.main == main]
+    elif boxes := _common_box({t.box for t in best}, around):
+        inside = [t for t in parts if t.box in boxes]
     else:
         inside = parts[start:end]
     blocks, line = [], []
@@ -172,7 +214,7 @@ def fit_weights(pages: DataFrame, most: int = 2000) -> Weights:
     weights: Weights = {}
     for r in counts:
         odds = log((r.inside + 1) / (inside + 1)) - log((r.n - r.inside + 1) / (everywhere - inside + 1))
-        weights[r.tag, r.name] = min(odds, -0.01) if r.tag else max(odds, 0.01)
+        weights[r.tag, r.name] = max(min(odds, -0.01), LEAST) if r.tag else max(odds, 0.01)
     return weights
 
 

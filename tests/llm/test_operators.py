@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
-from cartwheel.llm.extract import DEFAULT, best_stretch, extract_main_text
+from cartwheel.llm.extract import DEFAULT, best_stretch, extract_main_text, main_text
 from cartwheel.llm.fertility import apply_fertility_rules, repeated_words
 from cartwheel.llm.hmm import score_texts
 from cartwheel.llm.language import fit_words, identify_languages
@@ -221,6 +221,20 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert got == {1: "A & B\n\nFirst line and more\n\nSecond é\n\nLast", 2: "", 3: "just words"}
 
 
+def test_main_text_of_pages_without_an_article():
+    # Made-up pages whose main text stands in plain boxes.
+    weights = DEFAULT | {(True, "div"): -4.0, (True, "li"): -4.0, (True, "a"): -4.0}
+    long = "The river rose for three days before anyone thought to move the cattle."
+    page = (
+        f"<body class=login><div id=top>Site</div><div><div id=content><h1>Flood</h1><p>{long} <a href=x>More</a></p><ul><li>One</li>"
+        f"<li>Two</li></ul><p>Over.</div><div class=userComments>{long}</div><div id=sidebar><a href=y>Popular</a></div></div>"
+    )
+    assert main_text(page, weights) == f"Flood\n\n{long} More\n\nOne\n\nTwo\n\nOver."
+    post = f"<article class='post tag-search'><p>{long}</article><article class=comment><p>{long} {long}</article>"
+    assert main_text(post, weights) == long
+    assert main_text("<div>" * 3000 + "deep" + "</p>" * 3000, weights) == "deep"
+
+
 def test_best_stretch_is_the_largest_sum():
     rng = np.random.default_rng(6)
     for _ in range(200):
