@@ -28,7 +28,7 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that hold no main text.
 ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
@@ -47,6 +47,12 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 MAIN = {"article", "main"}
 #: Elements that pages without those hold their main text in.
 BOXES = {"div", "section", "td"}
+#: Their ids are link targets made from their titles (``related-work``).
+TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
+
+#: How surely a token is no main text: free text, an article in a box with a listed name,
+#: a box with a listed word in its name, one with a listed name, and an element of ASIDE.
+FREE, HELD, WORD, NAMED, ELEMENT = range(5)
 
 #: (is a tag, name) to score. Words are named by what holds them.
 Weights = dict[tuple[bool, str], float]
@@ -61,22 +67,29 @@ class Token:
 
     __slots__ = ("aside", "box", "main", "name", "tag", "text", "words")
 
-    def __init__(self, tag: bool, name: str, text: str, aside: bool, main: int, box: int) -> None:
+    def __init__(self, tag: bool, name: str, text: str, aside: int, main: int, box: int) -> None:
         self.tag, self.name, self.text, self.aside, self.main, self.box = tag, name, text, aside, main, box
         self.words = 1 if tag else len(text.split())
 
 
-def _is_aside(name: str, attributes: str) -> bool:
-    """Whether an element's class, id or role marks it as no main text.
+def _named_aside(name: str, attributes: str, inside: bool) -> int:
+    """How surely an element's class, id or role marks it as no main text: FREE, WORD or NAMED.
 
-    Articles carry their topics as classes (``tag-search``), so only whole names count there.
+    Articles carry their topics as classes (``tag-search``), so only whole names count
+    for them and ``inside`` them. There, only the id of a ``div`` is more than a link target.
     """
-    for found in _NAMES.findall(attributes):
-        names = "".join(found)
-        for part in names.split() if name in MAIN else _PARTS.findall(names):
-            if part.lower() in ASIDE_NAMES and part.lower() != name:
-                return True
-    return False
+    mark = FREE
+    for kind, *values in _NAMES.findall(attributes):
+        names, is_id = "".join(values), kind.lower() == "id"
+        if is_id and (name in TITLED - {"section"} or (inside and name != "div")):
+            continue
+        if any(x.lower() in ASIDE_NAMES and x.lower() != name for x in names.split()):
+            return NAMED
+        if name in MAIN or inside or (is_id and name in TITLED):
+            continue
+        if any(x.lower() in ASIDE_NAMES and x.lower() != name for x in _PARTS.findall(names)):
+            mark = WORD
+    return mark
 
 
 def tokens(page: str, around: list[int] | None = None) -> Iterator[Token]:
@@ -85,10 +98,12 @@ def tokens(page: str, around: list[int] | None = None) -> Iterator[Token]:
     An end tag closes everything opened since its start tag, and one without a
     start tag closes nothing, so unclosed elements do no harm. Boxes are numbered
     from 1 in page order, and ``around`` takes the number of the box around each.
+
+    A name such as ``has-sidebar`` on a box does not speak for an article in it.
     """
     around = [] if around is None else around
     around.append(0)
-    held: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
+    held: list[tuple[str, int, int, int]] = [("", FREE, 0, 0)]
     mains = at = 0
 
     def text(part: str) -> Iterator[Token]:
@@ -107,11 +122,12 @@ def tokens(page: str, around: list[int] | None = None) -> Iterator[Token]:
             if opened is not None:
                 del held[opened:]
         elif name not in VOID and name not in ("p", "b", "i", "li"):
-            marked = bool(found[4]) and _is_aside(name, found[4])
-            if name in MAIN and not main and not aside and not marked:
+            mark = _named_aside(name, found[4], main > 0) if found[4] else FREE
+            if name in MAIN and not main and aside < ELEMENT and not mark:
                 mains += 1
                 main = mains
-            aside = aside or name in ASIDE or (name == "header" and not main) or marked
+                aside = HELD if aside == NAMED and name == "article" else FREE
+            aside = max(aside, ELEMENT if name in ASIDE or (name == "header" and not main) else mark)
             if name in BOXES:
                 around.append(box)
                 box = len(around) - 1
@@ -154,13 +170,16 @@ def main_text(page: str, weights: Weights) -> str:
     The best stretch decides where the main text is. If it lies in an
     ``article`` or ``main`` element, or else in a box, the whole element is taken,
     so its first and last lines are not lost. Menus, notices and comments within
-    are left out.
+    are left out. Articles in a box named like those (``comments``) count only if there is
+    no other, and boxes with such a word in their names only if they hold all text.
     """
     around: list[int] = []
     parts = list(tokens(page, around))
-    scores = [0.0 if t.aside else weights.get((t.tag, t.name), -0.5 if t.tag else 0.1) * t.words for t in parts]
+    marks = {(t.main > 0, t.aside) for t in parts if not t.tag}
+    most = FREE if (True, FREE) in marks else HELD if any(m <= HELD for _, m in marks) else WORD
+    scores = [0.0 if t.aside > most else weights.get((t.tag, t.name), -0.5 if t.tag else 0.1) * t.words for t in parts]
     start, end = best_stretch(scores)
-    best = [t for t in parts[start:end] if not t.tag and not t.aside]
+    best = [t for t in parts[start:end] if not t.tag and t.aside <= most]
     mains = {t.main for t in best}
     if len(mains) == 1 and (main := mains.pop()):
         inside = [t for t in parts if t.main == main]
@@ -173,7 +192,7 @@ def main_text(page: str, weights: Weights) -> str:
         if t.tag and t.name not in INLINE:
             blocks.append("".join(line))
             line = []
-        elif not t.aside:
+        elif t.aside <= most:
             line.append(" " if t.name == "br" else t.text)
     blocks.append("".join(line))
     return "\n\n".join(b for b in (" ".join(x.split()) for x in blocks) if b)
@@ -191,7 +210,7 @@ def fit_weights(pages: DataFrame, most: int = 2000) -> Weights:
         for batch in batches:
             for page in batch.column(0).to_pylist():
                 for t in tokens(page):
-                    seen[t.tag, t.name[:20], t.main > 0] += t.words
+                    seen[t.tag, t.name[:20], t.main > 0 and t.aside != HELD] += t.words
         rows = [{"tag": t, "name": n, "main": m, "n": c} for (t, n, m), c in seen.items()]
         yield pa.RecordBatch.from_pylist(
             rows, schema=pa.schema([("tag", pa.bool_()), ("name", pa.string()), ("main", pa.bool_()), ("n", pa.int64())])

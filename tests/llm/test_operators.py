@@ -235,6 +235,22 @@ def test_main_text_of_pages_without_an_article():
     assert main_text("<div>" * 3000 + "deep" + "</p>" * 3000, weights) == "deep"
 
 
+def test_names_of_boxes_and_titles_do_not_hide_an_article():
+    # Made-up pages.
+    text = "The river rose for three days before anyone thought to move the cattle."
+    side = "<div class=sidebar>Popular this week and every other week of the year</div>"
+    page = (
+        f"<div class='page has-sidebar'><article><p>{text}<h2 id=related-work>Related work</h2><section id=search-methods><p>We looked."
+        f"</section><div class=share-of-water>Half.</div><div class=share>Post it</div></article>{side}</div><article>More</article>"
+    )
+    assert main_text(page, DEFAULT | {(True, "div"): -4.0}) == f"{text}\n\nRelated work\n\nWe looked.\n\nHalf."
+    assert main_text(f"<div class=search><article>{text}</article>{side}</div><p>(c)", DEFAULT | {(True, "p"): -4.0}) == text
+    assert main_text(f"<div class=has-sidebar><div><h2 id=search>Flood</h2>{text}</div>{side}</div>", DEFAULT) == f"Flood\n\n{text}"
+    replies = f"<div id=comments><article class=comment-body>{text} {text}</article></div>"
+    assert main_text(f"<article>{text}</article>{replies}", DEFAULT) == text
+    assert main_text(f"<main><p>{text}</p>{replies}</main>", DEFAULT) == text
+
+
 def test_best_stretch_is_the_largest_sum():
     rng = np.random.default_rng(6)
     for _ in range(200):
