@@ -62,12 +62,12 @@ def feature_sets(text: Column) -> Column:
     return F.arrow_udf(run, "array<binary>").asNondeterministic()(text.cast("string"))
 
 
-def fit_severity(sample: DataFrame, words: int = 500, least: float = 0.03, penalty: float = 2e-5) -> SeverityModel:
+def fit_severity(sample: DataFrame, least: int = 3, penalty: float = 2e-5) -> SeverityModel:
     """Fit the model to ``text`` and ``toxic`` (0 or 1) of a bounded sample.
 
-    Features are the ``words`` ones that lean most towards toxic texts, of those in
-    a share ``least`` of them and e times as common there as elsewhere; rarer ones
-    would only tell single texts and their copies apart. Labels say whether a text
+    Features are all that ``least`` different toxic texts hold and that are e times as
+    common there as elsewhere; rarer ones would only tell single texts apart. The
+    number is fixed, so a language with few toxic texts has features of its own. Labels say whether a text
     is toxic, not how badly: toxic texts are graded 1 to 3 by thirds of the number
     of telling features in them. Equal texts count once.
     Without toxic or without other texts, nothing is ever toxic.
@@ -88,20 +88,22 @@ def fit_severity(sample: DataFrame, words: int = 500, least: float = 0.03, penal
         rows.select(F.explode("words").alias("word"), "toxic")
         .groupBy("word")
         .agg(F.log(both / other).alias("lean"), F.sum("toxic").alias("hits"))
-        .where((F.col("hits") >= max(2, least * size[1])) & (F.col("lean") > 1))
+        .where((F.col("hits") >= least) & (F.col("lean") > 1))
         .orderBy(F.desc(F.col("lean") * F.col("hits")), "word")
-        .limit(words)
         .collect()
     )
     index = {bytes(r.word): i for i, r in enumerate(features)}
-    known = F.array(*[F.lit(w) for w in index])
-    found = rows.select(F.array_intersect("words", known).alias("words"), "toxic").collect()
-    sets = [[bytes(w) for w in r.words] for r in found]
+
+    def places(words: pa.Array) -> pa.Array:
+        return pa.array([[index[w] for w in x if w in index] for x in words.to_pylist()], type=pa.list_(pa.int32()))
+
+    found = rows.select(F.arrow_udf(places, "array<int>")("words").alias("words"), "toxic").collect()
+    sets = [r.words for r in found]
     toxic = np.array([r.toxic for r in found])
     number = np.array([len(s) for s in sets])
     cuts = np.quantile(number[toxic == 1], [(k + 1) / GRADES for k in range(GRADES - 1)])
     grade = np.where(toxic == 1, 1 + np.searchsorted(cuts, number), 0)
-    weights, thresholds = _fit([[index[w] for w in s] for s in sets], grade, len(index), penalty)
+    weights, thresholds = _fit(sets, grade, len(index), penalty)
     return SeverityModel(
         {w: float(weights[i]) for w, i in index.items() if weights[i]}, tuple(thresholds.tolist())
     )

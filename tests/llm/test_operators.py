@@ -114,6 +114,20 @@ def test_toxic_texts_are_told_apart(spark):
     assert not fit_severity(docs.where("toxic = 0")).weights
 
 
+def test_toxic_texts_of_a_rare_language_are_found(spark):
+    # Made-up insults stand for toxic language; the rare language has one in fifty of them.
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(1250):
+        rare, toxic = i % 300 < 5, i % 5 == 0
+        text = [f"{'zul' if rare else 'word'}{chr(97 + k)}" for k in rng.integers(0, 26, 30)]
+        rows.append((" ".join(text + ["quoxtal" if rare else "grumbel"] * toxic), int(toxic)))
+    docs = spark.createDataFrame(rows, "text string, toxic int")
+    asked = spark.createDataFrame([("zula zulb quoxtal zulc",), ("zula zulb zulc",), ("worda grumbel",), ("worda wordb",)], "text string")
+    graded = {r.text: r.toxic for r in grade_toxicity(asked, fit_severity(docs)).collect()}
+    assert [graded[r.text] for r in asked.collect()] == [True, False, True, False]
+
+
 def test_subword_ids_equal_the_library_s(spark):
     import sentencepiece
 
