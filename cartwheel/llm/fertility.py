@@ -8,6 +8,7 @@ language (per script where the language is unknown) from the whole table.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from array import array
 from functools import lru_cache
@@ -58,10 +59,25 @@ def repeated_words(ids: np.ndarray, window: int = WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
+@lru_cache(maxsize=1)
+def _scripts() -> tuple[list[str], np.ndarray]:
+    """Names of scripts, and the place of each code point's script among them; 0 is no letter."""
+    places, table = {"none": 0}, np.zeros(sys.maxunicode + 1, dtype=np.uint16)
+    for code in range(sys.maxunicode + 1):
+        if chr(code).isalpha():
+            name = unicodedata.name(chr(code), "unnamed").split(" ")[0].lower()
+            table[code] = places.setdefault(name, len(places))
+    return list(places), table
+
+
 def script_of(text: str) -> str:
-    """Script of the first letter, as Unicode names it (``latin``, ``cyrillic``); ``none`` without letters."""
-    letter = next((c for c in text if c.isalpha()), None)
-    return unicodedata.name(letter, "unnamed").split(" ")[0].lower() if letter else "none"
+    """Script of most letters, as Unicode names it (``latin``, ``cyrillic``); ``none`` without letters."""
+    if text.isascii():
+        return "latin" if text.lower() != text.upper() else "none"
+    names, table = _scripts()
+    counts = np.bincount(table[np.frombuffer(text.encode("utf-32-le"), dtype="<u4")])
+    counts[0] = 0
+    return names[counts.argmax()]
 
 
 class Fertility:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.extract import DEFAULT, best_stretch, extract_main_text, main_text
-from cartwheel.llm.fertility import apply_fertility_rules, repeated_words
+from cartwheel.llm.fertility import apply_fertility_rules, repeated_words, script_of
 from cartwheel.llm.hmm import score_texts
 from cartwheel.llm.language import fit_words, identify_languages
 from cartwheel.llm.packing import Limits, pack_documents
@@ -289,6 +289,11 @@ def test_quality_counts(spark, scratch):
         assert not (r.base_failed and r.kept)
 
 
+def test_script_is_that_of_most_letters():
+    texts = ["Linux — это ядро операционной системы", "Das Wort «мир» heißt Frieden", "plain", "«12» 3", "", "1 + 2"]
+    assert [script_of(x) for x in texts] == ["cyrillic", "latin", "latin", "none", "none", "none"]
+
+
 def test_components_of_chains(spark):
     edges = spark.range(50).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.root for r in connected_components(edges).collect()} == {0}
