@@ -3,7 +3,7 @@
 Ordinary prose of a language takes a steady number of characters per subword
 token, hardly any byte fallback and a varied mix of tokens. Markup remains,
 encoding damage and machine-made lists fall outside. The bands are learned per
-language (per script where the language is unknown) from the whole table.
+language (per script where the language is unknown or rare) from the whole table.
 """
 
 from __future__ import annotations
@@ -159,24 +159,27 @@ def base_failed(min_words: int = 20, max_repeat_percent: int = 30) -> Column:
     )
 
 
-def fertility_bands(measured: DataFrame, least: int = 50, share: float = 1e-4) -> DataFrame:
-    """Median and interquartile distance of each measure per ``band`` key, from all texts
-    that pass the base rules.
+def fertility_bands(measured: DataFrame, least: int = 50) -> DataFrame:
+    """Median and interquartile distance of each measure, as a struct ``_limits`` per ``band``.
 
-    Keys with fewer than ``least`` texts, or less than ``share`` of all, get no
-    row: little can be said of them. So there are at most 1 / ``share`` rows.
+    Every text that passes the base rules counts for its language and for its script.
+    Those with fewer than ``least`` texts get no row: little can be said of them.
     """
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 2000).alias(m) for m in SHARES]
     found = (
         measured.where(~base_failed())
+        .select(F.explode(F.array("_language", "_script")).alias("band"), *SHARES)
+        .where("band IS NOT NULL")
         .groupBy("band")
         .agg(F.count("*").alias("n"), *quartiles)
-        .where(F.col("n") >= max(least, share * measured.count()))
+        .where(F.col("n") >= least)
     )
     return found.select(
         "band",
-        *[F.col(m)[1].alias(f"{m}_median") for m in SHARES],
-        *[(F.col(m)[2] - F.col(m)[0]).alias(f"{m}_spread") for m in SHARES],
+        F.struct(
+            *[F.col(m)[1].alias(f"{m}_median") for m in SHARES],
+            *[(F.col(m)[2] - F.col(m)[0]).alias(f"{m}_spread") for m in SHARES],
+        ).alias("_limits"),
     )
 
 
@@ -186,10 +189,10 @@ def outside_band(measure: str, width: float, least: float, noise: int) -> Column
     The distance allowed is ``least`` at the least, and grows for texts with few
     tokens, whose measures scatter more: by sqrt(1 + noise / tokens).
     """
-    allowed = F.greatest(width * F.col(f"{measure}_spread"), F.lit(least)) * F.sqrt(
+    allowed = F.greatest(width * F.col(f"_limits.{measure}_spread"), F.lit(least)) * F.sqrt(
         1 + F.lit(noise) / F.greatest("n_tokens", F.lit(1))
     )
-    return (F.col(measure) - F.col(f"{measure}_median")) / allowed
+    return (F.col(measure) - F.col(f"_limits.{measure}_median")) / allowed
 
 
 def apply_fertility_rules(
@@ -205,32 +208,40 @@ def apply_fertility_rules(
     Rejected are texts with unusually many or few characters per token, more
     byte fallback or less varied tokens than their language has. The columns
     ``carry`` (all by default) are carried along; those whose names clash with a
-    new column give way to it. ``docs`` may have a ``lang`` column. The measured rows are written
-    to the new folder ``save``, because the bands need all of them before the
-    first verdict.
+    new column give way to it. ``docs`` may have a ``lang`` column. The measured rows and
+    the bands are written to the new folder ``save``, because the bands need all
+    rows before the first verdict.
 
     A NULL text has no words and fails the base rules, as an empty one does. A
-    text of a language or script too rare for a band is kept if it passes them.
+    text of an unknown language, or one too rare for a band, is held against its script;
+    if that is too rare as well, the text is kept if it passes the base rules.
     Repeated rows count as often as they occur. An empty table gives no rows.
     """
-    taken = {f.name for f in MEASURES} | {"band", "base_failed", "kept"}
+    taken = {f.name for f in MEASURES} | {"band", "base_failed", "kept", "_language", "_script", "_limits"}
     language = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
-    band = F.coalesce(F.lower(F.trim(language)), F.concat(F.lit("script "), F.col("_m.script")))
     docs.select("*", measures(F.col("text"), vocabulary).alias("_m")).select(
         *[c for c in carry or docs.columns if c not in taken],
         *[F.col(f"_m.{f.name}").alias(f.name) for f in MEASURES],
-        band.alias("band"),
-    ).write.parquet(save)
-    measured = docs.sparkSession.read.parquet(save)
-    bands = fertility_bands(measured)
+        F.lower(F.trim(language)).alias("_language"),
+        F.concat(F.lit("script "), F.col("_m.script")).alias("_script"),
+    ).write.parquet(f"{save}/measured")
+    measured = docs.sparkSession.read.parquet(f"{save}/measured")
+    # Read back, their size is known, and Spark sends them to all tasks only if they are small.
+    fertility_bands(measured).write.parquet(f"{save}/bands")
+    bands = docs.sparkSession.read.parquet(f"{save}/bands")
+    own = bands.select(F.col("band").alias("_language"), F.col("_limits").alias("_own"))
+    wider = bands.select(F.col("band").alias("_script"), F.col("_limits").alias("_wider"))
     odd = (
         (F.abs(outside_band("chars_per_token", width, 0.02, noise)) > 1)
         | (outside_band("byte_share", width, 0.02, noise) > 1)
         | (outside_band("entropy", width, 0.02, noise) < -1)
     )
     return (
-        measured.join(F.broadcast(bands), "band", "left")
+        measured.join(own, "_language", "left")
+        .join(wider, "_script", "left")
+        .withColumn("_limits", F.coalesce("_own", "_wider"))
+        .withColumn("band", F.when(F.col("_own").isNotNull(), F.col("_language")).otherwise(F.col("_script")))
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False)))
-        .drop(*[c for c in bands.columns if c != "band"])
+        .drop("_language", "_script", "_own", "_wider", "_limits")
     )

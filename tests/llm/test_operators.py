@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.extract import DEFAULT, best_stretch, extract_main_text, main_text
-from cartwheel.llm.fertility import apply_fertility_rules, repeated_words, script_of
+from cartwheel.llm.fertility import apply_fertility_rules, fertility_bands, repeated_words, script_of
 from cartwheel.llm.hmm import score_texts
 from cartwheel.llm.language import fit_words, identify_languages
 from cartwheel.llm.packing import Limits, pack_documents
@@ -289,6 +289,29 @@ def test_quality_counts(spark, scratch):
         assert not (r.base_failed and r.kept)
 
 
+def test_texts_of_rare_languages_are_judged(spark, scratch):
+    # Made-up texts: prose in a common and a rare language, and one list of codes in the rare one.
+    rng = np.random.default_rng(8)
+    words = "the river rose for three days before anyone thought to move cattle over hills and nobody saw it".split()
+    rows = [(i, "en" if i % 20 else "sco", " ".join(rng.choice(words, 60))) for i in range(200)]
+    rows.append((200, "sco", " ".join(f"x{i:x}q{i * 7919:x}zk" for i in range(60))))
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    got = apply_fertility_rules(docs, tokenizer_path("piece_bpe_32k.model"), _run_dir(scratch)).collect()
+    assert [r.doc_id for r in got if not r.kept] == [200]
+    assert {(r.lang, r.band) for r in got} == {("en", "en"), ("sco", "script latin")}
+
+
+def test_bands_do_not_depend_on_the_size_of_the_table(spark):
+    def texts(lang, n):
+        return spark.range(n).selectExpr(
+            f"'{lang}' _language", "'script latin' _script", "30L n_words", "0L n_repeat_words",
+            "4.0D chars_per_token", "0.0D byte_share", "0.9D entropy",
+        )
+
+    bands = fertility_bands(texts("en", 1_000_000).union(texts("sco", 60)).union(texts("gv", 40)))
+    assert {r.band for r in bands.collect()} == {"en", "sco", "script latin"}
+
+
 def test_script_is_that_of_most_letters():
     texts = ["Linux — это ядро операционной системы", "Das Wort «мир» heißt Frieden", "plain", "«12» 3", "", "1 + 2"]
     assert [script_of(x) for x in texts] == ["cyrillic", "latin", "latin", "none", "none", "none"]
