@@ -92,7 +92,8 @@ def identify_languages(texts: DataFrame, model: WordModel, keys: list[str]) -> D
 
     ``texts`` has the columns ``keys``, ``text``, ``declared`` (a language code
     such as ``en`` or ``en-GB``) and ``host``. Returns ``keys``, ``lang``,
-    ``confidence``, ``text_lang`` (by the text alone), ``declared`` and ``host``.
+    ``confidence``, ``text_lang`` (by the text alone), ``declared`` (without region or
+    script: ``en``, ``fil``) and ``host``.
 
     NULL or empty evidence says nothing: a row without any gets the most common
     language. A row's own text is left out of its host's and suffix's counts, so
@@ -107,7 +108,7 @@ def identify_languages(texts: DataFrame, model: WordModel, keys: list[str]) -> D
 
     rows = texts.select(
         *keys,
-        F.coalesce(F.lower(F.substring(F.trim("declared"), 1, 2)), F.lit("")).alias("declared"),
+        F.coalesce(F.lower(F.regexp_extract(F.trim("declared"), "^[^-_]*", 0)), F.lit("")).alias("declared"),
         F.coalesce(F.lower("host"), F.lit("")).alias("host"),
         F.arrow_udf(evidence, "array<double>").asNondeterministic()(F.col("text").cast("string")).alias("e"),
     ).withColumn("suffix", host_suffix(F.col("host")))

@@ -166,6 +166,14 @@ def test_host_settles_the_language_of_a_short_text(spark):
     assert all(got[i] == ("de" if i < 50 else "en") for i in got if i < 100)
 
 
+def test_declared_codes_are_kept_whole(spark):
+    docs = spark.createDataFrame([("en", "the cat"), ("fi", "kissa ja koira")], "lang string, text string")
+    codes = {"fil-PH": "fil", " fi ": "fi", "pt_BR": "pt", "AST": "ast", "": ""}
+    texts = spark.createDataFrame([(c, "the cat", c, None) for c in codes], "code string, text string, declared string, host string")
+    got = identify_languages(texts, fit_words(docs), ["code"]).collect()
+    assert {r.code: r.declared for r in got} == codes
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.3, rng.integers(1, 60)) % 2000) for _ in range(300)] + ["same same"] * 20 + [None]
