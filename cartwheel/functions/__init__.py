@@ -5,7 +5,7 @@ whole-stage code generation and never calls back into Python.
 """
 
 from cartwheel.functions.money import cents, line_amount
-from cartwheel.functions.payloads import parse_payload, payload_field
+from cartwheel.functions.payloads import parse_payload, payload_field, with_payload
 from cartwheel.functions.timefn import (
     as_timestamp,
     date_key,
@@ -30,4 +30,5 @@ __all__ = [
     "payload_field",
     "round_to_second",
     "whole_days_between",
+    "with_payload",
 ]

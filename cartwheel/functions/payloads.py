@@ -2,13 +2,13 @@
 
 Payloads are parsed once per row with ``from_json`` against a superset struct.
 Missing keys, JSON nulls, NULL text and text that is not JSON all give NULL
-fields; a repeated key keeps its last value. Unused fields are pruned by the
-optimizer, so a query that reads two keys parses only those two.
+fields; a repeated key keeps its last value. ``with_payload`` adds the parsed
+payload as a column, so however many fields a query reads, it parses once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType, StructType
 
@@ -28,6 +28,18 @@ def parse_payload(text: Column, schema: StructType) -> Column:
     return F.when(parsed["end"] == 1, parsed["v"])
 
 
+def with_payload(rows: DataFrame, schema: StructType, fields: list[str] | None = None, text: str = "parameters") -> DataFrame:
+    """``rows`` with the struct ``payload`` parsed from ``text``, holding ``fields`` of ``schema`` or all of them.
+
+    The parsed value is a column of its own before its fields are read, which
+    keeps Spark from parsing again for every field. A filter on a parsed field is
+    pushed below that column and parses once more; flag such rows instead.
+    """
+    wanted = StructType([schema[name] for name in fields]) if fields else schema
+    parsed = rows.withColumn("_json", _enclosed(F.col(text), wanted))
+    return parsed.withColumn("payload", F.when(F.col("_json.end") == 1, F.col("_json.v"))).drop("_json")
+
+
 def is_json(text: Column) -> Column:
     """Whether a text is one valid JSON value; repeated keys are allowed. NULL for NULL."""
     parsed = _enclosed(text, StringType())

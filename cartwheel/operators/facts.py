@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from cartwheel.functions.payloads import parse_payload
+from cartwheel.functions.payloads import parse_payload, with_payload
 from cartwheel.functions.timefn import as_timestamp
 from cartwheel.operators.ordered import PART, deal_in_order
 from cartwheel.schemas import LOGIN_PAYLOAD, SESSION_PAYLOAD
@@ -102,22 +102,25 @@ def session_facts(logins: DataFrame, session_events: DataFrame, orders: DataFram
     Reviews arrive days after a purchase under its session id, so they don't
     extend the visit. A session without a login takes its user from its first event.
     """
-    payload = parse_payload(F.col("parameters"), LOGIN_PAYLOAD)
+    successful = logins.where((F.col("status") == "success") & F.col("session_id").isNotNull())
     signed_in = (
-        logins.where((F.col("status") == "success") & F.col("session_id").isNotNull())
-        .select("session_id", "timestamp", "event_id", "user_id", payload["device_type"].alias("device_type"),
-                payload["country"].alias("country"))
+        with_payload(successful, LOGIN_PAYLOAD, ["device_type", "country"])
+        .select("session_id", "timestamp", "event_id", "user_id", "payload.device_type", "payload.country")
         .groupBy("session_id")
         .agg(F.min(_earliest("event_id", "user_id", "device_type", "country")).alias("_login"))
     )
     # Only views name a product that counts here; other payloads are not parsed.
     is_view = F.col("event_type") == "product_view"
-    viewed = parse_payload(F.when(is_view, F.col("parameters")), SESSION_PAYLOAD)["product_id"]
     in_visit = F.when(~F.col("event_type").eqNullSafe(F.lit("review_submit")), F.col("timestamp"))
     # Grouping by product first makes the distinct count of products a plain count.
     per_product = (
-        session_events.where(F.col("session_id").isNotNull())
-        .select("session_id", "timestamp", "event_id", "user_id", "event_type", viewed.alias("_viewed"))
+        with_payload(
+            session_events.where(F.col("session_id").isNotNull()).withColumn("_view", F.when(is_view, F.col("parameters"))),
+            SESSION_PAYLOAD,
+            ["product_id"],
+            "_view",
+        )
+        .select("session_id", "timestamp", "event_id", "user_id", "event_type", F.col("payload.product_id").alias("_viewed"))
         .groupBy("session_id", "_viewed")
         .agg(
             F.count("*").alias("_events"),
@@ -168,11 +171,11 @@ def product_performance(
         .groupBy("product_id")
         .agg(F.max("product_name").alias("product_name"))
     )
-    payload = parse_payload(F.col("parameters"), SESSION_PAYLOAD)
+    shown = session_events.where(F.col("event_type").isin("product_view", "add_to_cart", "review_submit"))
     # One row per product and session first: distinct sessions become plain sums.
     per_session = (
-        session_events.where(F.col("event_type").isin("product_view", "add_to_cart", "review_submit"))
-        .select("session_id", "event_type", payload["product_id"].alias("product_id"), payload["rating"].alias("_stars"))
+        with_payload(shown, SESSION_PAYLOAD, ["product_id", "rating"])
+        .select("session_id", "event_type", "payload.product_id", F.col("payload.rating").alias("_stars"))
         .withColumn("_rating", F.when(F.col("event_type") == "review_submit", F.col("_stars")))
         .groupBy("product_id", "session_id")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.money import cents, line_amount
-from cartwheel.functions.payloads import parse_payload
+from cartwheel.functions.payloads import with_payload
 from cartwheel.operators.ordered import PART, deal_in_order
 from cartwheel.schemas import SESSION_PAYLOAD
 
@@ -33,9 +33,9 @@ def session_details(session_events: DataFrame) -> DataFrame:
     Prices are rounded to cents with halves up from their JSON text; integer
     keys hold whole JSON numbers only. ``order_contents`` is set for purchases.
     """
-    p = parse_payload(F.col("parameters"), SESSION_PAYLOAD)
+    p = F.col("payload")
     text = ["page_name", "page_url", "referrer_url", "search_query"]
-    return session_events.select(
+    return with_payload(session_events, SESSION_PAYLOAD).select(
         "event_id",
         "timestamp",
         "user_id",
@@ -73,28 +73,33 @@ def search_result_counts(session_events: DataFrame, products: DataFrame) -> Data
     their distinct grams of 1 to ``GRAM`` characters. A name can contain a
     query only if it contains every gram of size ``k = min(len, GRAM)`` of the
     query, so each query is joined to the index on its rarest such gram and
-    the few candidates are checked with ``contains`` (for short queries the
-    gram is the query itself and every candidate matches). Each distinct
+    the few candidates are checked with ``contains``. Equal names are one entry
+    of the index. A query of up to ``GRAM`` characters is itself a gram, whose
+    number of names is known without that join. Each distinct
     lower-cased query is counted once and joined back to its events. An
     empty query matches every named product; a NULL one gives NULL.
     """
-    searches = session_events.where(F.col("event_type") == "search").select(
-        "event_id",
-        "session_id",
-        parse_payload(F.col("parameters"), SESSION_PAYLOAD).getField("search_query").alias("search_query"),
-    ).withColumn("_q", F.lower("search_query"))
-    names = products.where(F.col("product_name").isNotNull()).select(F.lower("product_name").alias("_name"))
+    searches = (
+        with_payload(session_events.where(F.col("event_type") == "search"), SESSION_PAYLOAD, ["search_query"])
+        .select("event_id", "session_id", "payload.search_query")
+        .withColumn("_q", F.lower("search_query"))
+    )
+    names = (
+        products.where(F.col("product_name").isNotNull())
+        .groupBy(F.lower("product_name").alias("_name"))
+        .agg(F.count("*").alias("_products"))
+    )
     sized = F.array(
         *[F.struct(F.lit(k).alias("_size"), _grams(F.col("_name"), k).alias("_grams")) for k in range(1, GRAM + 1)]
     )
     index = (
-        names.select("_name", F.explode(sized).alias("_g"))
-        .select("_name", F.col("_g._size").alias("_size"), F.explode("_g._grams").alias("_gram"))
+        names.select("_name", "_products", F.explode(sized).alias("_g"))
+        .select("_name", "_products", F.col("_g._size").alias("_size"), F.explode("_g._grams").alias("_gram"))
         .where(F.char_length("_gram") == F.col("_size"))
     )
-    postings = index.groupBy("_size", "_gram").agg(F.count(F.lit(1)).alias("_df"))
+    postings = index.groupBy("_size", "_gram").agg(F.sum("_products").alias("_df"))
 
-    queries = searches.select("_q").where(F.char_length("_q") > 0).distinct()
+    queries = searches.select("_q").distinct()
     size = F.least(F.char_length("_q"), F.lit(GRAM))
     q_grams = queries.select("_q", size.alias("_size"), F.explode(_grams(F.col("_q"), GRAM)).alias("_gram")).select(
         "_q", "_size", F.when(F.col("_size") < GRAM, F.col("_q")).otherwise(F.col("_gram")).alias("_gram")
@@ -102,17 +107,20 @@ def search_result_counts(session_events: DataFrame, products: DataFrame) -> Data
     rarest = (
         q_grams.join(postings, ["_size", "_gram"], "left")
         .groupBy("_q")
-        .agg(F.min_by(F.struct("_size", "_gram"), F.coalesce(F.col("_df"), F.lit(0))).alias("_key"))
-        .select("_q", F.col("_key._size").alias("_size"), F.col("_key._gram").alias("_gram"))
+        .agg(F.min(F.struct(F.coalesce(F.col("_df"), F.lit(0)).alias("_df"), "_size", "_gram")).alias("_key"))
+        .select("_q", "_key.*")
     )
+    short = F.char_length("_q") <= GRAM
     matched = (
-        rarest.join(index, ["_size", "_gram"])
+        rarest.where(~short)
+        .join(index, ["_size", "_gram"])
         .where(F.col("_name").contains(F.col("_q")))
         .groupBy("_q")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_products").alias("_n"))
     )
-    everything = names.agg(F.lit("").alias("_q"), F.count(F.lit(1)).alias("_n"))
-    counts = matched.unionByName(everything)
+    everything = names.agg(F.lit("").alias("_q"), F.sum("_products").alias("_n"))
+    counts = matched.unionByName(rarest.where(short & (F.col("_q") != "")).select("_q", F.col("_df").alias("_n")))
+    counts = counts.unionByName(everything)
     return searches.join(counts, "_q", "left").select(
         "event_id",
         "session_id",
@@ -132,8 +140,10 @@ def cart_events(session_events: DataFrame) -> DataFrame:
     on parsed fields would be pushed below the parse and make Spark parse every
     payload twice.
     """
-    p = parse_payload(F.col("parameters"), SESSION_PAYLOAD)
-    return session_events.where(F.col("event_type").isin(*CART_EVENTS) & F.col("session_id").isNotNull()).select(
+    p = F.col("payload")
+    changes = session_events.where(F.col("event_type").isin(*CART_EVENTS) & F.col("session_id").isNotNull())
+    fields = ["product_id", "product_name", "quantity", "product_price"]
+    return with_payload(changes, SESSION_PAYLOAD, fields).select(
         "session_id",
         "event_id",
         "timestamp",
@@ -283,10 +293,9 @@ def abandoned_carts(session_events: DataFrame) -> DataFrame:
 
 def order_lines(session_events: DataFrame) -> DataFrame:
     """Order lines announced by purchase events, one per element of their contents."""
-    p = parse_payload(F.col("parameters"), SESSION_PAYLOAD)
-    purchases = session_events.where(F.col("event_type") == "purchase").select(
-        "event_id", p.getField("order_id").alias("order_id"), p.getField("order_contents").alias("_contents")
-    )
+    purchases = with_payload(
+        session_events.where(F.col("event_type") == "purchase"), SESSION_PAYLOAD, ["order_id", "order_contents"]
+    ).select("event_id", "payload.order_id", F.col("payload.order_contents").alias("_contents"))
     # The outer form keeps Spark from inferring a non-empty-list filter, which it
     # would push below the parse and so parse every purchase payload twice.
     exploded = purchases.select(
@@ -309,15 +318,21 @@ def order_lines(session_events: DataFrame) -> DataFrame:
 def purchase_line_check(session_events: DataFrame, items: DataFrame) -> DataFrame:
     """Compare each order's announced lines with its stored lines as multisets.
 
-    Announced lines come from the order's first purchase event only. Both
-    sides are tagged and unioned, counted per (order, product, quantity,
-    price) and then per order, so the comparison needs no join and treats
-    NULL parts as equal values.
+    Announced lines come from the order's first purchase event only: they are
+    counted per event first, and of those few rows each order keeps the ones
+    with its lowest event id. Both sides are tagged and unioned, counted per
+    (order, product, quantity, price) and then per order, so the comparison
+    needs no join and treats NULL parts as equal values.
     """
-    announced = order_lines(session_events).where(F.col("order_id").isNotNull())
-    first_event = announced.groupBy("order_id").agg(F.min("event_id").alias("event_id"))
-    announced = announced.join(first_event, ["order_id", "event_id"], "left_semi").select(
-        "order_id", "product_id", "quantity", "unit_price", F.lit(1).alias("_a"), F.lit(0).alias("_s")
+    per_event = order_lines(session_events).groupBy("order_id", "event_id", "product_id", "quantity", "unit_price").agg(
+        F.count("*").alias("_a")
+    )
+    # Events without an order are dropped at the end, by a count: a filter on the
+    # parsed id would parse every purchase twice. Until then each is its own group.
+    unnamed = F.when(F.col("order_id").isNull(), F.col("event_id"))
+    first = F.min("event_id").over(Window.partitionBy("order_id", unnamed))
+    announced = per_event.withColumn("_first", first).where(F.col("event_id") == F.col("_first")).select(
+        "order_id", "product_id", "quantity", "unit_price", "_a", F.lit(0).alias("_s")
     )
     stored = items.where(F.col("order_id").isNotNull()).select(
         "order_id", "product_id", "quantity", "unit_price", F.lit(0).alias("_a"), F.lit(1).alias("_s")
@@ -329,8 +344,9 @@ def purchase_line_check(session_events: DataFrame, items: DataFrame) -> DataFram
         F.sum("_a").cast("long").alias("announced_lines"),
         F.sum("_s").cast("long").alias("stored_lines"),
         F.bool_and(F.col("_a") == F.col("_s")).alias("_equal"),
+        F.count("order_id").alias("_named"),
     )
-    return per_order.select(
+    return per_order.where(F.col("_named") > 0).select(
         "order_id",
         "announced_lines",
         "stored_lines",

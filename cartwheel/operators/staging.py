@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.payloads import parse_payload
+from cartwheel.functions.payloads import with_payload
 from cartwheel.functions.timefn import as_timestamp, round_to_second
 from cartwheel.schemas import LOGIN_PAYLOAD
 
@@ -29,20 +29,20 @@ def _date_hour(ts: str, date_name: str, hour_name: str):
 
 def stg_login_events(logins: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Login attempts with payload fields as columns (``os`` becomes ``operating_system``)."""
-    payload = parse_payload(F.col("parameters"), LOGIN_PAYLOAD)
-    return logins.select(
+    fields = ["device_type", "app_version", "country", "login_method", "os", "mac_address"]
+    return with_payload(logins, LOGIN_PAYLOAD, fields).select(
         "event_id",
         *_date_hour("timestamp", "event_date", "event_hour"),
         "user_id",
         "session_id",
         "status",
         "ip_address",
-        payload.getField("device_type").alias("device_type"),
-        payload.getField("app_version").alias("app_version"),
-        payload.getField("country").alias("country"),
-        payload.getField("login_method").alias("login_method"),
-        payload.getField("os").alias("operating_system"),
-        payload.getField("mac_address").alias("mac_address"),
+        "payload.device_type",
+        "payload.app_version",
+        "payload.country",
+        "payload.login_method",
+        F.col("payload.os").alias("operating_system"),
+        "payload.mac_address",
         _load_ts(as_of),
         round_to_second(F.col("timestamp")).alias("event_timestamp"),
     )

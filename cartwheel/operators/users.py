@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.payloads import parse_payload
+from cartwheel.functions.payloads import with_payload
 from cartwheel.functions.timefn import as_timestamp
 from cartwheel.schemas import LOGIN_PAYLOAD
 from cartwheel.sources.store import load_mode
@@ -47,12 +47,11 @@ def users_without_signup(logins: DataFrame, signups: DataFrame) -> DataFrame:
 
 def login_details(logins: DataFrame) -> DataFrame:
     """All nine login payload keys as text columns, values kept as written."""
-    payload = parse_payload(F.col("parameters"), LOGIN_PAYLOAD)
-    return logins.select(
+    return with_payload(logins, LOGIN_PAYLOAD).select(
         "event_id",
         "user_id",
         "status",
-        *[payload.getField(name).alias(name) for name in LOGIN_DETAIL_FIELDS],
+        *[F.col(f"payload.{name}") for name in LOGIN_DETAIL_FIELDS],
     )
 
 

@@ -4,6 +4,8 @@ queries, no nested-loop or cartesian joins."""
 import pytest
 
 from cartwheel import jobs
+from cartwheel.operators.sessions import cart_events
+from cartwheel.sources.raw import read_raw
 
 BATCH = [
     "dim_user", "dim_product", "observed_prices", "user_login_stats", "users_without_signup", "login_summary",
@@ -39,3 +41,22 @@ def test_time_filters_reach_the_scan(spark, sf001, name, column):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(jobs.user_login_stats(spark, sf001))
     assert "parameters" not in plan and "ip_address" not in plan
+
+
+# Scans with a payload to parse, per query.
+PARSES = {
+    "session_details": 1, "login_details": 1, "stg_login_events": 1, "order_lines": 1, "session_facts": 2,
+    "purchase_line_check": 1,
+}
+
+
+@pytest.mark.parametrize("name", sorted(PARSES))
+def test_each_payload_is_parsed_once(spark, sf001, name):
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == PARSES[name]
+
+
+def test_cart_events_are_parsed_once(spark, sf001):
+    """``cart_state`` stores its events midway, so the plan of that part is looked at."""
+    events = cart_events(read_raw(spark, sf001, "session_events"))
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
