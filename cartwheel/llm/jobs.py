@@ -1,7 +1,7 @@
 """Corpus queries: each takes a session and a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality, toxic), ``pages`` (page_id, url, html) and ``conversations``.
+(doc_id, quality, toxic), ``pages`` (page_id, url, html) and ``benchmark`` (text).
 Vocabulary files are looked for in the folder that TOKENIZER_DIR names.
 """
 
@@ -15,6 +15,7 @@ from cartwheel.llm.fertility import apply_fertility_rules
 from cartwheel.llm.hmm import score_texts
 from cartwheel.llm.language import fit_words, identify_languages
 from cartwheel.llm.packing import pack_documents, piece_digests
+from cartwheel.llm.resample import resample
 from cartwheel.llm.search import search
 from cartwheel.llm.simhash import near_duplicates
 from cartwheel.llm.subwords import encode_documents
@@ -133,3 +134,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches by BM25 for every hundredth document, among all documents."""
     docs = _table(spark, tables_dir, "documents")
     return search(docs, docs.where("doc_id % 100 = 0"))
+
+
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likeness of every document to the benchmark texts, and the tenth of them that is drawn by it."""
+    return resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), longest=1)
