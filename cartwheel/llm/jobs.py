@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.llm.collocations import collocations
 from cartwheel.llm.extract import extract_main_text, fit_weights, main_text_of
 from cartwheel.llm.fertility import apply_fertility_rules
 from cartwheel.llm.hmm import score_texts
@@ -139,3 +140,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likeness of every document to the benchmark texts, and the tenth of them that is drawn by it."""
     return resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), longest=1)
+
+
+def strongest_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language's documents whose words stand together most beyond chance."""
+    return collocations(_table(spark, tables_dir, "documents"))
