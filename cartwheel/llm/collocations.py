@@ -26,6 +26,8 @@ from cartwheel.llm.text import utf8
 _PLAIN = bytes(10 if c in b".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Bytes of text whose equal stretches are put together before they are sorted, and rows counted at a time.
 TEXT_AT_ONCE, ROWS_AT_ONCE = 4_000_000, 400_000
+#: Parts into which the phrases of each language are dealt to learn its number of words.
+SHARES = 64
 
 
 def stretches(texts: list[bytes], longest: int) -> pa.Array:
@@ -51,7 +53,7 @@ def stretches(texts: list[bytes], longest: int) -> pa.Array:
 
 def _write_stretches(longest: int):
     def write(lang: str, texts: list[bytes]) -> pa.RecordBatch:
-        found = stretches(texts, longest).value_counts()
+        found = stretches(texts, longest).cast(pa.string()).value_counts()
         langs = pa.array([lang], pa.string()).take(pa.array(np.zeros(len(found), np.int32)))
         return pa.RecordBatch.from_arrays([found.field(0), langs, found.field(1)], ["stretch", "lang", "n"])
 
@@ -79,7 +81,7 @@ def prefix_counts(lang: pa.Array, stretch: pa.Array, n: np.ndarray, longest: int
     langs = lang.dictionary_encode()
     code = langs.indices.to_numpy(zero_copy_only=False)
     order = np.argsort(code, kind="stable")
-    data = np.frombuffer(b"".join(stretch.to_pylist()), np.uint8)
+    data = np.frombuffer(b"".join(stretch.cast(pa.binary()).to_pylist()), np.uint8)
     ends = np.concatenate([[0], np.flatnonzero(data == 32) + 1])
     words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
     word = words.dictionary_encode().indices.to_numpy(zero_copy_only=False)
@@ -136,7 +138,7 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     Returns lang, size, phrase and n. The row of size 0 counts all words of a language.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")), F.col("text").cast("string"))
-    written = texts.mapInArrow(_write_stretches(longest), "stretch binary, lang string, n long")
+    written = texts.mapInArrow(_write_stretches(longest), "stretch string, lang string, n long")
     in_order = written.repartitionByRange("stretch", "lang").sortWithinPartitions("stretch", "lang")
     parts = in_order.mapInArrow(_count_prefixes(longest, least), "lang string, size int, phrase binary, n long")
     counts = parts.groupBy("lang", "size", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
@@ -173,12 +175,15 @@ def collocations(
     )
     by_start = counts.where(size > 0).select("lang", F.col("phrase").alias("left"), F.col("n").alias("l")).hint("merge")
     by_end = counts.where(size > 0).select("lang", F.col("phrase").alias("right"), F.col("n").alias("r")).hint("merge")
-    totals = counts.where(size == 0).select("lang", F.col("n").alias("n"))
+    # A language with most of the phrases is dealt out to several tasks.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES))
+    totals = counts.where(size == 0).select("lang", "n", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
     score = F.expr("thousand_a_n div l_r")
     scored = (
         cuts.join(by_start, ["lang", "left"])
         .join(by_end, ["lang", "right"])
-        .join(totals, "lang")
+        .withColumn("share", share)
+        .join(totals, ["lang", "share"])
         .withColumn("thousand_a_n", F.lit(1000).cast("decimal(4,0)") * _exact("a") * _exact("n"))
         .withColumn("l_r", _exact("l") * _exact("r"))
         .groupBy("lang", "phrase")
