@@ -15,7 +15,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,8 +23,8 @@ from cartwheel.llm.text import utf8
 
 #: Ends of pieces become line feeds, a tab a space, and A-Z become a-z.
 _PLAIN = bytes(10 if c in b".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
-#: Bytes of text whose equal stretches are put together before they are sorted, and rows counted at a time.
-TEXT_AT_ONCE, ROWS_AT_ONCE = 4_000_000, 400_000
+#: Bytes of text whose equal stretches are put together before they are sorted, and of the sorted stream counted at a time.
+TEXT_AT_ONCE, STREAM_AT_ONCE = 4_000_000, 24_000_000
 #: Parts into which the phrases of each language are dealt to learn its number of words.
 SHARES = 64
 
@@ -81,11 +80,12 @@ def prefix_counts(lang: pa.Array, stretch: pa.Array, n: np.ndarray, longest: int
     langs = lang.dictionary_encode()
     code = langs.indices.to_numpy(zero_copy_only=False)
     order = np.argsort(code, kind="stable")
-    data = np.frombuffer(b"".join(stretch.cast(pa.binary()).to_pylist()), np.uint8)
+    offsets = np.frombuffer(stretch.buffers()[1], np.int32)[stretch.offset :][: len(stretch) + 1]
+    data = np.frombuffer(stretch.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     ends = np.concatenate([[0], np.flatnonzero(data == 32) + 1])
     words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
     word = words.dictionary_encode().indices.to_numpy(zero_copy_only=False)
-    sizes = np.diff(np.searchsorted(ends, np.concatenate([[0], np.cumsum(pc.binary_length(stretch).to_numpy())])))
+    sizes = np.diff(np.searchsorted(ends, offsets - offsets[0]))
     first = np.cumsum(sizes) - sizes
     code, n, sizes, first = code[order], n[order], sizes[order], first[order]
     new = np.concatenate([[True], code[1:] != code[:-1]])
@@ -114,14 +114,14 @@ def prefix_counts(lang: pa.Array, stretch: pa.Array, n: np.ndarray, longest: int
 def _count_prefixes(longest: int, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
-        rows = 0
+        size = 0
         for batch in batches:
             waiting.append(batch)
-            rows += len(batch)
-            if rows >= ROWS_AT_ONCE:
+            size += batch.nbytes
+            if size >= STREAM_AT_ONCE:
                 yield count(waiting)
-                waiting, rows = [], 0
-        if rows:
+                waiting, size = [], 0
+        if waiting:
             yield count(waiting)
 
     def count(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
