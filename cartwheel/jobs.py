@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import facts, marts, orders, reports, sessions, staging, users
+from cartwheel.operators import facts, journeys, marts, orders, reports, sessions, staging, users
 from cartwheel.plans import cleaning, nightly, refresh, signups, snapshot, staging_layer as layer, status_job
 from cartwheel.plans.layout import Warehouse
 from cartwheel.runtime import new_run_dir
@@ -493,3 +493,26 @@ def product_price_history(
 def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair of products found in one order, with its count and lift."""
     return facts.bought_together(_raw(spark, tables_dir, "order_items"))
+
+
+# Journeys ----------------------------------------------------------------------
+
+
+def last_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last search or view of each order line's product by the same user before the order."""
+    return journeys.last_touch(
+        _raw(spark, tables_dir, "order_items"),
+        _raw(spark, tables_dir, "shop_orders"),
+        _raw(spark, tables_dir, "session_events"),
+        _raw(spark, tables_dir, "products"),
+    )
+
+
+def visit_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits that go from a search to a view, a cart and a purchase within half an hour."""
+    return journeys.visit_paths(_raw(spark, tables_dir, "session_events"))
+
+
+def failed_login_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts with three or more failed logins in a row, and whether a successful one followed."""
+    return journeys.failed_login_runs(_raw(spark, tables_dir, "login_events"))

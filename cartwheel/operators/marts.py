@@ -23,18 +23,29 @@ def _as_date(value: dt.date | str) -> dt.date:
     return value
 
 
+def user_login_days(logins: DataFrame) -> DataFrame:
+    """Attempts with a time per user and day; failed and repeated ones count too."""
+    return (
+        logins.select("user_id", F.to_date("timestamp").alias("event_date"), "timestamp")
+        .groupBy("user_id", "event_date")
+        .agg(F.count("timestamp").alias("attempts"))
+    )
+
+
 def user_login_stats(logins: DataFrame) -> DataFrame:
     """Per user: first and last login date, attempts with a time, distinct login days.
 
-    Every attempt counts, failed and repeated ones too. Rows are first reduced
+    Rows are first reduced
     to one per (user, day) with map-side partial aggregation, so a user holding
     a large share of all attempts costs one row per day after the first pass;
     the distinct day count is then a plain count over those rows.
     """
-    per_day = logins.select("user_id", F.to_date("timestamp").alias("event_date"), "timestamp").groupBy(
-        "user_id", "event_date"
-    ).agg(F.count("timestamp").alias("attempts"))
-    return per_day.groupBy("user_id").agg(
+    return login_stats(user_login_days(logins))
+
+
+def login_stats(login_days: DataFrame) -> DataFrame:
+    """Per-user login figures from one row per user and day."""
+    return login_days.groupBy("user_id").agg(
         F.min("event_date").alias("first_login_date"),
         F.max("event_date").alias("last_login_date"),
         F.sum("attempts").cast("long").alias("total_logins"),
@@ -59,22 +70,28 @@ def dim_user(signups: DataFrame, logins: DataFrame, orders: DataFrame, as_of: dt
     Login figures stay NULL for users without logins; ``has_purchased`` is
     never NULL. Purchase lag is measured from the first login, not the signup.
     """
-    today = F.to_date(as_timestamp(as_of))
-    logins_by_user = user_login_stats(logins.where(F.col("user_id").isNotNull()))
-    purchases = (
-        user_purchase_stats(orders.where(F.col("user_id").isNotNull()))
-        .drop("total_orders")
-        .withColumn("_purchased", F.lit(True))
+    return user_dimension(
+        signup_rows(signups),
+        user_login_stats(logins.where(F.col("user_id").isNotNull())),
+        user_purchase_stats(orders.where(F.col("user_id").isNotNull())),
+        as_of,
     )
-    s = signups.select(
-        "user_id",
-        F.to_date("timestamp").alias("signup_date"),
-        "signup_method",
-        "country",
-        "state",
-        "city",
+
+
+def signup_rows(signups: DataFrame) -> DataFrame:
+    """What the user dimension takes from each signup."""
+    return signups.select(
+        "user_id", F.to_date("timestamp").alias("signup_date"), "signup_method", "country", "state", "city"
     )
-    joined = s.join(logins_by_user, "user_id", "left").join(purchases, "user_id", "left")
+
+
+def user_dimension(
+    signups: DataFrame, logins_by_user: DataFrame, purchases_by_user: DataFrame, as_of: dt.datetime | str
+) -> DataFrame:
+    """Join signups with the login and purchase figures of their users."""
+    today = F.to_date(as_timestamp(as_of))
+    purchases = purchases_by_user.drop("total_orders").withColumn("_purchased", F.lit(True))
+    joined = signups.join(logins_by_user, "user_id", "left").join(purchases, "user_id", "left")
     return joined.select(
         "user_id",
         "signup_date",

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from cartwheel.operators.lifecycle import LIFECYCLE_STEPS
 from cartwheel.operators.sessions import CART_EVENTS, cart_state
 from cartwheel.operators.staging import stg_login_events
 from cartwheel.sources.store import read_changes, write_changes
@@ -134,6 +135,64 @@ def read_latest_status(spark: SparkSession, sink: str) -> DataFrame:
     return read_changes(spark, sink, ["order_id"], CURRENT_STATUS)
 
 
+# Overdue deliveries ----------------------------------------------------------------
+
+#: The longest time from shipping to delivery that the lifecycle rules allow.
+DELIVERY_HOURS = next(longest for before, after, _, longest in LIFECYCLE_STEPS if (before, after) == ("shipped", "delivered"))
+
+SHIPMENTS = StructType(
+    [
+        StructField("order_id", StringType()),
+        StructField("shipped_at", TimestampNTZType()),
+        StructField("carrier", StringType()),
+        StructField("delivered", ArrayType(TimestampNTZType())),
+        StructField("latest", TimestampNTZType()),
+    ]
+)
+
+
+def stream_shipments(status: DataFrame, sink: str, checkpoint: str, continuous: bool = False) -> StreamingQuery:
+    """Keep each order's first shipment and its delivery times as status events stream in, in any order.
+
+    Events come late by up to months, so no watermark drops any. The state of an order is
+    its earliest shipped event and its few delivery times; ``latest`` is the newest time
+    among its events. ``overdue_deliveries`` reads the result at any moment.
+    """
+    shipped = F.struct("timestamp", "status_event_id", "carrier")
+    delivered = F.when(F.col("status") == "delivered", F.col("timestamp"))
+    orders = (
+        status.where(F.col("timestamp").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.min(F.when(F.col("status") == "shipped", shipped)).alias("shipped"),
+            F.collect_set(delivered).alias("delivered"),
+            F.max("timestamp").alias("latest"),
+        )
+        .select("order_id", F.col("shipped.timestamp").alias("shipped_at"), "shipped.carrier", "delivered", "latest")
+    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, batch_id, sink, SHIPMENTS)
+
+    return run(orders.writeStream.outputMode("update").foreachBatch(publish), checkpoint, continuous)
+
+
+def overdue_deliveries(spark: SparkSession, sink: str) -> DataFrame:
+    """Shipped orders that had no delivery in time when the newest event so far took place.
+
+    It can be read while the stream runs. An order is listed once; a delivery in time
+    that becomes known later takes it off again.
+    """
+    orders = read_changes(spark, sink, ["order_id"], SHIPMENTS)
+    due = F.col("shipped_at") + F.make_dt_interval(hours=F.lit(int(DELIVERY_HOURS)))
+    in_time = F.exists("delivered", lambda t: (t >= F.col("shipped_at")) & (t <= F.col("due_at")))
+    return (
+        orders.withColumn("due_at", due)
+        .where(F.col("order_id").isNotNull() & ~in_time & (F.col("due_at") < orders.agg(F.max("latest")).scalar()))
+        .select("order_id", "shipped_at", "due_at", "carrier")
+    )
+
+
 # Users without signup --------------------------------------------------------------
 
 USER_SIGNUP_STATE = StructType(
