@@ -13,15 +13,16 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwheel.operators import facts, journeys, marts, orders, reports, sessions, staging, users
+from cartwheel.operators import accounts, facts, journeys, marts, orders, reports, sessions, staging, trends, typos, users
 from cartwheel.plans import cleaning, nightly, refresh, signups, snapshot, staging_layer as layer, status_job
 from cartwheel.plans.layout import Warehouse
 from cartwheel.runtime import new_run_dir
 from cartwheel.schemas import RAW_TABLES
 from cartwheel.sources import ids, ingest, jdbc
 from cartwheel.sources.raw import read_raw, read_raw_tables
-from cartwheel.sources.store import append_table, table_exists
+from cartwheel.sources.store import append_table, replace_table, table_exists
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 1)
 DEFAULT_RUN_DATE = dt.date(2025, 11, 15)
@@ -516,3 +517,42 @@ def visit_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failed_login_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts with three or more failed logins in a row, and whether a successful one followed."""
     return journeys.failed_login_runs(_raw(spark, tables_dir, "login_events"))
+
+
+# Trends ------------------------------------------------------------------------
+
+
+def active_users_28_days(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """Exact number of users with a login attempt in the 28 days up to each day."""
+    return trends.active_users(_raw(spark, tables_dir, "login_events"), days)
+
+
+def revenue_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales by month, category and brand, by every combination of them, and in total."""
+    return trends.revenue_levels(
+        _raw(spark, tables_dir, "order_items"), _raw(spark, tables_dir, "shop_orders"), _raw(spark, tables_dir, "products")
+    )
+
+
+def delivery_time_percentiles(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store a summary per carrier and delivery day, then answer each month from the stored ones."""
+    path = Warehouse(warehouse_dir or new_run_dir(spark, "warehouse")).mart("delivery_times")
+    replace_table(trends.delivery_time_summaries(_raw(spark, tables_dir, "order_status_events")), path)
+    return trends.delivery_time_percentiles(spark.read.parquet(path), F.trunc("day", "month").alias("month"))
+
+
+def top_search_terms(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store a summary of the searches of each day, then list the terms with one percent of them or more."""
+    path = Warehouse(warehouse_dir or new_run_dir(spark, "warehouse")).mart("search_terms")
+    replace_table(trends.search_term_summaries(_raw(spark, tables_dir, "session_events")), path)
+    return trends.top_search_terms(spark.read.parquet(path))
+
+
+def linked_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of accounts that share devices or email addresses, directly or through others."""
+    return accounts.linked_accounts(_raw(spark, tables_dir, "login_events"), _raw(spark, tables_dir, "signup_events"))
+
+
+def typo_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every search made, the products whose names come within two edits per word."""
+    return typos.typo_search(_raw(spark, tables_dir, "session_events"), _raw(spark, tables_dir, "products"))

@@ -93,7 +93,8 @@ def visit_paths(session_events: DataFrame, steps: tuple[str, ...] = VISIT_STEPS,
     def onwards(rows: DataFrame, event_type: str) -> DataFrame:
         following = last_before(rows, keys, order, {"next": "path"})
         path = F.when(F.col("event_type") == event_type, F.concat(step, F.col("next")))
-        return following.withColumn("path", path).drop("next")
+        # Stored, as every further step passes over the paths twice.
+        return following.withColumn("path", path).drop("next").checkpoint()
 
     dealt = deal_in_order(events, keys, order)
     ends = dealt.withColumn("path", F.when(F.col("event_type") == steps[-1], step))
