@@ -48,20 +48,24 @@ class ByteBpe:
 
     Merges never cross a single space that stands between two other characters,
     so the ids of a text are those of its space-separated parts in turn. Texts
-    with adjoining white space characters are encoded in one go. Strings of
-    special tokens are ordinary text.
+    with adjoining white space characters are encoded in one go. The strings of the
+    vocabulary's added tokens, such as an end-of-text mark, get the ids of these
+    tokens, as the tokenizer itself does it; the text between them is encoded apart.
     """
 
     def __init__(self, path: str) -> None:
         import tiktoken
 
         with open(path, encoding="utf-8") as file:
-            vocab = json.load(file)["model"]["vocab"]
+            tokenizer = json.load(file)
+        vocab = tokenizer["model"]["vocab"]
+        self._added = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
+        self._at_added = re.compile("(" + "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) + ")")
         letters = _letters_to_bytes()
         ranks = {
             bytes(letters[c] for c in token): rank
             for token, rank in vocab.items()
-            if all(c in letters for c in token) and not token.startswith("<|")
+            if token not in self._added and all(c in letters for c in token)
         }
         self._raw = tiktoken.Encoding(
             "bytes", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={}
@@ -78,6 +82,13 @@ class ByteBpe:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text as unsigned 32-bit integers."""
+        if any(token in text for token in self._added):
+            parts = self._at_added.split(text)
+            ids = [np.array([self._added[p]], "<u4") if p in self._added else self._plain(p) for p in parts if p]
+            return np.concatenate(ids)
+        return self._plain(text)
+
+    def _plain(self, text: str) -> np.ndarray:
         if _TWO_SPACES.search(text):
             return self._raw(text, disallowed_special=())
         first, *rest = text.split(" ")

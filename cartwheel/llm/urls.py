@@ -35,8 +35,8 @@ def path_of(url: Column) -> Column:
 
 
 def host_key(host: Column) -> Column:
-    """A host's labels from the last to the first, each with a comma."""
-    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(","))
+    """A host's labels from the last to the first, each with a slash, which no host can hold."""
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "/"), F.lit("/"))
 
 
 class OpenRules:

@@ -10,7 +10,6 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cartwheel.llm.components import connected_components
 from cartwheel.llm.extract import DEFAULT, best_stretch, extract_main_text, main_text
 from cartwheel.llm.fertility import apply_fertility_rules, fertility_bands, repeated_words, script_of
 from cartwheel.llm.hmm import score_texts
@@ -22,6 +21,7 @@ from cartwheel.llm.subwords import encode_documents
 from cartwheel.llm.text import tokenizer_path
 from cartwheel.llm.toxicity import fit_severity, grade_toxicity
 from cartwheel.llm.urls import judge_urls
+from cartwheel.operators.components import connected_components
 
 # Made-up texts with odd white space, symbols, copies and no content at all.
 TEXTS = [
@@ -31,6 +31,7 @@ TEXTS = [
     "One fine day the sun rose over the hills and nobody saw it.",
     "one fine day  the sun\n\nrose over the hills\tand nobody saw it!",
     "It's 3 o'clock — naïve café 日本語 😀 <|endoftext|>",
+    "<|endoftext|><|endoftext|> a  b <|endoftext|>\n<|end",
     "a\x00b \u00a0 c",
     "word " * 3000,
     "x" * 5000,
@@ -52,7 +53,6 @@ def test_packing_covers_every_token_once(spark):
 
     path = tokenizer_path("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     limits = Limits(tokens=256, segments=4, loss_tokens=200)
     rows = pack_documents(_docs(spark).where("doc_id != 3"), path, limits).collect()
     for i, text in enumerate(TEXTS):
@@ -141,7 +141,7 @@ def test_subword_ids_equal_the_library_s(spark):
 
 def test_longest_url_rule_holds(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("allow", "a.example.org/es/x"), ("block", "org/e"), ("allow", "com/")]
-    urls = [None, "", "no scheme", "http://org", "HTTP://A.Example.ORG/es/x?q", "http://b.example.org/es/x#f", "x://notorg/es/", "http://a.org/e/", "http://q.com/a/b"]
+    urls = [None, "", "no scheme", "http://org", "HTTP://A.Example.ORG/es/x?q", "http://b.example.org/es/x#f", "x://notorg/es/", "http://a.org/e/", "http://q.com/a/b", "http://example,x.org/es/1", "http://org,x/es/"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls * 30)], "page_id long, url string")
     for r in judge_urls(pages, spark.createDataFrame(rules, "verdict string, rule string")).collect():
         fits = [
