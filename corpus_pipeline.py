@@ -15,6 +15,7 @@ import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.llm.fertility import apply_fertility_rules
 from cartwheel.llm.packing import pack_documents
@@ -25,14 +26,20 @@ from cartwheel.runtime import build_session, new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the severity model, fitted to the labelled ones, does not call toxic."""
+    """Documents that the severity model, fitted to the labelled ones, does not call toxic.
+
+    Texts that are NULL or empty have no toxic words and stay; repeated rows are judged alike.
+    """
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = fit_severity(labelled_sample(docs, labels))
     return grade_toxicity(docs, model).where("NOT toxic").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the length, repetition and tokenizer fertility rules."""
+    """Documents that pass the length, repetition and tokenizer fertility rules.
+
+    Texts that are NULL or empty are too short and go; repeated rows are judged alike.
+    """
     judged = apply_fertility_rules(
         docs, tokenizer_path("piece_bpe_32k.model"), new_run_dir(spark, "fertility")
     )
@@ -42,16 +49,26 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates.
 
-    Rows that repeat a kept id count as copies of it, and one of them stays.
-    Rows without an id can't be told apart and stay.
+    Groups are formed by text alone: of rows that share an id, or have none, only near
+    copies are dropped. Rows without an id are kept last, and NULL and empty texts
+    are copies of one another.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id IS NULL"))
+    path = new_run_dir(spark, "numbered")
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), "component_id"
+    )
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(place)["row"].alias("row"))
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Training sequences of at most 2048 tokens, one row per piece of a document."""
+    """Training sequences of at most 2048 tokens, one row per piece of a document.
+
+    Every row is packed, repeated ones too; a NULL or empty text is a single end token.
+    """
     return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
 
 
