@@ -31,7 +31,8 @@ class Warehouse:
     """A warehouse rooted at ``root``.
 
     Raw tables live in ``raw/<table>.parquet``, so ``raw_dir()`` can be read like
-    any folder of raw tables; rejected rows in ``quarantine/<table>`` and
+    any folder of raw tables; rejected rows in ``quarantine/<table>``, rows
+    that jobs added to raw tables in ``appended/<table>`` and
     models in ``marts/<model>``.
     """
 
@@ -46,6 +47,9 @@ class Warehouse:
     def quarantine(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/quarantine/{table}"
 
+    def appended(self, table: str) -> str:
+        return f"{self.root.rstrip('/')}/appended/{table}"
+
     def mart(self, model: str) -> str:
         return f"{self.root.rstrip('/')}/marts/{model}"
 

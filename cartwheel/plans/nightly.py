@@ -9,7 +9,8 @@
 7. Refresh staging views and marts from the warehouse's raw tables.
 
 Each step reads what the previous ones wrote, so the steps run one after
-another; within a step all work is distributed. Returns one row per step with
+another; within a step all work is distributed. Rows that steps 2, 4 and 5 append keep
+their ids through all later nights. Returns one row per step with
 the number of rows it produced.
 """
 
@@ -26,28 +27,31 @@ from cartwheel.plans.refresh import warehouse_refresh
 from cartwheel.plans.signups import infer_signups
 from cartwheel.plans.snapshot import backfill_snapshot
 from cartwheel.plans.status_job import advance_status_log, settle_cancellations
-from cartwheel.schemas import RAW_TABLES, TIME_COLUMNS, key_column
-from cartwheel.sources.ids import append_with_ids
+from cartwheel.schemas import RAW_TABLES, key_column
 from cartwheel.sources.ingest import raw_ingest
 from cartwheel.sources.raw import read_raw
-from cartwheel.sources.store import read_table, table_exists
-
+from cartwheel.sources.store import append_table, publish_version, read_table, read_version, table_exists
 
 #: Raw tables to which the nightly steps add rows of their own.
 APPENDED = ("signup_events", "order_status_events", "refund_return_events")
+#: Rows that the steps add have ids from here on, which landed rows never reach.
+APPENDED_IDS = 10**15
 
 
-def _appended(spark: SparkSession, landing_dir: str, warehouse: Warehouse, table: str) -> DataFrame:
-    """Rows of a warehouse table that were never landed: those that earlier nights appended.
+def _keep_appended(spark: SparkSession, warehouse: Warehouse, table: str) -> None:
+    """Store the rows that earlier nights appended to a raw table apart, before landed files replace it.
 
-    They are added again after the landed files are ingested anew, with ids that
-    follow the landed ones.
+    They are known by their ids. Those stored by the last run are kept as well: it may
+    have broken off after the table was replaced.
     """
-    path, schema = warehouse.raw(table), RAW_TABLES[table]
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    landed = read_raw(spark, landing_dir, table)
-    return read_table(spark, path, schema).exceptAll(landed).checkpoint()
+    path, kept, schema = warehouse.raw(table), warehouse.appended(table), RAW_TABLES[table]
+    key = key_column(table)
+    rows = spark.createDataFrame([], schema)
+    if table_exists(spark, path):
+        rows = read_table(spark, path, schema).where(F.col(key) >= APPENDED_IDS)
+    if table_exists(spark, kept):
+        rows = rows.unionByName(read_version(spark, kept, schema)).dropDuplicates([key])
+    publish_version(spark, rows, kept)
 
 
 def nightly_run(
@@ -70,15 +74,25 @@ def nightly_run(
         value = produced.agg(F.sum(column) if column else F.count(F.lit(1))).first()[0]
         steps.append((name, int(value or 0)))
 
-    earlier = {table: _appended(spark, landing_dir, warehouse, table) for table in APPENDED}
+    for table in APPENDED:
+        _keep_appended(spark, warehouse, table)
     record("raw_ingest", raw_ingest(spark, landing_dir, warehouse), "rows_loaded")
-    for table, rows in earlier.items():
+    for table in APPENDED:
         schema = RAW_TABLES[table]
-        key = key_column(table)
-        append_with_ids(spark, rows.drop(key), warehouse.raw(table), schema, order_by=[F.col(TIME_COLUMNS[table])])
+        rows = read_version(spark, warehouse.appended(table), schema)
+        if table == "signup_events":
+            # A signup that has landed since takes the place of the inferred one.
+            rows = rows.join(read_raw(spark, raw_dir, table).select("user_id").distinct(), "user_id", "left_anti").checkpoint()
+        append_table(rows, warehouse.raw(table), schema)
     record(
         "infer_signups",
-        infer_signups(spark, read_raw(spark, raw_dir, "login_events"), warehouse.raw("signup_events"), lead_minutes),
+        infer_signups(
+            spark,
+            read_raw(spark, raw_dir, "login_events"),
+            warehouse.raw("signup_events"),
+            lead_minutes,
+            first_id=APPENDED_IDS,
+        ),
     )
     record(
         "sessions_to_load",
@@ -86,7 +100,13 @@ def nightly_run(
     )
     record(
         "advance_orders",
-        advance_status_log(spark, read_raw(spark, raw_dir, "shop_orders"), warehouse.raw("order_status_events"), as_of),
+        advance_status_log(
+            spark,
+            read_raw(spark, raw_dir, "shop_orders"),
+            warehouse.raw("order_status_events"),
+            as_of,
+            first_id=APPENDED_IDS,
+        ),
     )
     record(
         "settle_cancellations",
@@ -95,6 +115,7 @@ def nightly_run(
             read_raw(spark, raw_dir, "shop_orders"),
             warehouse.raw("order_status_events"),
             warehouse.raw("refund_return_events"),
+            first_id=APPENDED_IDS,
         ),
     )
     record(

@@ -11,7 +11,9 @@ from cartwheel.sources.ids import append_with_ids
 from cartwheel.sources.store import ensure_table, read_table
 
 
-def infer_signups(spark: SparkSession, logins: DataFrame, signups_path: str, lead_minutes: int = 30) -> DataFrame:
+def infer_signups(
+    spark: SparkSession, logins: DataFrame, signups_path: str, lead_minutes: int = 30, first_id: int = 1
+) -> DataFrame:
     """Append inferred signups to the table at ``signups_path`` and return them.
 
     Each user with logins but no signup (exact id match; a NULL id is one
@@ -25,6 +27,11 @@ def infer_signups(spark: SparkSession, logins: DataFrame, signups_path: str, lea
         "user_id", F.col("signup_timestamp").alias("timestamp")
     )
     appended = append_with_ids(
-        spark, rows, signups_path, SIGNUP_EVENTS, order_by=[F.col("timestamp").asc_nulls_first(), F.col("user_id")]
+        spark,
+        rows,
+        signups_path,
+        SIGNUP_EVENTS,
+        order_by=[F.col("timestamp").asc_nulls_first(), F.col("user_id")],
+        first_id=first_id,
     )
     return appended.select("user_id", F.col("timestamp").alias("signup_timestamp"))

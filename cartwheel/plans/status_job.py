@@ -23,7 +23,9 @@ from cartwheel.sources.ids import append_with_ids, max_key
 from cartwheel.sources.store import ensure_table, read_table
 
 
-def advance_status_log(spark: SparkSession, orders: DataFrame, status_log: str, as_of: dt.datetime) -> DataFrame:
+def advance_status_log(
+    spark: SparkSession, orders: DataFrame, status_log: str, as_of: dt.datetime, first_id: int = 1
+) -> DataFrame:
     """Run one daily status step at ``as_of`` and append its events to ``status_log``."""
     ensure_table(spark, status_log, ORDER_STATUS_EVENTS)
     log = read_table(spark, status_log, ORDER_STATUS_EVENTS)
@@ -34,6 +36,7 @@ def advance_status_log(spark: SparkSession, orders: DataFrame, status_log: str,
         status_log,
         ORDER_STATUS_EVENTS,
         order_by=[F.col("timestamp").asc_nulls_first(), F.col("order_id"), F.col("status")],
+        first_id=first_id,
     )
     return appended.select("order_id", "status", "timestamp")
 
@@ -101,7 +104,7 @@ def order_status_catchup(
     return emitted
 
 
-def append_refunds(spark: SparkSession, refunds: DataFrame, refund_log: str) -> DataFrame:
+def append_refunds(spark: SparkSession, refunds: DataFrame, refund_log: str, first_id: int = 1) -> DataFrame:
     """Append computed refund rows to the refund log and return the stored rows.
 
     Accepts the rows of ``cancellation_refunds`` or ``return_refunds``; a
@@ -119,10 +122,13 @@ def append_refunds(spark: SparkSession, refunds: DataFrame, refund_log: str) ->
         refund_log,
         REFUND_RETURN_EVENTS,
         order_by=[F.col("event_date").asc_nulls_first(), F.col("order_id"), F.col("event_type")],
+        first_id=first_id,
     )
 
 
-def settle_cancellations(spark: SparkSession, orders: DataFrame, status_log: str, refund_log: str) -> DataFrame:
+def settle_cancellations(
+    spark: SparkSession, orders: DataFrame, status_log: str, refund_log: str, first_id: int = 1
+) -> DataFrame:
     """Append the refunds owed for cancelled orders that the refund log lacks.
 
     An owed refund is a ``refunded`` event that follows ``cancelled``; orders
@@ -138,4 +144,4 @@ def settle_cancellations(spark: SparkSession, orders: DataFrame, status_log: str
     owed = order_ops.cancellation_refunds(read_table(spark, status_log, ORDER_STATUS_EVENTS), orders).join(
         paid, "order_id", "left_anti"
     )
-    return append_refunds(spark, owed, refund_log)
+    return append_refunds(spark, owed, refund_log, first_id)

@@ -56,6 +56,7 @@ def append_with_ids(
     order_by: list[Column] | None = None,
     start: int | None = None,
     defaults: dict[str, Column] | None = None,
+    first_id: int = 1,
 ) -> DataFrame:
     """Append ``batch`` to the table at ``path``, continuing its integer key.
 
@@ -66,7 +67,8 @@ def append_with_ids(
     creation time set to the run's ``as_of``). Returns the appended rows, read
     back from the table by key, so
     the result is exactly what was stored and carries no lineage. A caller that
-    already knows the largest key passes it as ``start`` to skip reading it.
+    already knows the largest key passes it as ``start`` to skip reading it. No new
+    key is below ``first_id``.
     One writer at a time is assumed, as with any table without a transaction
     log.
     """
@@ -74,6 +76,7 @@ def append_with_ids(
     ensure_table(spark, path, schema)
     if start is None:
         start = max_key(spark, read_table(spark, path, schema).select(key), key)
+    start = max(start, first_id - 1)
     payload = [f.name for f in schema.fields[1:]]
     present = set(batch.columns)
     defaults = defaults or {}
