@@ -26,19 +26,21 @@ QUERY_BLOCK, QUERY_ROWS = 4096, 1024
 #: Documents of a segment and of a block, and the number of frequent words.
 SEGMENT, BLOCK, FREQUENT = 2048, 64, 768
 DIGITS = 6
+#: Results of a task; ``query`` is the number of the query's row in its block.
+FOUND = "query_id long, query long, doc_id long, score double"
 
 
 @dataclass(frozen=True)
 class Queries:
-    """Queries as sets of words. ``frequent`` marks words in columns 0 to FREQUENT of ``dense``;
-    the queries that hold word ``w`` among the others are ``holders[first[w]:first[w + 1]]``."""
+    """Queries as sets of words. ``dense`` marks their frequent words, in columns 0 to FREQUENT. For
+    each QUERY_ROWS queries there is a pair (first, holders): those that hold word ``w`` among the
+    others are ``holders[first[w]:first[w + 1]]``, counted from the first of them."""
 
     ids: np.ndarray
     words: dict[bytes, int]
     idf: np.ndarray
     dense: np.ndarray
-    first: np.ndarray
-    holders: np.ndarray
+    holders: list[tuple[np.ndarray, np.ndarray]]
     average: float
 
 
@@ -81,15 +83,18 @@ def _prepare(asked: list, words: dict[bytes, int], held: np.ndarray, n: int, len
     common = word < FREQUENT
     dense[query[common], word[common]] = 1.0
     query, word = query[~common], word[~common]
-    sort = np.argsort(word, kind="stable")
+    holders = []
+    for low in range(0, len(asked), QUERY_ROWS):
+        mine = (query >= low) & (query < low + QUERY_ROWS)
+        sort = np.argsort(word[mine], kind="stable")
+        holders.append((np.searchsorted(word[mine][sort], np.arange(len(order) + 1)), query[mine][sort] - low))
     held = held[order]
     return Queries(
         np.array([i for i, _ in asked], dtype=np.int64),
         {w: int(place[i]) for w, i in words.items()},
         np.log(1 + (n - held + 0.5) / (held + 0.5)),
         dense,
-        np.searchsorted(word[sort], np.arange(len(order) + 1)),
-        query[sort],
+        holders,
         max(length / max(n, 1), 1.0),
     )
 
@@ -105,14 +110,20 @@ class Best:
 
     def add(self, query: np.ndarray, doc: np.ndarray, score: np.ndarray) -> None:
         """Take in scored documents and raise the bar of queries that have ``k``."""
+        found = np.zeros(len(self.bar), dtype=bool)
+        found[query] = True
+        old = found[self.query]
+        rest = self.query[~old], self.doc[~old], self.score[~old]
         query, doc, score = (
-            np.concatenate(x) for x in ((self.query, query), (self.doc, doc), (self.score, score))
+            np.concatenate(x) for x in ((self.query[old], query), (self.doc[old], doc), (self.score[old], score))
         )
         order = np.lexsort((doc, -score, query))
         query, doc, score = query[order], doc[order], score[order]
         rank = np.arange(len(query)) - np.searchsorted(query, query)
         top = rank < self.k
-        self.query, self.doc, self.score = query[top], doc[top], score[top]
+        self.query, self.doc, self.score = (
+            np.concatenate(x) for x in zip(rest, (query[top], doc[top], score[top]))
+        )
         full = rank == self.k - 1
         self.bar[query[full]] = score[full]
 
@@ -142,11 +153,10 @@ def search_segment(
     starts = np.arange(0, len(docs), BLOCK)
     largest = np.maximum.reduceat(dense, starts, axis=0)
     word, doc, weight = word[~common], place[doc[~common]], weight[~common]
-    number = queries.first[word + 1] - queries.first[word]
     skipped = 0
     for low in range(0, len(queries.ids), QUERY_ROWS):
         rows = queries.dense[low : low + QUERY_ROWS]
-        scores = _rare_scores(queries, word, doc, weight, number, low, len(rows), len(docs))
+        scores = _rare_scores(*queries.holders[low // QUERY_ROWS], word, doc, weight, len(rows), len(docs))
         bounds = rows @ largest.T + np.maximum.reduceat(scores, starts, axis=1)
         bar = best.bar[low : low + QUERY_ROWS]
         for at in np.argsort(-bounds.max(axis=0)):
@@ -163,19 +173,21 @@ def search_segment(
 
 
 def _rare_scores(
-    queries: Queries, word: np.ndarray, doc: np.ndarray, weight: np.ndarray, number: np.ndarray, low: int, rows: int, docs: int
+    first: np.ndarray, holders: np.ndarray, word: np.ndarray, doc: np.ndarray, weight: np.ndarray, rows: int, docs: int
 ) -> np.ndarray:
     """What the less frequent words add to each score, from their postings."""
     total = np.zeros(rows * docs)
+    number = first[word + 1] - first[word]
+    held = number > 0
+    word, doc, weight, number = word[held], doc[held], weight[held], number[held]
     ends = np.cumsum(number)
     cuts = np.searchsorted(ends, np.arange(0, int(ends[-1]) if len(ends) else 0, 2_000_000)).tolist()
     for a, z in zip(cuts, [*cuts[1:], len(word)]):
         n = number[a:z]
         posting = np.repeat(np.arange(a, z), n)
         offset = np.arange(len(posting)) - np.repeat(np.cumsum(n) - n, n)
-        query = queries.holders[queries.first[word[posting]] + offset] - low
-        mine = (query >= 0) & (query < rows)
-        total += np.bincount(query[mine] * docs + doc[posting[mine]], weight[posting[mine]], minlength=rows * docs)
+        query = holders[first[word[posting]] + offset]
+        total += np.bincount(query * docs + doc[posting], weight[posting], minlength=rows * docs)
     return total.reshape(rows, docs)
 
 
@@ -189,7 +201,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b:
 
     Documents that share no word with a query are never results, so NULL and
     empty texts neither find nor are found. Rows with a NULL id are left out.
-    Repeated rows are results of their own. An empty table gives no rows.
+    Repeated rows are results of their own, and queries of their own: each has its
+    ranks from 1, under the id that they share. An empty table gives no rows.
     """
     spark = docs.sparkSession
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -197,10 +210,11 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b:
     parts = -(-asked.count() // QUERY_BLOCK)
     results = [
         _search_block(texts, asked.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part), k, k1, b)
+        .withColumn("part", F.lit(part))
         for part in range(parts)
     ]
-    none = spark.createDataFrame([], "query_id long, doc_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+    none = spark.createDataFrame([], f"{FOUND}, part int")
+    best = Window.partitionBy("query_id", "part", "query").orderBy(F.desc("score"), "doc_id")
     return (
         reduce(DataFrame.union, results, none)
         .withColumn("rank", F.row_number().over(best))
@@ -211,11 +225,13 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b:
 
 def _search_block(docs: DataFrame, asked: DataFrame, k: int, k1: float, b: float) -> DataFrame:
     """The best of every task for one block of queries."""
-    texts = {r.doc_id: set(lower_words((r.text or "").encode())) for r in asked.toLocalIterator()}
-    numbers = {w: i for i, w in enumerate(sorted(set().union(*texts.values())))}
+    texts = [(r.doc_id, set(lower_words((r.text or "").encode()))) for r in asked.toLocalIterator()]
+    if not texts:
+        return docs.sparkSession.createDataFrame([], FOUND)
+    numbers = {w: i for i, w in enumerate(sorted(set().union(*(words for _, words in texts))))}
     context = docs.sparkSession.sparkContext
     held, n, length = _statistics(docs, context.broadcast(numbers))
-    prepared = context.broadcast(_prepare(sorted(texts.items()), numbers, held, n, length))
+    prepared = context.broadcast(_prepare(texts, numbers, held, n, length))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = prepared.value
@@ -227,8 +243,8 @@ def _search_block(docs: DataFrame, asked: DataFrame, k: int, k1: float, b: float
                     part.column(0).to_numpy(), list(_documents(part, queries.words)), queries, best, k1, b
                 )
         yield pa.RecordBatch.from_arrays(
-            [pa.array(queries.ids[best.query]), pa.array(best.doc), pa.array(best.score)],
-            names=["query_id", "doc_id", "score"],
+            [pa.array(queries.ids[best.query]), pa.array(best.query), pa.array(best.doc), pa.array(best.score)],
+            names=["query_id", "query", "doc_id", "score"],
         )
 
-    return docs.mapInArrow(run, "query_id long, doc_id long, score double")
+    return docs.mapInArrow(run, FOUND)

@@ -194,6 +194,16 @@ def test_search_equals_brute_force(spark):
     assert search(docs.limit(0), docs.limit(0)).count() == 0
 
 
+def test_search_orders_ties_and_keeps_repeated_queries(spark):
+    texts = ["apple pie"] * 15 + ["apple", "pear tart", "pear pear tart", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    asked = spark.createDataFrame([(7, "pie"), (7, "tart"), (8, None)], "doc_id long, text string")
+    rows = search(docs, asked, k=10).orderBy("rank", "doc_id").collect()
+    assert [(r.rank, r.doc_id) for r in rows if r.doc_id < 15] == [(i + 1, i) for i in range(10)]
+    assert [(r.rank, r.doc_id) for r in rows if r.doc_id >= 15] == [(1, 16), (2, 17)]
+    assert {r.query_id for r in rows} == {7}
+
+
 def test_fingerprints_and_masks():
     words = "a b c d e f".split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 4]), 42) for i in range(3)]
