@@ -49,28 +49,29 @@ def validate(df: DataFrame, table: str) -> DataFrame:
     )
 
 
+def clustered(rows: DataFrame, table: str) -> DataFrame:
+    """Rows of a raw table, dealt out and sorted by time (tables without one: by key).
+
+    Each file and row group then covers a narrow time range, so the day filters of later
+    jobs, pushed down to Parquet, skip most of them. The key parts rows of equal or no time.
+    """
+    order = [F.col(c).asc_nulls_first() for c in dict.fromkeys([TIME_COLUMNS.get(table, key_column(table)), key_column(table)])]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def raw_ingest(spark: SparkSession, source_dir: str, warehouse, tables: tuple[str, ...] | None = None) -> DataFrame:
     """Load every raw table from ``source_dir`` into the warehouse and report counts.
 
     Each table is validated once and cut from its lineage, then split into
     the typed target and the quarantine; the counts are read back from what
     was written, so ``rows_read = rows_loaded + rows_quarantined`` holds for
-    the stored tables. Event tables are written range-partitioned and sorted
-    by their time column (other tables by key), so each file and row group
-    covers a narrow time range and the day filters of later jobs, pushed down
-    to Parquet, skip most of them.
+    the stored tables.
     """
     reports = []
     for table in tables or tuple(RAW_TABLES):
         schema = RAW_TABLES[table]
         checked = validate(read_raw(spark, source_dir, table), table).checkpoint(eager=True)
-        order = TIME_COLUMNS.get(table, key_column(table))
-        good = (
-            checked.where(F.col("reject_reason").isNull())
-            .select(*schema.fieldNames())
-            .repartitionByRange(F.col(order).asc_nulls_first())
-            .sortWithinPartitions(F.col(order).asc_nulls_first())
-        )
+        good = clustered(checked.where(F.col("reject_reason").isNull()).select(*schema.fieldNames()), table)
         bad = checked.where(F.col("reject_reason").isNotNull()).withColumn("table_name", F.lit(table))
         replace_table(good, warehouse.raw(table))
         replace_table(bad, warehouse.quarantine(table))
