@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.text import hash_sample
 
+# As in browsers, quotes hold a value only after "=", and a tag that never ends takes the rest of the page.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|svg|iframe|title|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
-    r"|<[!?][^>]*>",
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -104,6 +105,7 @@ def tokens(page: str, around: list[int] | None = None) -> Iterator[Token]:
     around = [] if around is None else around
     around.append(0)
     held: list[tuple[str, int, int, int]] = [("", FREE, 0, 0)]
+    opened: Counter = Counter()
     mains = at = 0
 
     def text(part: str) -> Iterator[Token]:
@@ -118,9 +120,10 @@ def tokens(page: str, around: list[int] | None = None) -> Iterator[Token]:
             continue
         name, (_, aside, main, box) = found[3].lower(), held[-1]
         if found[2]:
-            opened = next((i for i in range(len(held) - 1, 0, -1) if held[i][0] == name), None)
-            if opened is not None:
-                del held[opened:]
+            last = ""
+            while opened[name] and last != name:
+                last = held.pop()[0]
+                opened[last] -= 1
         elif name not in VOID and name not in ("p", "b", "i", "li"):
             mark = _named_aside(name, found[4], main > 0) if found[4] else FREE
             if name in MAIN and not main and aside < ELEMENT and not mark:
@@ -133,6 +136,7 @@ def tokens(page: str, around: list[int] | None = None) -> Iterator[Token]:
                 box = len(around) - 1
             if name not in ("html", "body"):
                 held.append((name, aside, main, box))
+                opened[name] += 1
         yield Token(True, name, "", aside, main, box)
     yield from text(page[at:])
 
@@ -140,10 +144,10 @@ def tokens(page: str, around: list[int] | None = None) -> Iterator[Token]:
 def _common_box(boxes: set[int], around: list[int]) -> set[int]:
     """The smallest box that holds all of ``boxes``, and all boxes in it; none if only the page does."""
     boxes = set(boxes)
-    while len(boxes) > 1:
-        inner = max(boxes)
-        boxes.remove(inner)
-        boxes.add(around[inner])
+    for inner in range(max(boxes, default=0), 0, -1):
+        if inner in boxes and len(boxes) > 1:
+            boxes.remove(inner)
+            boxes.add(around[inner])
     outer = boxes.pop() if boxes else 0
     found = {outer} if outer else set()
     for box in range(outer + 1, len(around) if outer else 0):

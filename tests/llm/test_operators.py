@@ -3,6 +3,7 @@
 import collections
 import itertools
 import math
+import time
 import zlib
 
 import numpy as np
@@ -283,6 +284,24 @@ def test_names_of_boxes_and_titles_do_not_hide_an_article():
     assert main_text(f"<main><p>{text}</p>{replies}</main>", DEFAULT) == text
 
 
+def test_broken_markup_leaves_no_trace_and_takes_no_time():
+    # Made-up pages with wrong quotes, unclosed tags and stray end tags.
+    assert main_text("<article>one <a title=\"it\"s\">two</a> <b title=\"x>three</b> <i class='a>b'>four</i></article>", DEFAULT) == "one two three four"
+    assert main_text("<article>kept</article><p class=", DEFAULT) == "kept"
+    began = time.process_time()
+    for page in ("<a " * 300_000, "<!a " * 300_000, "<a x=\"" * 150_000, "<div>" * 50_000 + "</p></ul></section>" * 50_000):
+        assert main_text("word" + page, DEFAULT) == "word"
+    assert time.process_time() - began < 10
+
+
+def test_main_text_does_not_hang_on_the_article_element():
+    # A made-up page; the same text is found if plain boxes take the place of the article.
+    text = "The river rose for three days before anyone thought to move the cattle."
+    page = f"<nav><ul><li><a href=/>Home</a></ul></nav><div class=ad>Buy now</div><article><h1>Flood</h1><p>{text}<p>{text}</article><footer>(c)</footer>"
+    weights = DEFAULT | {(True, x): -4.0 for x in ("nav", "ul", "li", "a", "div", "footer")} | {(True, "p"): -0.01, (True, "h1"): -0.01}
+    assert main_text(page.replace("article", "div"), weights) == main_text(page, weights) == f"Flood\n\n{text}\n\n{text}"
+
+
 def test_best_stretch_is_the_largest_sum():
     rng = np.random.default_rng(6)
     for _ in range(200):
