@@ -109,7 +109,7 @@ def tokens(page: str, around: list[int] | None = None) -> Iterator[Token]:
     mains = at = 0
 
     def text(part: str) -> Iterator[Token]:
-        if part and not part.isspace():
+        if part:
             link = any(h[0] == "a" for h in held[-4:])
             yield Token(False, "link" if link else "text", html.unescape(part), *held[-1][1:])
 
@@ -179,11 +179,11 @@ def main_text(page: str, weights: Weights) -> str:
     """
     around: list[int] = []
     parts = list(tokens(page, around))
-    marks = {(t.main > 0, t.aside) for t in parts if not t.tag}
+    marks = {(t.main > 0, t.aside) for t in parts if t.words and not t.tag}
     most = FREE if (True, FREE) in marks else HELD if any(m <= HELD for _, m in marks) else WORD
     scores = [0.0 if t.aside > most else weights.get((t.tag, t.name), -0.5 if t.tag else 0.1) * t.words for t in parts]
     start, end = best_stretch(scores)
-    best = [t for t in parts[start:end] if not t.tag and t.aside <= most]
+    best = [t for t in parts[start:end] if t.words and not t.tag and t.aside <= most]
     mains = {t.main for t in best}
     if len(mains) == 1 and (main := mains.pop()):
         inside = [t for t in parts if t.main == main]
