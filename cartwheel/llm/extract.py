@@ -174,7 +174,7 @@ def main_text(page: str, weights: Weights) -> str:
     The best stretch decides where the main text is. If it lies in an
     ``article`` or ``main`` element, or else in a box, the whole element is taken,
     so its first and last lines are not lost. Menus, notices and comments within
-    are left out. Articles in a box named like those (``comments``) count only if there is
+    are left out; a ``header`` within stays, as it holds the title. Articles in a box named like those (``comments``) count only if there is
     no other, and boxes with such a word in their names only if they hold all text.
     """
     around: list[int] = []

@@ -30,6 +30,7 @@ SMOOTHING = 0.1
 #: The token that ends each text; no word is empty.
 END = b""
 SYMBOLS = NAMED + CLASSES
+#: Tokens of a text that training holds in memory at once.
 TRAINING_WINDOW = 256
 
 
@@ -102,35 +103,55 @@ def log10_likelihood(model: Hmm, texts: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _ahead(model: Hmm, chance: np.ndarray, reach: np.ndarray, before: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Scaled forward chances of states in one window, and their scales; ``before`` ends the window before it."""
+    ahead, scale = np.zeros_like(chance), np.ones(chance.shape[:2])
+    for t, n in enumerate(reach):
+        now = (model.start if before is None else before[:n] @ model.move) * chance[t, :n]
+        scale[t, :n] = now.sum(axis=1)
+        before = ahead[t, :n] = now / scale[t, :n, None]
+    return ahead, scale
+
+
 def expected_counts(model: Hmm, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected first states, moves and (symbol, state) pairs: the Baum-Welch E step.
+    """Expected first states, moves and (symbol, state) pairs of whole texts: the Baum-Welch E step.
 
-    Texts are read in windows, so memory does not grow with their length.
+    Texts are read in windows. The way forward keeps only the chances at their borders; the
+    way back computes each window anew from there. So counts are exact across borders, and
+    memory hardly grows with the length of a text.
     """
     states = len(model.start)
     start, move, emit = np.zeros(states), np.zeros((states, states)), np.zeros((SYMBOLS, states))
-    parts = [x[i : i + TRAINING_WINDOW] for x in texts for i in range(0, len(x), TRAINING_WINDOW)]
-    parts.sort(key=len, reverse=True)
-    for at in range(0, len(parts), 1024):
-        grid, reach = _padded(parts[at : at + 1024])
-        chance = model.emit[grid]
-        ahead, scale = np.zeros_like(chance), np.ones(grid.shape)
-        for t, n in enumerate(reach):
-            now = (ahead[t - 1, :n] @ model.move if t else model.start) * chance[t, :n]
-            scale[t, :n] = now.sum(axis=1)
-            ahead[t, :n] = now / scale[t, :n, None]
-        back = np.ones_like(chance)
-        for t in range(len(reach) - 1, 0, -1):
-            n = reach[t]
-            later = chance[t, :n] * back[t, :n] / scale[t, :n, None]
-            back[t - 1, :n] = later @ model.move.T
-            move += ahead[t - 1, :n].T @ later
-        both = ahead * back
+    texts = sorted((x for x in texts if len(x)), key=len, reverse=True)
+    for at in range(0, len(texts), 1024):
+        some = texts[at : at + 1024]
+
+        def window(lo: int) -> tuple[np.ndarray, np.ndarray]:
+            return _padded([x[lo : lo + TRAINING_WINDOW] for x in some if len(x) > lo])
+
+        borders: list[np.ndarray | None] = [None]
+        for lo in range(0, len(some[0]) - TRAINING_WINDOW, TRAINING_WINDOW):
+            grid, reach = window(lo)
+            borders.append(_ahead(model, model.emit[grid], reach, borders[-1])[0][-1].copy())
+        later = np.zeros((0, states))
+        while borders:
+            before = borders.pop()
+            grid, reach = window(len(borders) * TRAINING_WINDOW)
+            chance = model.emit[grid]
+            ahead, scale = _ahead(model, chance, reach, before)
+            back = np.ones_like(chance)
+            for t in range(len(reach) - 1, -1, -1):
+                # ``later`` speaks for the token after this one, in the texts that have one.
+                back[t, : len(later)] = later @ model.move.T
+                move += ahead[t, : len(later)].T @ later
+                n = reach[t]
+                later = chance[t, :n] * back[t, :n] / scale[t, :n, None]
+            both = ahead * back
+            real = np.arange(grid.shape[1])[None, :] < reach[:, None]
+            symbols, use = grid[real], both[real]
+            for k in range(states):
+                emit[:, k] += np.bincount(symbols, use[:, k], minlength=SYMBOLS)
         start += both[0].sum(axis=0)
-        real = np.arange(grid.shape[1])[None, :] < reach[:, None]
-        symbols, use = grid[real], both[real]
-        for k in range(states):
-            emit[:, k] += np.bincount(symbols, use[:, k], minlength=SYMBOLS)
     return start, move * model.move, emit
 
 
@@ -143,7 +164,10 @@ def _model(start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> Hmm:
 
 
 def first_model(texts: list[np.ndarray], states: int, turns: int = 20, seed: int = 0) -> Hmm:
-    """A model to start from, fitted to a small sample in which each state first owns some texts."""
+    """A model to start from, fitted to a small sample in which each state first owns some texts.
+
+    Windows count as texts here, which is quicker and good enough for a start.
+    """
     chance = np.random.default_rng(seed)
     emit = np.zeros((SYMBOLS, states))
     for i, x in enumerate(texts):
@@ -151,8 +175,9 @@ def first_model(texts: list[np.ndarray], states: int, turns: int = 20, seed: int
     emit *= chance.uniform(0.5, 1.5, emit.shape)
     move = np.full((states, states), 1.0) + np.eye(states) * 20 * states
     model = _model(np.ones(states), move * 1000, emit)
+    windows = [x[lo : lo + TRAINING_WINDOW] for x in texts for lo in range(0, len(x), TRAINING_WINDOW)]
     for _ in range(turns):
-        model = _model(*expected_counts(model, texts))
+        model = _model(*expected_counts(model, windows))
     return model
 
 
@@ -177,10 +202,8 @@ def _counts_of_all(encoded: DataFrame, model: Hmm) -> tuple[np.ndarray, np.ndarr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((SYMBOLS + states + 1, states))
         for batch in batches:
-            texts = [np.frombuffer(x, dtype="<u2") for x in batch.column(0).to_pylist()]
-            for lo in range(0, len(texts), 2000):
-                start, move, emit = expected_counts(model, texts[lo : lo + 2000])
-                total += np.concatenate([emit, move, start[None, :]])
+            start, move, emit = expected_counts(model, [np.frombuffer(x, dtype="<u2") for x in batch.column(0).to_pylist()])
+            total += np.concatenate([emit, move, start[None, :]])
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), *(pa.array(total[used, k]) for k in range(states))],
