@@ -519,6 +519,11 @@ def failed_login_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.failed_login_runs(_raw(spark, tables_dir, "login_events"))
 
 
+def visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's activity split into visits by pauses of more than half an hour."""
+    return journeys.visits(_raw(spark, tables_dir, "session_events"))
+
+
 # Trends ------------------------------------------------------------------------
 
 

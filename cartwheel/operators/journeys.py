@@ -152,3 +152,48 @@ def failed_login_runs(logins: DataFrame, min_failures: int = 3) -> DataFrame:
         "success_at",
     )
 
+
+
+def visits(session_events: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Each user's activity split into visits wherever more than ``pause_minutes`` pass without an event.
+
+    Session ids last from login to login, so one may cover several visits and a visit
+    several of them. Events without a user or time are left out. A visit is known by its
+    first event, which later ones look back on, so a busy user's events span many tasks.
+    """
+    keys, order = ["user_id"], [F.col("timestamp").asc(), F.col("event_id").asc()]
+    events = session_events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "user_id", "timestamp", "event_id", "session_id", "event_type"
+    )
+    following = last_before(deal_in_order(events, keys, order), keys, order, {"previous": "timestamp"})
+    pause = F.col("timestamp") - F.col("previous") > F.make_dt_interval(mins=F.lit(pause_minutes))
+    begins = F.when(F.coalesce(pause, F.lit(True)), F.struct("timestamp", "event_id"))
+    # Stored, as looking back passes over the events twice.
+    marked = following.withColumn("begins", begins).drop("previous").checkpoint()
+    per_session = (
+        last_before(marked, keys, order, {"began": "begins"})
+        .groupBy("user_id", F.coalesce("begins", "began").alias("visit"), "session_id")
+        .agg(
+            F.max("timestamp").alias("last"),
+            F.count("*").alias("events"),
+            F.count_if(F.col("event_type") == "purchase").alias("bought"),
+        )
+    )
+    return (
+        per_session.groupBy("user_id", "visit")
+        .agg(
+            F.max("last").alias("ended_at"),
+            F.sum("events").alias("event_count"),
+            F.count("session_id").alias("session_count"),
+            F.sum("bought").alias("purchases"),
+        )
+        .select(
+            F.col("visit.event_id").alias("first_event_id"),
+            "user_id",
+            F.col("visit.timestamp").alias("started_at"),
+            "ended_at",
+            "event_count",
+            "session_count",
+            "purchases",
+        )
+    )

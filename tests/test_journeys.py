@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from cartwheel.operators.journeys import failed_login_runs, last_touch, visit_paths
+from cartwheel.operators.journeys import failed_login_runs, last_touch, visit_paths, visits
 
 START = dt.datetime(2025, 10, 1)
 EVENTS = "event_id long, timestamp timestamp_ntz, user_id string, session_id string, event_type string, parameters string"
@@ -97,3 +97,18 @@ def test_failed_login_runs(spark):
                 wanted.add((run[0][0], user, len(run), run[0][1], run[-1][1], len({r[4] for r in run} - {None}), followed))
             run = []
     assert {tuple(r) for r in got.collect()} == wanted
+
+
+@pytest.mark.parametrize("pause", [0, 2])
+def test_visits_end_at_long_pauses(spark, events, pause):
+    wanted = set()
+    for user in ("u", "v"):
+        visit = []
+        for event in sorted((e for e in events if e[2] == user and e[1]), key=lambda e: (e[1], e[0])) + [None]:
+            if visit and (event is None or event[1] - visit[-1][1] > dt.timedelta(minutes=pause)):
+                bought = sum(e[4] == "purchase" for e in visit)
+                wanted.add((visit[0][0], user, visit[0][1], visit[-1][1], len(visit), len({e[3] for e in visit}), bought))
+                visit = []
+            visit.append(event)
+    got = [tuple(r) for r in visits(spark.createDataFrame(events, EVENTS), pause).collect()]
+    assert len(got) == len(wanted) > 2 and set(got) == wanted
