@@ -21,26 +21,37 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.text import lower_words, utf8
 
-#: Queries that are searched for together, and those that a segment is scored for at a time.
-QUERY_BLOCK, QUERY_ROWS = 4096, 1024
+#: Queries that are searched for together, and those that a block of documents is scored for at a time.
+QUERY_BLOCK, QUERY_ROWS = 32768, 4096
+#: Parts in which a block of queries is fetched.
+QUERY_PARTS = 16
 #: Documents of a segment and of a block, and the number of frequent words.
 SEGMENT, BLOCK, FREQUENT = 2048, 64, 768
+#: Sums of FREQUENT positive weights in single precision are off by less than this share.
+SINGLE = 1e-4
 DIGITS = 6
 #: Results of a task; ``query`` is the number of the query's row in its block.
 FOUND = "query_id long, query long, doc_id long, score double"
 
 
 @dataclass(frozen=True)
-class Queries:
-    """Queries as sets of words. ``dense`` marks their frequent words, in columns 0 to FREQUENT. For
-    each QUERY_ROWS queries there is a pair (first, holders): those that hold word ``w`` among the
-    others are ``holders[first[w]:first[w + 1]]``, counted from the first of them."""
+class Group:
+    """Up to QUERY_ROWS queries as sets of words. ``dense`` marks their frequent words, in columns 0 to
+    FREQUENT. Those that hold word ``w`` among the others are ``holders[first[w]:first[w + 1]]``."""
 
     ids: np.ndarray
+    dense: np.ndarray
+    first: np.ndarray
+    holders: np.ndarray
+
+
+@dataclass(frozen=True)
+class Queries:
+    """Queries in groups, with the numbers and weights of their words and the documents' average length."""
+
+    groups: list[Group]
     words: dict[bytes, int]
     idf: np.ndarray
-    dense: np.ndarray
-    holders: list[tuple[np.ndarray, np.ndarray]]
     average: float
 
 
@@ -77,24 +88,23 @@ def _prepare(asked: list, words: dict[bytes, int], held: np.ndarray, n: int, len
     order = np.argsort(-held, kind="stable")
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
-    query = np.concatenate([np.full(len(w), i) for i, (_, w) in enumerate(asked)]).astype(np.int64)
-    word = place[np.array([words[x] for _, w in asked for x in w], dtype=np.int64)]
-    dense = np.zeros((len(asked), FREQUENT))
-    common = word < FREQUENT
-    dense[query[common], word[common]] = 1.0
-    query, word = query[~common], word[~common]
-    holders = []
+    groups = []
     for low in range(0, len(asked), QUERY_ROWS):
-        mine = (query >= low) & (query < low + QUERY_ROWS)
-        sort = np.argsort(word[mine], kind="stable")
-        holders.append((np.searchsorted(word[mine][sort], np.arange(len(order) + 1)), query[mine][sort] - low))
+        ids, sets = zip(*asked[low : low + QUERY_ROWS])
+        query = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        word = place[np.concatenate(sets)]
+        common = word < FREQUENT
+        dense = np.zeros((len(sets), FREQUENT), dtype=np.float32)
+        dense[query[common], word[common]] = 1
+        query, word = query[~common], word[~common]
+        first = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(order)))])
+        holders = query[np.argsort(word, kind="stable")]
+        groups.append(Group(np.array(ids, dtype=np.int64), dense, first.astype(np.int32), holders.astype(np.int32)))
     held = held[order]
     return Queries(
-        np.array([i for i, _ in asked], dtype=np.int64),
+        groups,
         {w: int(place[i]) for w, i in words.items()},
         np.log(1 + (n - held + 0.5) / (held + 0.5)),
-        dense,
-        holders,
         max(length / max(n, 1), 1.0),
     )
 
@@ -129,9 +139,9 @@ class Best:
 
 
 def search_segment(
-    ids: np.ndarray, docs: list[tuple[np.ndarray, np.ndarray, int]], queries: Queries, best: Best, k1: float, b: float
+    ids: np.ndarray, docs: list[tuple[np.ndarray, np.ndarray, int]], queries: Queries, best: list[Best], k1: float, b: float
 ) -> int:
-    """Score a segment for all queries and keep the best. Returns how many (query, block) pairs were skipped."""
+    """Score a segment for all queries and keep the best of each group. Returns how many (query, block) pairs were skipped."""
     lengths = np.array([n for _, _, n in docs])
     word = np.concatenate([w for w, _, _ in docs])
     doc = np.repeat(np.arange(len(docs)), [len(w) for w, _, _ in docs])
@@ -150,45 +160,43 @@ def search_segment(
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
     dense, ids = dense[order], ids[order]
+    single = dense.astype(np.float32)
     starts = np.arange(0, len(docs), BLOCK)
-    largest = np.maximum.reduceat(dense, starts, axis=0)
+    largest = np.maximum.reduceat(single, starts, axis=0)
     word, doc, weight = word[~common], place[doc[~common]], weight[~common]
+    sort = np.argsort(doc, kind="stable")
+    word, doc, weight = word[sort], doc[sort], weight[sort]
+    begins, ends = np.searchsorted(doc, starts), np.searchsorted(doc, starts + BLOCK)
     skipped = 0
-    for low in range(0, len(queries.ids), QUERY_ROWS):
-        rows = queries.dense[low : low + QUERY_ROWS]
-        scores = _rare_scores(*queries.holders[low // QUERY_ROWS], word, doc, weight, len(rows), len(docs))
-        bounds = rows @ largest.T + np.maximum.reduceat(scores, starts, axis=1)
-        bar = best.bar[low : low + QUERY_ROWS]
-        for at in np.argsort(-bounds.max(axis=0)):
-            span = slice(starts[at], starts[at] + BLOCK)
-            live = np.flatnonzero(bounds[:, at] > np.maximum(bar - 10.0**-DIGITS, 0))
-            skipped += len(rows) - len(live)
+    for group, top in zip(queries.groups, best):
+        frequent = largest @ group.dense.T * (1 + SINGLE)
+        for at in np.argsort(-frequent.max(axis=1)):
+            start, block, own = starts[at], slice(starts[at], starts[at] + BLOCK), slice(begins[at], ends[at])
+            rare = _rare_scores(group, word[own], doc[own] - start, weight[own], len(ids[block]))
+            live = np.flatnonzero(frequent[at] + rare.max(axis=0) > np.maximum(top.bar - 10.0**-DIGITS, 0))
+            skipped += len(group.ids) - len(live)
+            # Single precision finds the queries whose bar is in reach; only their scores are worked out in full.
+            about = single[block] @ group.dense[live].T * (1 + SINGLE) + rare[:, live]
+            live = live[about.max(axis=0) > top.bar[live] - 10.0**-DIGITS]
             if not len(live):
                 continue
-            found = np.round(rows[live] @ dense[span].T + scores[live, span], DIGITS)
-            query, hit = np.nonzero((found >= bar[live, None]) & (found > 0))
-            best.add(live[query] + low, ids[span][hit], found[query, hit])
-            bar = best.bar[low : low + QUERY_ROWS]
+            found = np.round(dense[block] @ group.dense[live].T.astype(np.float64) + rare[:, live], DIGITS)
+            hit, query = np.nonzero((found >= top.bar[live]) & (found > 0))
+            top.add(live[query], ids[block][hit], found[hit, query])
     return skipped
 
 
-def _rare_scores(
-    first: np.ndarray, holders: np.ndarray, word: np.ndarray, doc: np.ndarray, weight: np.ndarray, rows: int, docs: int
-) -> np.ndarray:
-    """What the less frequent words add to each score, from their postings."""
-    total = np.zeros(rows * docs)
-    number = first[word + 1] - first[word]
-    held = number > 0
-    word, doc, weight, number = word[held], doc[held], weight[held], number[held]
+def _rare_scores(group: Group, word: np.ndarray, doc: np.ndarray, weight: np.ndarray, docs: int) -> np.ndarray:
+    """What the less frequent words add to each score of a block, from their postings; a row per document."""
+    rows = len(group.ids)
+    first = group.first[word]
+    number = group.first[word + 1] - first
     ends = np.cumsum(number)
-    cuts = np.searchsorted(ends, np.arange(0, int(ends[-1]) if len(ends) else 0, 2_000_000)).tolist()
-    for a, z in zip(cuts, [*cuts[1:], len(word)]):
-        n = number[a:z]
-        posting = np.repeat(np.arange(a, z), n)
-        offset = np.arange(len(posting)) - np.repeat(np.cumsum(n) - n, n)
-        query = holders[first[word[posting]] + offset]
-        total += np.bincount(query * docs + doc[posting], weight[posting], minlength=rows * docs)
-    return total.reshape(rows, docs)
+    at = np.arange(ends[-1] if len(ends) else 0)
+    at += np.repeat(first - (ends - number), number)
+    cell = np.repeat(doc * rows, number)
+    cell += group.holders[at]
+    return np.bincount(cell, np.repeat(weight, number), minlength=docs * rows).reshape(docs, rows)
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
@@ -225,26 +233,30 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b:
 
 def _search_block(docs: DataFrame, asked: DataFrame, k: int, k1: float, b: float) -> DataFrame:
     """The best of every task for one block of queries."""
-    texts = [(r.doc_id, set(lower_words((r.text or "").encode()))) for r in asked.toLocalIterator()]
-    if not texts:
+    texts, numbers = [], {}
+    # Picked from the table by all tasks at once, then fetched in few parts.
+    for row in asked.repartition(QUERY_PARTS).toLocalIterator():
+        found = dict.fromkeys(lower_words((row.text or "").encode()))
+        texts.append((row.doc_id, np.array([numbers.setdefault(w, len(numbers)) for w in found], dtype=np.int32)))
+    if not numbers:
         return docs.sparkSession.createDataFrame([], FOUND)
-    numbers = {w: i for i, w in enumerate(sorted(set().union(*(words for _, words in texts))))}
     context = docs.sparkSession.sparkContext
     held, n, length = _statistics(docs, context.broadcast(numbers))
     prepared = context.broadcast(_prepare(texts, numbers, held, n, length))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = prepared.value
-        best = Best(len(queries.ids), k)
+        best = [Best(len(group.ids), k) for group in queries.groups]
         for batch in batches:
             for low in range(0, batch.num_rows, SEGMENT):
                 part = batch.slice(low, SEGMENT)
                 search_segment(
                     part.column(0).to_numpy(), list(_documents(part, queries.words)), queries, best, k1, b
                 )
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(queries.ids[best.query]), pa.array(best.query), pa.array(best.doc), pa.array(best.score)],
-            names=["query_id", "query", "doc_id", "score"],
-        )
+        for i, (group, top) in enumerate(zip(queries.groups, best)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(group.ids[top.query]), pa.array(top.query + i * QUERY_ROWS), pa.array(top.doc), pa.array(top.score)],
+                names=["query_id", "query", "doc_id", "score"],
+            )
 
     return docs.mapInArrow(run, FOUND)

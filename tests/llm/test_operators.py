@@ -205,6 +205,16 @@ def test_search_orders_ties_and_keeps_repeated_queries(spark):
     assert {r.query_id for r in rows} == {7}
 
 
+def test_search_scores_thousands_of_queries_in_one_pass(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "concat('w', id, ' v', id div 2) AS text")
+    found = search(docs, docs)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    got = collections.defaultdict(list)
+    for r in found.orderBy("query_id", "rank").collect():
+        got[r.query_id].append(r.doc_id)
+    assert got == {i: [i, i ^ 1] for i in range(5000)}
+
+
 def test_fingerprints_and_masks():
     words = "a b c d e f".split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 4]), 42) for i in range(3)]
